@@ -8,6 +8,7 @@ machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,13 +35,16 @@ def build_session(master: str | None = None, app: str = "contrail", conf: dict |
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``)."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        # A single-machine session: its own disk is the only one there is.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="contrail-ckpt-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that store tables need a shared folder "
-            "(set it on the cluster, or call spark.sparkContext.setCheckpointDir in local runs)"
+            "(set spark.checkpoint.dir for the cluster)"
         )
     return root.rstrip("/")
 

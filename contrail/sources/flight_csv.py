@@ -57,7 +57,7 @@ def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     elif isinstance(dtype, T.DoubleType):
         value = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
     elif isinstance(dtype, T.DateType):
-        value = F.when(text.rlike(_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+        value = F.when(text.rlike(_DATE), F.try_to_date(text, "yyyy-MM-dd"))
     else:
         return F.when(~empty, text), F.lit(True)
     value = F.when(~empty, value)
