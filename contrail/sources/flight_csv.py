@@ -49,9 +49,8 @@ def strip_quotes(field: Column) -> Column:
     return F.regexp_replace(field, r'(?s)^"(.*)"$', "$1")
 
 
-def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(typed value, ok flag) for one field; an empty field is NULL and always ok."""
-    empty = text.isNull() | (text == "")
+def _typed(text: Column, dtype: T.DataType) -> Column:
+    """The field as its column's type; NULL when empty or when it does not parse."""
     if isinstance(dtype, T.IntegerType):
         value = F.when(text.rlike(_INT), text.try_cast("int"))
     elif isinstance(dtype, T.DoubleType):
@@ -59,9 +58,8 @@ def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     elif isinstance(dtype, T.DateType):
         value = F.when(text.rlike(_DATE), F.try_to_date(text, "yyyy-MM-dd"))
     else:
-        return F.when(~empty, text), F.lit(True)
-    value = F.when(~empty, value)
-    return value, empty | value.isNotNull()
+        value = text
+    return F.when(text != "", value)
 
 
 def parse_lines(lines: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -70,20 +68,27 @@ def parse_lines(lines: DataFrame, value: str = "value", keep: list[str] | None =
     A line is accepted when it has at least 55 fields (extra fields are ignored) and every
     non-empty field parses as its column's type; the fields' surrounding quotes are removed.
     ``keep`` names the input columns carried along (default: all but ``value``).
+
+    The work is staged so that each field is split and unquoted once, typed once and tested
+    once; the stages stay separate projections because their expressions are not cheap to
+    repeat.
     """
     keep = [c for c in lines.columns if c != value] if keep is None else keep
-    fields = split_csv(F.col(value))
+    fields = F.transform(split_csv(F.col(value)), strip_quotes)
     staged = lines.select(*keep, F.col(value), fields.alias("_f"))
-    typed, oks = [], []
+    texts = staged.select(
+        *keep, value, F.size("_f").alias("_n"),
+        *[F.get(F.col("_f"), i).alias(f"_t{i}") for i in range(N_FIELDS)],
+    )
+    typed = texts.select(
+        *keep, value, "_n", *[f"_t{i}" for i in range(N_FIELDS)],
+        *[_typed(F.col(f"_t{i}"), FLIGHT_TYPES[name]).alias(name) for i, name in enumerate(FLIGHT_COLUMNS)],
+    )
+    accepted = F.col("_n") >= N_FIELDS
     for i, name in enumerate(FLIGHT_COLUMNS):
-        text = strip_quotes(F.get(F.col("_f"), i))
-        v, ok = _typed(text, FLIGHT_TYPES[name])
-        typed.append(v.alias(name))
-        oks.append(ok)
-    accepted = F.size("_f") >= N_FIELDS
-    for ok in oks:
-        accepted = accepted & ok
-    return staged.select(*keep, F.col(value), accepted.alias("accepted"), *typed)
+        if FLIGHT_TYPES[name] != T.StringType():
+            accepted = accepted & (F.col(name).isNotNull() | F.coalesce(F.col(f"_t{i}") == "", F.lit(True)))
+    return typed.select(*keep, F.col(value), accepted.alias("accepted"), *FLIGHT_COLUMNS)
 
 
 def accepted_rows(parsed: DataFrame, keep: list[str]) -> DataFrame:
