@@ -9,14 +9,14 @@ from contrail.functions.formatting import format_summary
 from contrail.operators import itineraries as it
 from contrail.operators import monthly as mo
 from contrail.sources.flight_csv import accepted_rows, extract_fields, parse_lines, split_csv, strip_quotes
-from contrail.sources.tables import read_table
+from contrail.sources.tables import read_table, spread
 
 KEEP = ["src_file", "line_no"]
 SUMMARY_LABEL = "The total count and average delay are:"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flight_csv_lines")
+    return spread(read_table(spark, data_dir, "flight_csv_lines"))
 
 
 def parsed_flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import text as tx
-from contrail.sources.tables import read_table
+from contrail.sources.tables import read_table, spread
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "speech_lines")
+    return spread(read_table(spark, data_dir, "speech_lines"))
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,10 +18,11 @@ from contrail.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA, FLIGHT_TYPES
 
 # One CSV field: plain characters, or a quoted section (an unclosed quote runs to the line end).
 # Each match starts at a comma, so a ',' is put in front of the line before matching.
-_FIELD = r',((?:[^,"]|"[^"]*(?:"|$))*)'
+_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 _INT = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_UNQUOTE = r'(?s)^"(.*)"$'
 
 N_FIELDS = len(FLIGHT_COLUMNS)
 
@@ -46,20 +47,24 @@ def split_csv(value: Column) -> Column:
 
 def strip_quotes(field: Column) -> Column:
     """Removes one pair of surrounding double quotes."""
-    return F.regexp_replace(field, r'(?s)^"(.*)"$', "$1")
+    return F.regexp_replace(field, _UNQUOTE, "$1")
 
 
-def _typed(text: Column, dtype: T.DataType) -> Column:
-    """The field as its column's type; NULL when empty or when it does not parse."""
+def _typed_sql(text: str, dtype: T.DataType) -> str:
+    """SQL for one field as its column's type; NULL when empty or when it does not parse."""
     if isinstance(dtype, T.IntegerType):
-        value = F.when(text.rlike(_INT), text.try_cast("int"))
+        value = f"CASE WHEN {text} RLIKE r'{_INT}' THEN try_cast({text} AS INT) END"
     elif isinstance(dtype, T.DoubleType):
-        value = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+        value = f"CASE WHEN {text} RLIKE r'{_DECIMAL}' THEN try_cast({text} AS DOUBLE) END"
     elif isinstance(dtype, T.DateType):
-        value = F.when(text.rlike(_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+        value = f"CASE WHEN {text} RLIKE r'{_DATE}' THEN try_to_date({text}, 'yyyy-MM-dd') END"
     else:
         value = text
-    return F.when(text != "", value)
+    return f"CASE WHEN {text} <> '' THEN {value} END"
+
+
+def _quoted(names: list[str]) -> list[str]:
+    return [f"`{n}`" for n in names]
 
 
 def parse_lines(lines: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -69,26 +74,25 @@ def parse_lines(lines: DataFrame, value: str = "value", keep: list[str] | None =
     non-empty field parses as its column's type; the fields' surrounding quotes are removed.
     ``keep`` names the input columns carried along (default: all but ``value``).
 
-    The work is staged so that each field is split and unquoted once, typed once and tested
-    once; the stages stay separate projections because their expressions are not cheap to
-    repeat.
+    Each line is split and unquoted once and each field typed once. The per-field expressions
+    are generated as SQL text, so building the plan costs one call per stage.
     """
     keep = [c for c in lines.columns if c != value] if keep is None else keep
-    fields = F.transform(split_csv(F.col(value)), strip_quotes)
-    staged = lines.select(*keep, F.col(value), fields.alias("_f"))
-    texts = staged.select(
-        *keep, value, F.size("_f").alias("_n"),
-        *[F.get(F.col("_f"), i).alias(f"_t{i}") for i in range(N_FIELDS)],
-    )
-    typed = texts.select(
-        *keep, value, "_n", *[f"_t{i}" for i in range(N_FIELDS)],
-        *[_typed(F.col(f"_t{i}"), FLIGHT_TYPES[name]).alias(name) for i, name in enumerate(FLIGHT_COLUMNS)],
+    k, v = _quoted(keep), f"`{value}`"
+    split = f"transform(regexp_extract_all(concat(',', {v}), r'{_FIELD}', 1), x -> regexp_replace(x, r'{_UNQUOTE}', '$1'))"
+    # A one-element explode keeps the split in its own plan node: a later filter on
+    # ``accepted`` cannot be pushed below it and re-run the split once per field it reads.
+    staged = lines.selectExpr(*k, v, f"explode(array({split})) AS _f")
+    texts = staged.selectExpr(*k, v, "size(_f) AS _n", *[f"get(_f, {i}) AS _t{i}" for i in range(N_FIELDS)])
+    typed = texts.selectExpr(
+        *k, v, "_n", *[f"_t{i}" for i in range(N_FIELDS)],
+        *[f"{_typed_sql(f'_t{i}', FLIGHT_TYPES[name])} AS `{name}`" for i, name in enumerate(FLIGHT_COLUMNS)],
     )
-    accepted = F.col("_n") >= N_FIELDS
-    for i, name in enumerate(FLIGHT_COLUMNS):
-        if FLIGHT_TYPES[name] != T.StringType():
-            accepted = accepted & (F.col(name).isNotNull() | F.coalesce(F.col(f"_t{i}") == "", F.lit(True)))
-    return typed.select(*keep, F.col(value), accepted.alias("accepted"), *FLIGHT_COLUMNS)
+    checks = [f"_n >= {N_FIELDS}"] + [
+        f"(`{name}` IS NOT NULL OR coalesce(_t{i} = '', true))"
+        for i, name in enumerate(FLIGHT_COLUMNS) if FLIGHT_TYPES[name] != T.StringType()
+    ]
+    return typed.selectExpr(*k, v, f"{' AND '.join(checks)} AS accepted", *_quoted(FLIGHT_COLUMNS))
 
 
 def accepted_rows(parsed: DataFrame, keep: list[str]) -> DataFrame:

@@ -12,3 +12,15 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One stored table, ``<data_dir>/<name>.parquet``; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robins rows over the cluster's cores when the input has fewer splits than cores.
+
+    For CPU-heavy per-row work (parsing, tokenizing) on an input stored as a few large files.
+    An input with at least as many splits as cores -- any large one -- is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
