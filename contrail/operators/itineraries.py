@@ -48,6 +48,42 @@ def connections(legs: DataFrame) -> DataFrame:
     return pairs.withColumn("total_delay", F.col("leg1_ArrDelayMinutes") + F.col("leg2_ArrDelayMinutes"))
 
 
+def join_first_pairs(flights: DataFrame, origin: str = DEFAULT_ORIGIN, dest: str = DEFAULT_DEST) -> DataFrame:
+    """Leg pairs joined before any status or period test, keeping what those tests need.
+
+    Catalyst still pushes the later status and period tests below the join, to both scans; the
+    result equals filtering first."""
+    from contrail.operators.flights import legs as tag_legs
+
+    cols = ["FlightDate", "hub", "AirlineID", "DepTime", "ArrTime", "ArrDelayMinutes", "Cancelled", "Diverted"]
+    tagged = tag_legs(flights, origin, dest)
+
+    def side(leg: int, prefix: str) -> DataFrame:
+        return tagged.where(F.col("leg") == leg).select(
+            "FlightDate", "hub", *[F.col(c).alias(f"{prefix}_{c}") for c in cols[2:]]
+        )
+
+    return side(1, "leg1").join(side(2, "leg2"), ["FlightDate", "hub"], "inner")
+
+
+def filter_pairs(pairs: DataFrame, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END) -> DataFrame:
+    """Keeps joined pairs whose legs are both completed and whose (shared) date is in the period,
+    and whose first leg arrives strictly before the second departs."""
+    from contrail.functions.flights import in_months, is_completed
+
+    cond = is_completed("leg1_Cancelled", "leg1_Diverted") & is_completed("leg2_Cancelled", "leg2_Diverted")
+    if start is not None or end is not None:
+        cond = cond & in_months(start, end, year_col=None)
+    return pairs.where(cond & (F.col("leg1_ArrTime") < F.col("leg2_DepTime")))
+
+
+def pair_sums(pairs: DataFrame) -> DataFrame:
+    """Pair-weighted total over listed pairs: one row (n, total_delay, avg_delay)."""
+    d = F.col("leg1_ArrDelayMinutes") + F.col("leg2_ArrDelayMinutes")
+    out = pairs.agg(F.count(d).alias("n"), F.coalesce(F.sum(d), F.lit(0.0)).alias("total_delay"))
+    return out.withColumn("avg_delay", safe_ratio("total_delay", "n"))
+
+
 def pair_totals(legs: DataFrame, keys: tuple[str, ...] = ("FlightDate", "hub")) -> DataFrame:
     """Counted pairs ``n`` and their delay sum ``total_delay`` per ``keys`` (which must include
     FlightDate and hub). Every key with any leg appears, with n = 0 when it has no pair."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.flights import is_valid, to_number
@@ -34,6 +34,14 @@ def keyed_rows(flights: DataFrame) -> DataFrame:
     )
 
 
+def with_sequence(df: DataFrame, partition_by: list[str], order_by: list[str], name: str = "seq") -> DataFrame:
+    """Numbers rows 0, 1, 2... within each ``partition_by`` group in ``order_by`` order, so that
+    identical rows get distinct numbers. Every group is sorted by one task, so use it only on
+    groups of bounded size; :func:`keyed_rows` uses per-task ids instead."""
+    w = Window.partitionBy(*partition_by).orderBy(*order_by)
+    return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
+
+
 def scan_cells(cells: DataFrame, year: int = 2008) -> DataFrame:
     """Stored string cells of valid flights of ``year``: (row_key, AirlineID, Month, ArrDelayMinutes).
 

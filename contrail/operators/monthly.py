@@ -101,6 +101,13 @@ def monthly_report(flights: DataFrame, year: int = 2008, rounding: str | None =
     return agg.select("AirlineID", report.alias("report"), shard_of("AirlineID", shards).alias("shard"))
 
 
+def sort_within_groups(df: DataFrame, keys: list[str], order_by: list[str], partitions: int | None = None) -> DataFrame:
+    """Clusters rows by ``keys`` (all rows of a key in one partition) and orders each partition
+    by keys, then ``order_by`` -- the layout a per-key ordered writer needs."""
+    parts = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
+    return parts.sortWithinPartitions(*keys, *order_by)
+
+
 def month_series(monthly: DataFrame, value: str = "avg_delay") -> DataFrame:
     """Each airline's (Month, value) rows collected into one month-ordered list (at most 12)."""
     return monthly.groupBy("AirlineID").agg(

@@ -34,6 +34,12 @@ def two_leg_delay_loose_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return it.overall(it.pair_totals(fl.legs(f)))
 
 
+def two_leg_delay_join_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two-leg total computed join-first: legs are paired on (day, hub) before the status,
+    period and time tests. Equal to :func:`two_leg_delay`."""
+    return it.pair_sums(it.filter_pairs(it.join_first_pairs(_flights(spark, data_dir))))
+
+
 def completed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed flights projected to the ten itinerary columns, repeats kept."""
     from contrail.schema import ITINERARY_COLUMNS
@@ -134,6 +140,8 @@ SELECT CAST(count(delay) AS BIGINT) AS n,
 FROM pairs
 """
 
+TWO_LEG_DELAY_JOIN_FIRST_SQL = TWO_LEG_DELAY_SQL
+
 COMPLETED_FLIGHTS_SQL = """
 SELECT Year, Month, FlightDate, Origin, Dest, DepTime, ArrTime, ArrDelayMinutes, Diverted, Cancelled
 FROM flight_records WHERE Cancelled = 0 AND Diverted = 0

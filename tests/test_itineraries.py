@@ -123,10 +123,25 @@ def test_sweep_equals_brute_force_on_random_rows(spark):
 
 
 @pytest.mark.parametrize("name", [
-    "two_leg_delay", "two_leg_delay_loose_range", "completed_flights", "flight_legs", "same_day_hub_pairs",
+    "two_leg_delay", "two_leg_delay_loose_range", "two_leg_delay_join_first", "completed_flights", "flight_legs", "same_day_hub_pairs",
     "connections", "delay_by_day", "delay_by_day_hub", "running_delay", "two_leg_delay_by_month",
     "two_leg_delay_all_routes", "hub_connection_ranking", "connection_airline_mix", "itinerary_delay_histogram",
 ])
 def test_queries_match_reference_sql(spark, sf_small, name):
     df = getattr(q, name)(spark, sf_small)
     check_against_sql(df, getattr(q, name.upper() + "_SQL"), sf_small)
+
+
+def test_join_first_equals_filter_first(flights):
+    jf = it.pair_sums(it.filter_pairs(it.join_first_pairs(flights))).collect()[0]
+    ff = it.two_leg_delay(flights).collect()[0]
+    assert (jf.n, jf.total_delay, jf.avg_delay) == (ff.n, ff.total_delay, ff.avg_delay)
+
+
+def test_join_first_pushes_tests_to_both_scans(spark, sf_small):
+    df = q.two_leg_delay_join_first(spark, sf_small)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln]
+    assert len(scans) == 2
+    for s in scans:
+        assert "Cancelled" in s.split("PushedFilters")[1] and "FlightDate" in s.split("PushedFilters")[1]
