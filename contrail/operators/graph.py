@@ -69,7 +69,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_iter: int = 300,
-             check_every: int = 10) -> DataFrame:
+             check_every: int = 5) -> DataFrame:
     """(airport, rank): PageRank over completed flights, edges weighted by flight count.
 
     rank(v) = (1-d)/N + d * (sum over u->v of rank(u) * w(u,v)/out(u) + dangling mass / N).
@@ -111,6 +111,13 @@ def pagerank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_
     return rank.select(F.col("node").alias("airport"), "rank")
 
 
+def _reduce(rounds: list[DataFrame]) -> DataFrame:
+    u = rounds[0]
+    for r in rounds[1:]:
+        u = u.unionByName(r)
+    return u.groupBy("FlightDate", "airport").agg(F.min("arr").alias("arr"), F.min("legs").alias("legs"))
+
+
 def reachability(flights: DataFrame, origin: str = "ORD", max_legs: int = 10_000) -> DataFrame:
     """(FlightDate, airport, earliest_arrival, min_legs) for every airport reachable from
     ``origin`` on the same day by a chain of completed flights, each departing strictly after
@@ -126,14 +133,17 @@ def reachability(flights: DataFrame, origin: str = "ORD", max_legs: int = 10_000
         .select("FlightDate", "Origin", "Dest", "DepTime", "ArrTime")
         .distinct()
     )
-    first = (
+    first = _ckpt(
         f.where((F.col("Origin") == origin) & (F.col("Dest") != origin))
         .groupBy("FlightDate", F.col("Dest").alias("airport"))
         .agg(F.min("ArrTime").alias("arr"))
         .withColumn("legs", F.lit(1))
     )
-    state = _ckpt(first)
-    frontier = state
+    # The state is the union of every round's improvements, reduced by min when read: the
+    # earliest arrival is the smallest improvement and min_legs the first round that reached
+    # the airport. Each round stores only its improvements.
+    rounds = [first]
+    frontier = first
     legs = 1
     while legs < max_legs:
         legs += 1
@@ -144,7 +154,7 @@ def reachability(flights: DataFrame, origin: str = "ORD", max_legs: int = 10_000
             .groupBy("FlightDate", F.col("Dest").alias("airport"))
             .agg(F.min("ArrTime").alias("new_arr"))
         )
-        known = state.select("FlightDate", "airport", F.col("arr").alias("old_arr"), F.col("legs").alias("old_legs"))
+        known = _reduce(rounds).select("FlightDate", "airport", F.col("arr").alias("old_arr"), F.col("legs").alias("old_legs"))
         improved = _ckpt(
             cand.join(known, ["FlightDate", "airport"], "left")
             .where(F.col("old_arr").isNull() | (F.col("new_arr") < F.col("old_arr")))
@@ -152,8 +162,9 @@ def reachability(flights: DataFrame, origin: str = "ORD", max_legs: int = 10_000
         )
         if improved.isEmpty():
             break
-        state = _ckpt(state.join(improved.select("FlightDate", "airport"), ["FlightDate", "airport"], "left_anti").unionByName(improved))
+        rounds.append(improved)
         frontier = improved
+    state = _reduce(rounds)
     return state.select(
         "FlightDate", "airport", F.col("arr").cast("int").alias("earliest_arrival"), F.col("legs").cast("int").alias("min_legs")
     )
