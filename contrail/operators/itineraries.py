@@ -240,6 +240,25 @@ def delay_histogram(legs: DataFrame, width: int = 15) -> DataFrame:
     return joined.groupBy(band.alias("band_start")).agg(F.sum(F.col("a.c") * F.col("b.c")).cast("long").alias("n"))
 
 
+def layover_bands(legs: DataFrame, width: int = 15) -> DataFrame:
+    """Connections per hub and band of layover minutes (second leg's DepTime minus first leg's
+    ArrTime, hhmm converted), band_start = width * floor(minutes / width).
+
+    Each side is collapsed to distinct (day, hub, time) with a count before the equi-join."""
+    from contrail.functions.flights import hhmm_minutes
+
+    def side(leg: int, time_col: str, name: str) -> DataFrame:
+        return (
+            legs.where((F.col("leg") == leg) & F.col(time_col).isNotNull())
+            .groupBy("FlightDate", "hub", F.col(time_col).alias(name))
+            .agg(F.count(F.lit(1)).alias(f"c_{name}"))
+        )
+
+    pairs = side(1, "ArrTime", "t1").join(side(2, "DepTime", "t2"), ["FlightDate", "hub"]).where(F.col("t1") < F.col("t2"))
+    band = (F.floor((hhmm_minutes("t2") - hhmm_minutes("t1")) / width) * width).cast("int")
+    return pairs.groupBy("hub", band.alias("band_start")).agg(F.sum(F.col("c_t1") * F.col("c_t2")).cast("long").alias("n"))
+
+
 def all_route_totals(flights: DataFrame, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END) -> DataFrame:
     """Counted two-leg pairs and delays for every ordered pair of distinct airports (A, B).
 

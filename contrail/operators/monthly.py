@@ -60,6 +60,18 @@ def month_value(m: int, rounding: str | None) -> Column:
     raise ValueError(f"unknown rounding {rounding!r}")
 
 
+def whole_minute_monthly(flights: DataFrame, year: int = 2008) -> DataFrame:
+    """(AirlineID, Month, n, avg_ceil, avg_trunc): each delay truncated to whole minutes, then
+    the month's mean rounded up, and the whole-minute sum divided by the count and truncated."""
+    d = F.col("ArrDelayMinutes").cast("long")
+    out = counted(flights, year).groupBy("AirlineID", "Month").agg(F.count(F.lit(1)).alias("n"), F.sum(d).alias("s"))
+    return out.select(
+        "AirlineID", "Month", "n",
+        F.ceil(F.col("s") / F.col("n")).cast("long").alias("avg_ceil"),
+        F.floor(F.col("s") / F.col("n")).cast("long").alias("avg_trunc"),
+    )
+
+
 def wide_means(flights: DataFrame, year: int = 2008) -> DataFrame:
     """(AirlineID, m01 .. m12): unrounded monthly means, 0.0 where a month had no flights."""
     agg = month_aggregates(flights, year)

@@ -20,6 +20,11 @@ def monthly_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     return mo.monthly_delay(_flights(spark, data_dir), 2008).select("AirlineID", "Month", "n", "avg_delay")
 
 
+def monthly_avg_whole(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airline and month of 2008: the mean of whole-minute delays rounded up and truncated."""
+    return mo.whole_minute_monthly(_flights(spark, data_dir), 2008)
+
+
 def monthly_avg_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return dl.mean_delay(_flights(spark, data_dir), ["Origin", "Year", "Month"])
 
@@ -75,6 +80,13 @@ SELECT AirlineID, Month, CAST(count(*) AS BIGINT) AS n, avg(ArrDelayMinutes) AS
 FROM flight_records WHERE {_COUNTED} AND Year = 2008 AND AirlineID IS NOT NULL GROUP BY 1, 2
 """
 
+MONTHLY_AVG_WHOLE_SQL = f"""
+SELECT AirlineID, Month, CAST(count(*) AS BIGINT) AS n,
+       CAST(ceil(sum(trunc(ArrDelayMinutes)) / count(*)) AS BIGINT) AS avg_ceil,
+       CAST(floor(sum(trunc(ArrDelayMinutes)) / count(*)) AS BIGINT) AS avg_trunc
+FROM flight_records WHERE {_COUNTED} AND Year = 2008 AND AirlineID IS NOT NULL GROUP BY 1, 2
+"""
+
 MONTHLY_AVG_BY_ORIGIN_SQL = f"""
 SELECT Origin, Year, Month, CAST(count(*) AS BIGINT) AS n, avg(ArrDelayMinutes) AS avg_delay
 FROM flight_records WHERE {_COUNTED} GROUP BY 1, 2, 3

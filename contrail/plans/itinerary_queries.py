@@ -94,6 +94,11 @@ def itinerary_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return it.delay_histogram(_legs(spark, data_dir))
 
 
+def connection_layovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of layover minutes of ORD -> hub -> JFK connections, per hub, in 15-minute bands."""
+    return it.layover_bands(_legs(spark, data_dir))
+
+
 # Reference SQL: the same results stated directly over the stored tables.
 _LEGS_SQL = """
 WITH f AS (
@@ -248,3 +253,11 @@ ITINERARY_DELAY_HISTOGRAM_SQL = _LEGS_SQL + """
 SELECT CAST(floor(delay / 15) * 15 AS INTEGER) AS band_start, CAST(count(*) AS BIGINT) AS n
 FROM pairs WHERE delay IS NOT NULL GROUP BY 1
 """
+
+CONNECTION_LAYOVERS_SQL = """
+WITH c AS (""" + CONNECTIONS_SQL + """)
+SELECT hub,
+       CAST(floor(((leg2_DepTime // 100) * 60 + leg2_DepTime % 100 - ((leg1_ArrTime // 100) * 60 + leg1_ArrTime % 100)) / 15) * 15 AS INTEGER) AS band_start,
+       CAST(count(*) AS BIGINT) AS n
+FROM c GROUP BY 1, 2
+"""

@@ -37,7 +37,10 @@ def build_session(master: str | None = None, app: str = "contrail", conf: dict |
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``)."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir()
+    if not root and spark.conf.get("spark.checkpoint.dir", None):
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        root = sc.getCheckpointDir()
     if not root and sc.master.startswith("local"):
         # A single-machine session: its own disk is the only one there is.
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="contrail-ckpt-"))

@@ -126,6 +126,7 @@ def test_sweep_equals_brute_force_on_random_rows(spark):
     "two_leg_delay", "two_leg_delay_loose_range", "two_leg_delay_join_first", "completed_flights", "flight_legs", "same_day_hub_pairs",
     "connections", "delay_by_day", "delay_by_day_hub", "running_delay", "two_leg_delay_by_month",
     "two_leg_delay_all_routes", "hub_connection_ranking", "connection_airline_mix", "itinerary_delay_histogram",
+    "connection_layovers",
 ])
 def test_queries_match_reference_sql(spark, sf_small, name):
     df = getattr(q, name)(spark, sf_small)
