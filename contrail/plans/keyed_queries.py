@@ -22,8 +22,8 @@ RESULT_COLUMNS = ["AirlineID", *MONTH_COLUMNS, "written_at"]
 
 def load_flight_table(spark: SparkSession, flights: DataFrame, path: str) -> DataFrame:
     """Replaces the keyed table at ``path`` with every flight, partitioned by Year; returns it."""
-    replace_table(kd.keyed_rows(flights), path, partition_by=("Year",))
-    return read_back(spark, path, TABLE_COLUMNS)
+    version = replace_table(kd.keyed_rows(flights), path, partition_by=("Year",))
+    return read_back(spark, version, TABLE_COLUMNS)
 
 
 def upsert_results(spark: SparkSession, current: DataFrame, wide: DataFrame, path: str) -> DataFrame:

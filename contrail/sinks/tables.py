@@ -4,13 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from contrail.sinks.versions import current_version, new_version
 
-def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Writes ``df`` as the whole table at ``path``, discarding any earlier contents."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Makes ``df`` the whole current contents of the table at ``path``; returns the folder
+    written. The rows go to a new version folder; earlier versions stay on disk but are no
+    longer current (see :func:`read_current`)."""
+    target = new_version(path)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(target)
+    return target
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current (newest complete) version of a table written by :func:`replace_table`."""
+    folder = current_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no complete version of a table under {path}")
+    return spark.read.parquet(folder)
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:

@@ -1,0 +1,87 @@
+"""Write-once folders: table versions and per-batch outputs that are never overwritten.
+
+Replacing a table writes a new ``version=<stamp>`` folder beside the old ones, and readers take
+the newest complete version (one with a ``_SUCCESS`` marker). A streaming micro-batch writes
+``batch=<id>/attempt=<uuid>``; a replayed batch finds the complete attempt an earlier run left
+and reuses it, since a replay computes the same rows. Nothing is deleted, so a reader never sees
+a half-replaced table and no path handed in by a caller is ever removed.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    fs, p = _fs(spark, folder.rstrip("/") + "/_SUCCESS")
+    return bool(fs.exists(p))
+
+
+def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the direct subfolders of ``path`` starting with ``prefix`` (empty if none)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith(prefix))
+
+
+def new_version(path: str) -> str:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{path.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The newest complete version folder of a table, or None."""
+    for name in reversed(subfolders(spark, path, "version=")):
+        folder = f"{path.rstrip('/')}/{name}"
+        if is_complete(spark, folder):
+            return folder
+    return None
+
+
+def batch_attempts(spark: SparkSession, path: str, below: int | None = None) -> dict[int, str]:
+    """One complete attempt folder per batch id (ids below ``below`` when given)."""
+    out = {}
+    for name in subfolders(spark, path, "batch="):
+        batch = int(name.split("=", 1)[1])
+        if below is not None and batch >= below:
+            continue
+        folder = f"{path.rstrip('/')}/{name}"
+        for attempt in subfolders(spark, folder, "attempt="):
+            if is_complete(spark, f"{folder}/{attempt}"):
+                out[batch] = f"{folder}/{attempt}"
+                break
+    return out
+
+
+def write_batch_once(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> str:
+    """Writes a micro-batch's rows unless a complete attempt for the batch exists; returns the
+    attempt folder holding them."""
+    spark = df.sparkSession
+    done = batch_attempts(spark, path).get(batch_id)
+    if done:
+        return done
+    target = f"{path.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(target)
+    return target
+
+
+def read_batches(spark: SparkSession, path: str, schema, below: int | None = None) -> DataFrame:
+    """The rows of one complete attempt per batch, with ``batch`` (and any deeper partition
+    columns in ``schema``) discovered from the folder names."""
+    paths = list(batch_attempts(spark, path, below).values())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*paths)

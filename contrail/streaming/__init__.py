@@ -2,6 +2,7 @@
 
 Every job takes a checkpoint folder; after a stop it resumes from its offset and state logs.
 Results are written either by Spark's file sink (exactly once through its commit log) or by
-``foreachBatch`` writers that put each micro-batch under its own ``batch=<id>`` folder with
-overwrite, so a replayed batch replaces its own output instead of adding to it.
+``foreachBatch`` writers that put each micro-batch under its own ``batch=<id>`` folder, once:
+a replayed batch finds the complete output of its earlier attempt and reuses it instead of
+adding to it.
 """

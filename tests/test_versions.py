@@ -1,0 +1,24 @@
+import os
+
+from contrail.sinks.tables import read_current, replace_table
+from contrail.sinks.versions import batch_attempts, read_batches, write_batch_once
+
+
+def test_replace_keeps_old_version_and_reads_new(spark, tmp_dir):
+    path = f"{tmp_dir}/table"
+    first = replace_table(spark.createDataFrame([(1,)], "x int"), path)
+    second = replace_table(spark.createDataFrame([(2,), (3,)], "x int"), path)
+    assert os.path.isdir(first) and os.path.isdir(second)
+    assert sorted(r.x for r in read_current(spark, path).collect()) == [2, 3]
+
+
+def test_replayed_batch_reuses_its_output(spark, tmp_dir):
+    path = f"{tmp_dir}/out"
+    a = write_batch_once(spark.createDataFrame([(1,)], "x int"), path, 0)
+    b = write_batch_once(spark.createDataFrame([(1,)], "x int"), path, 0)  # a replay of batch 0
+    write_batch_once(spark.createDataFrame([(5,)], "x int"), path, 1)
+    assert a == b
+    assert sorted(batch_attempts(spark, path)) == [0, 1]
+    rows = read_batches(spark, path, "x int, batch long, attempt string").collect()
+    assert sorted((r.batch, r.x) for r in rows) == [(0, 1), (1, 5)]
+    assert [r.x for r in read_batches(spark, path, "x int, batch long, attempt string", below=1).collect()] == [1]
