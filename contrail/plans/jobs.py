@@ -23,14 +23,16 @@ from contrail.operators import text as tx
 from contrail.plans.keyed_queries import load_flight_table, upsert_results
 from contrail.plans.line_queries import SUMMARY_LABEL
 from contrail.sinks.files import write_by_bucket, write_delimited, write_lines, write_sharded
-from contrail.sources.flight_csv import accepted_rows, parse_lines, read_flights, rejected_rows
+from contrail.sources.flight_csv import accepted_rows, may_contain, parse_lines, read_flights, rejected_rows
 from contrail.sources.text import non_empty, read_lines, read_numbered_lines
 
 KEEP = ["src_file", "line_no"]
 
 
-def _parsed_files(spark: SparkSession, input_path: str) -> DataFrame:
+def _parsed_files(spark: SparkSession, input_path: str, *must_contain: str) -> DataFrame:
     lines = non_empty(read_numbered_lines(spark, input_path))
+    if must_contain:
+        lines = lines.where(may_contain("value", *must_contain))
     return parse_lines(lines, keep=KEEP)
 
 
@@ -44,7 +46,7 @@ def two_leg_delay_job(spark: SparkSession, input_path: str, output_path: str) ->
 def two_leg_summary_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Raw flight CSV files in; one 'label<TAB>n, mean, total' line out. Empty lines are skipped
     and unparsable lines rejected."""
-    t = it.two_leg_delay(accepted_rows(_parsed_files(spark, input_path), KEEP))
+    t = it.two_leg_delay(accepted_rows(_parsed_files(spark, input_path, "ORD", "JFK"), KEEP))
     line = F.concat(F.lit(SUMMARY_LABEL), F.lit("\t"), format_summary(F.col("n"), F.col("avg_delay"), F.col("total_delay")))
     write_lines(t.coalesce(1), output_path, line)
     return t
@@ -54,14 +56,14 @@ def monthly_report_job(spark: SparkSession, input_path: str, output_path: str, r
                        shards: int = 11) -> DataFrame:
     """Raw flight CSV files in; per airline one report line, written into ``shards`` outputs
     (``shard=<k>``), airlines in text order within each."""
-    report = mo.monthly_report(accepted_rows(_parsed_files(spark, input_path), KEEP), rounding=rounding, shards=shards)
+    report = mo.monthly_report(accepted_rows(_parsed_files(spark, input_path, "2008"), KEEP), rounding=rounding, shards=shards)
     write_sharded(report, output_path, "shard", ["AirlineID"], F.col("report"))
     return report
 
 
 def monthly_exact_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Raw flight CSV files in; per airline 'AirlineID<TAB>(1,avg),...,(12,avg),' out."""
-    report = mo.monthly_report(accepted_rows(_parsed_files(spark, input_path), KEEP), rounding=None)
+    report = mo.monthly_report(accepted_rows(_parsed_files(spark, input_path, "2008"), KEEP), rounding=None)
     write_lines(report, output_path, F.col("report"))
     return report
 

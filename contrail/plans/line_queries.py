@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from contrail.functions.formatting import format_summary
 from contrail.operators import itineraries as it
 from contrail.operators import monthly as mo
-from contrail.sources.flight_csv import accepted_rows, extract_fields, parse_lines, split_csv, strip_quotes
+from contrail.sources.flight_csv import accepted_rows, extract_fields, may_contain, parse_lines, split_csv, strip_quotes
 from contrail.sources.tables import read_table, spread
 
 KEEP = ["src_file", "line_no"]
@@ -19,8 +19,13 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "flight_csv_lines"))
 
 
-def parsed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted_rows(parse_lines(_lines(spark, data_dir), keep=KEEP), KEEP)
+def parsed_flights(spark: SparkSession, data_dir: str, *must_contain: str) -> DataFrame:
+    """Accepted, typed lines; with ``must_contain``, lines holding none of those texts are
+    skipped before parsing (only for callers that would drop such lines anyway)."""
+    lines = _lines(spark, data_dir)
+    if must_contain:
+        lines = lines.where(may_contain("value", *must_contain))
+    return accepted_rows(parse_lines(lines, keep=KEEP), KEEP)
 
 
 def parse_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +61,7 @@ def csv_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def two_leg_delay_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-leg ORD -> JFK delay over parsed lines, with the labelled 'n, mean, total' summary."""
-    t = it.two_leg_delay(parsed_flights(spark, data_dir))
+    t = it.two_leg_delay(parsed_flights(spark, data_dir, "ORD", "JFK"))
     return t.select(
         F.lit(SUMMARY_LABEL).alias("label"), "n", "total_delay", "avg_delay",
         format_summary(F.col("n"), F.col("avg_delay"), F.col("total_delay")).alias("summary"),
@@ -65,14 +70,14 @@ def two_leg_delay_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per airline: 2008 monthly means of whole-minute delays, rounded up, as one text line."""
-    return mo.monthly_report(parsed_flights(spark, data_dir), rounding="ceil")
+    return mo.monthly_report(parsed_flights(spark, data_dir, "2008"), rounding="ceil")
 
 
 def monthly_report_trunc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same report with the whole-minute sum divided by the count and truncated."""
-    return mo.monthly_report(parsed_flights(spark, data_dir), rounding="trunc")
+    return mo.monthly_report(parsed_flights(spark, data_dir, "2008"), rounding="trunc")
 
 
 def monthly_report_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded 2008 monthly means per airline, all twelve months, zero-filled (long form)."""
-    return mo.dense_monthly(parsed_flights(spark, data_dir))
+    return mo.dense_monthly(parsed_flights(spark, data_dir, "2008"))

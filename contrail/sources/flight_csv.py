@@ -95,6 +95,19 @@ def parse_lines(lines: DataFrame, value: str = "value", keep: list[str] | None =
     return typed.selectExpr(*k, v, f"{' AND '.join(checks)} AS accepted", *_quoted(FLIGHT_COLUMNS))
 
 
+def may_contain(value: str, *texts: str) -> Column:
+    """True when the raw line contains at least one of ``texts``.
+
+    A cheap necessary condition to test before parsing: a line whose fields, once unquoted,
+    must equal ``ORD`` (or parse to the year 2008) contains that text somewhere, so lines without
+    it can be skipped by jobs that would drop them anyway.
+    """
+    cond = F.lit(False)
+    for t in texts:
+        cond = cond | F.col(value).contains(t)
+    return cond
+
+
 def accepted_rows(parsed: DataFrame, keep: list[str]) -> DataFrame:
     return parsed.where("accepted").select(*keep, *FLIGHT_COLUMNS)
 

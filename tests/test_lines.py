@@ -132,3 +132,16 @@ def test_monthly_reports_from_lines(spark, sf_small):
     assert set(ceil) == set(trunc) == {r.AirlineID for r in exact.collect()}
     for a, rep in ceil.items():
         assert rep.startswith(a + "\t(1,") and rep.endswith("(12," + rep.split("(12,")[1]) and rep.endswith("),")
+
+
+def test_prefilter_does_not_change_results(spark, sf_small):
+    for texts, year_only in ((("ORD", "JFK"), False), (("2008",), True)):
+        full = q.parsed_flights(spark, sf_small)
+        cut = q.parsed_flights(spark, sf_small, *texts)
+        if year_only:
+            full = full.where("Year = 2008")
+            cut = cut.where("Year = 2008")
+        else:
+            full = full.where("Origin IN ('ORD') OR Dest IN ('JFK')")
+            cut = cut.where("Origin IN ('ORD') OR Dest IN ('JFK')")
+        assert full.exceptAll(cut).count() == 0 and cut.exceptAll(full).count() == 0
