@@ -19,8 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.flights import safe_ratio, year_month
-from contrail.operators.flights import DEFAULT_DEST, DEFAULT_END, DEFAULT_ORIGIN, DEFAULT_START, period_legs
+from contrail.functions.flights import hhmm_minutes, in_months, is_completed, safe_ratio, year_month
+from contrail.operators.flights import (
+    DEFAULT_DEST, DEFAULT_END, DEFAULT_ORIGIN, DEFAULT_START, completed, in_period, period_legs,
+)
+from contrail.operators.flights import legs as tag_legs
 
 LEG_COLUMNS = ["AirlineID", "DepTime", "ArrTime", "ArrDelayMinutes"]
 
@@ -53,8 +56,6 @@ def join_first_pairs(flights: DataFrame, origin: str = DEFAULT_ORIGIN, dest: str
 
     Catalyst still pushes the later status and period tests below the join, to both scans; the
     result equals filtering first."""
-    from contrail.operators.flights import legs as tag_legs
-
     cols = ["FlightDate", "hub", "AirlineID", "DepTime", "ArrTime", "ArrDelayMinutes", "Cancelled", "Diverted"]
     tagged = tag_legs(flights, origin, dest)
 
@@ -69,8 +70,6 @@ def join_first_pairs(flights: DataFrame, origin: str = DEFAULT_ORIGIN, dest: str
 def filter_pairs(pairs: DataFrame, start: str | None = DEFAULT_START, end: str | None = DEFAULT_END) -> DataFrame:
     """Keeps joined pairs whose legs are both completed and whose (shared) date is in the period,
     and whose first leg arrives strictly before the second departs."""
-    from contrail.functions.flights import in_months, is_completed
-
     cond = is_completed("leg1_Cancelled", "leg1_Diverted") & is_completed("leg2_Cancelled", "leg2_Diverted")
     if start is not None or end is not None:
         cond = cond & in_months(start, end, year_col=None)
@@ -245,8 +244,6 @@ def layover_bands(legs: DataFrame, width: int = 15) -> DataFrame:
     ArrTime, hhmm converted), band_start = width * floor(minutes / width).
 
     Each side is collapsed to distinct (day, hub, time) with a count before the equi-join."""
-    from contrail.functions.flights import hhmm_minutes
-
     def side(leg: int, time_col: str, name: str) -> DataFrame:
         return (
             legs.where((F.col("leg") == leg) & F.col(time_col).isNotNull())
@@ -266,8 +263,6 @@ def all_route_totals(flights: DataFrame, start: str | None = DEFAULT_START, end:
     with A, H and B distinct. Each side is collapsed to distinct (day, hub, end airport, time)
     with a count and delay sum before the equi-join on (day, hub).
     """
-    from contrail.operators.flights import completed, in_period
-
     f = in_period(completed(flights), start, end).where(F.col("ArrDelayMinutes").isNotNull())
     one = (
         f.where(F.col("ArrTime").isNotNull())

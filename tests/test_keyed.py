@@ -3,7 +3,6 @@ from pyspark.sql import functions as F
 
 from contrail.operators import keyed as kd
 from contrail.plans import keyed_queries as q
-from contrail.schema import MONTH_COLUMNS
 from tests.helpers import assert_same_rows, check_against_sql, duck
 
 
