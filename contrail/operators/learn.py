@@ -4,8 +4,8 @@ The models are smoothed group means. Training reads the flights once, aggregatin
 at the finest key; coarser levels are roll-ups of that small table. Each level's mean is pulled
 toward its parent's: ``m = (sum + k * parent) / (n + k)``, so a group with few flights borrows
 strength from its airline, month or route. The level chain and ``k`` are chosen by fitting on
-an earlier year and scoring on the next; the simple baseline is always one of the candidates,
-so the chosen model never scores worse than it on the held-out year.
+one training year and scoring on another, both ways round; the simple baseline is the default
+and a richer model replaces it only when it wins in every direction.
 """
 
 from __future__ import annotations
@@ -73,15 +73,29 @@ def _brier(model: SmoothedMeans, actual: DataFrame, keys: list[str]) -> float:
     return r.e if r.e is not None else 0.0
 
 
-def select_and_fit(train: DataFrame, valid: DataFrame, full: DataFrame, keys: list[str], y: Column,
-                   candidates: list[tuple[list[list[str]], float]], score) -> SmoothedMeans:
-    """Fits each (chain, k) on ``train``, scores on ``valid`` and refits the best on ``full``."""
-    tr, va = group_sums(train, keys, y), group_sums(valid, keys, y)
-    tr, va = tr.cache(), va.cache()
-    best = min(candidates, key=lambda c: score(fit_chain(tr, c[0], c[1]), va, keys))
-    tr.unpersist()
-    va.unpersist()
-    return fit_chain(group_sums(full, keys, y).cache(), best[0], best[1])
+def select_and_fit(rows: DataFrame, train_years, keys: list[str], y: Column,
+                   candidates: list[tuple[list[list[str]], float]], score, margin: float = 0.005) -> SmoothedMeans:
+    """Picks a (chain, k) by fitting on one training year and scoring on another, in every
+    direction, then refits it on all training years.
+
+    ``candidates[0]`` is the baseline; another candidate is chosen only if it scores at least
+    ``margin`` (relative) better than the baseline in every direction -- then the one with the
+    lowest total score -- so a model that only wins on one year's noise is not taken.
+    """
+    years = sorted(train_years)
+    per_year = {yr: group_sums(rows.where(F.col("Year") == yr), keys, y).cache() for yr in years}
+    folds = [(a, b) for a in years for b in years if a != b]
+    if not folds:
+        best = candidates[0]
+    else:
+        scores = [[score(fit_chain(per_year[a], c[0], c[1]), per_year[b], keys) for a, b in folds] for c in candidates]
+        base = scores[0]
+        winners = [i for i in range(1, len(candidates)) if all(s < b * (1 - margin) for s, b in zip(scores[i], base))]
+        best = candidates[min(winners, key=lambda i: sum(scores[i]))] if winners else candidates[0]
+    for t in per_year.values():
+        t.unpersist()
+    full = group_sums(rows.where(F.col("Year").isin(*years)), keys, y).cache()
+    return fit_chain(full, best[0], best[1])
 
 
 def delay_regressor(flights: DataFrame, train_years=(2006, 2007), predict_year: int = 2008) -> DataFrame:
@@ -90,7 +104,6 @@ def delay_regressor(flights: DataFrame, train_years=(2006, 2007), predict_year:
     keys = ["AirlineID", "Origin", "Dest", "Month"]
     rows = with_delay(flights).select(*keys, "Year", "ArrDelayMinutes")
     y = F.col("ArrDelayMinutes")
-    *early, last = sorted(train_years)
     cands = [
         ([["AirlineID"]], 0.0),  # the airline-mean baseline
         ([["AirlineID"], ["AirlineID", "Month"], ["AirlineID", "Month", "Origin"], keys], 5.0),
@@ -98,12 +111,7 @@ def delay_regressor(flights: DataFrame, train_years=(2006, 2007), predict_year:
         ([["AirlineID"], ["AirlineID", "Origin", "Dest"], ["AirlineID", "Origin", "Dest", "Month"]], 5.0),
         ([["AirlineID"], ["AirlineID", "Origin", "Dest"], ["AirlineID", "Origin", "Dest", "Month"]], 50.0),
     ]
-    model = select_and_fit(
-        rows.where(F.col("Year").isin(*early)) if early else rows.where(F.col("Year") == last),
-        rows.where(F.col("Year") == last),
-        rows.where(F.col("Year").isin(*train_years)),
-        keys, y, cands, _weighted_abs_error,
-    )
+    model = select_and_fit(rows, train_years, keys, y, cands, _weighted_abs_error)
     targets = rows.where(F.col("Year") == predict_year).select(*keys).distinct()
     return model.predict(targets).select(*keys, F.col("pred").alias("predicted"))
 
@@ -115,7 +123,6 @@ def late_classifier(flights: DataFrame, train_years=(2006, 2007), predict_year:
     keys = ["AirlineID", "Origin", "Month", "DepTimeBlk"]
     rows = with_delay(flights).select(*keys, "Year", (F.col("ArrDelayMinutes") >= late_minutes).cast("int").alias("late"))
     y = F.col("late")
-    *early, last = sorted(train_years)
     cands = [
         ([], 0.0),  # the overall late share
         ([["AirlineID"], ["AirlineID", "Month"], ["AirlineID", "Month", "DepTimeBlk"], ["AirlineID", "Month", "DepTimeBlk", "Origin"]], 10.0),
@@ -123,12 +130,7 @@ def late_classifier(flights: DataFrame, train_years=(2006, 2007), predict_year:
         ([["AirlineID"], ["AirlineID", "DepTimeBlk"], ["AirlineID", "DepTimeBlk", "Origin"], ["AirlineID", "DepTimeBlk", "Origin", "Month"]], 10.0),
         ([["AirlineID"], ["AirlineID", "DepTimeBlk"], ["AirlineID", "DepTimeBlk", "Origin"], ["AirlineID", "DepTimeBlk", "Origin", "Month"]], 100.0),
     ]
-    model = select_and_fit(
-        rows.where(F.col("Year").isin(*early)) if early else rows.where(F.col("Year") == last),
-        rows.where(F.col("Year") == last),
-        rows.where(F.col("Year").isin(*train_years)),
-        keys, y, cands, _brier,
-    )
+    model = select_and_fit(rows, train_years, keys, y, cands, _brier)
     targets = rows.where(F.col("Year") == predict_year).select(*keys).distinct()
     return model.predict(targets).select(*keys, F.col("pred").alias("p_late"))
 

@@ -113,7 +113,9 @@ def _counted_2008(spark, data_dir):
     return f.where("Cancelled = 0 AND Diverted = 0 AND AirlineID IS NOT NULL AND ArrDelayMinutes IS NOT NULL")
 
 
-def test_regressor_beats_airline_mean(spark, sf_mid):
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+def test_regressor_beats_airline_mean(spark, data_root, sf):
+    sf_mid = f"{data_root}/{sf}"
     f = _counted_2008(spark, sf_mid)
     keys = ["AirlineID", "Origin", "Dest", "Month"]
     actual = f.where("Year = 2008").groupBy(*keys).agg(F.count("*").alias("n"), F.avg("ArrDelayMinutes").alias("a"))
@@ -127,7 +129,9 @@ def test_regressor_beats_airline_mean(spark, sf_mid):
     assert r.m <= r.bm
 
 
-def test_classifier_beats_overall_share(spark, sf_mid):
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+def test_classifier_beats_overall_share(spark, data_root, sf):
+    sf_mid = f"{data_root}/{sf}"
     f = _counted_2008(spark, sf_mid).withColumn("y", (F.col("ArrDelayMinutes") >= 15).cast("double"))
     keys = ["AirlineID", "Origin", "Month", "DepTimeBlk"]
     share = f.where("Year IN (2006, 2007)").agg(F.avg("y")).first()[0]
