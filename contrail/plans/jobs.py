@@ -109,6 +109,14 @@ def monthly_table_job(spark: SparkSession, flights_path: str, table_path: str, r
     return upsert_results(spark, spark.read.parquet(results_path), wide, snapshot_path)
 
 
+def keyed_monthly_job(spark: SparkSession, cells_path: str, results_path: str, snapshot_path: str,
+                      year: int = 2008) -> DataFrame:
+    """A stored keyed table of string cells in; each airline's monthly means of ``year`` upserted
+    into a new snapshot of the result table."""
+    wide = mo.wide_means(kd.counted_cells(spark.read.parquet(cells_path), year), year)
+    return upsert_results(spark, spark.read.parquet(results_path), wide, snapshot_path)
+
+
 JOBS = {
     "two_leg_delay": two_leg_delay_job,
     "two_leg_summary": two_leg_summary_job,
@@ -118,6 +126,7 @@ JOBS = {
     "word_count": word_count_job,
     "dedup": dedup_job,
     "monthly_table": monthly_table_job,
+    "keyed_monthly": keyed_monthly_job,
 }
 
 

@@ -118,3 +118,13 @@ def test_parse_job_splits_every_line(spark, sf_small, csv_dir):
     total = spark.read.parquet(f"{sf_small}/flight_csv_lines.parquet").where("length(value) > 0").count()
     assert table.count() + rejected.count() == total
     assert table.count() == lq.parse_flight_lines(spark, sf_small).count()
+
+
+def test_keyed_monthly_job_writes_snapshot(spark, sf_small):
+    from contrail.plans import keyed_queries as kq
+
+    out = tempfile.mkdtemp(prefix="km-") + "/snap"
+    got = jobs.keyed_monthly_job(spark, f"{sf_small}/flight_cells.parquet", f"{sf_small}/airline_month_means.parquet", out)
+    want = kq.monthly_from_keyed_table(spark, sf_small)
+    assert sorted(map(tuple, got.drop("written_at").collect())) == sorted(map(tuple, want.drop("written_at").collect()))
+    assert os.path.isdir(out)
