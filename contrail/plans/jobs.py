@@ -22,7 +22,7 @@ from contrail.operators import quality as qa
 from contrail.operators import text as tx
 from contrail.plans.keyed_queries import load_flight_table, upsert_results
 from contrail.plans.line_queries import SUMMARY_LABEL
-from contrail.sinks.files import write_by_bucket, write_delimited, write_lines, write_sharded
+from contrail.sinks.files import write_by_initial, write_delimited, write_lines, write_sharded
 from contrail.sources.flight_csv import accepted_rows, may_contain, parse_lines, read_flights, rejected_rows
 from contrail.sources.text import non_empty, read_lines, read_numbered_lines
 
@@ -86,7 +86,7 @@ def word_count_job(spark: SparkSession, input_path: str, output_path: str, lette
     counts = {
         "all": tx.word_count, "first": tx.first_token_count, "second": tx.second_token_count,
     }[tokens](lines, letters)
-    write_by_bucket(counts, output_path, "bucket", ["word"], F.concat_ws("\t", "word", F.col("n").cast("string")))
+    write_by_initial(counts, output_path)
     return counts
 
 

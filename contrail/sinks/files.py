@@ -51,3 +51,9 @@ def write_sharded(df: DataFrame, path: str, shard: str, order_by: list[str], lin
         .partitionBy(shard)
         .text(path)
     )
+
+
+def write_by_initial(counts: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Word counts (word, n, bucket) as 'word<TAB>n' lines, one ``bucket=<k>`` output per
+    initial, words in binary order within each."""
+    write_by_bucket(counts, path, "bucket", ["word"], F.concat_ws("\t", "word", F.col("n").cast("string")), mode)
