@@ -128,3 +128,21 @@ def test_keyed_monthly_job_writes_snapshot(spark, sf_small):
     want = kq.monthly_from_keyed_table(spark, sf_small)
     assert sorted(map(tuple, got.drop("written_at").collect())) == sorted(map(tuple, want.drop("written_at").collect()))
     assert os.path.isdir(out)
+
+
+def test_numbered_lines_across_many_splits(spark, tmp_dir):
+    # made-up text; small split size forces every file into several blocks
+    lines = [f"line {i} " + "x" * (i % 37) for i in range(3000)]
+    for name in ("a.txt", "b.txt"):
+        with open(os.path.join(tmp_dir, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_numbered_lines(spark, tmp_dir)
+        assert spark.read.text(tmp_dir).rdd.getNumPartitions() > 10
+        got = {(os.path.basename(r.src_file), r.line_no): r.value for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = {(n, i + 1): v for n in ("a.txt", "b.txt") for i, v in enumerate(lines)}
+    assert got == want
