@@ -117,6 +117,25 @@ def keyed_monthly_job(spark: SparkSession, cells_path: str, results_path: str, s
     return upsert_results(spark, spark.read.parquet(results_path), wide, snapshot_path)
 
 
+def stream_ingest_job(spark: SparkSession, lines_folder: str, table_path: str, quarantine_path: str,
+                      checkpoint: str, once: bool = False) -> None:
+    """Raw flight lines arriving as Parquet files (src_file, line_no, value) in a folder: parses
+    them into the typed table (partitioned by Year and Month) and quarantines bad lines, exactly
+    once across restarts. Runs until stopped, or ``once`` over what is there now."""
+    from contrail.streaming.common import table_stream
+    from contrail.streaming.jobs import LINE_SCHEMA, ingest_flight_lines
+
+    lines = table_stream(spark, lines_folder, schema=LINE_SCHEMA)
+    ingest_flight_lines(lines, table_path, quarantine_path, checkpoint, available_now=once)
+    if not once:
+        spark.streams.awaitAnyTermination()
+
+
+def stream_ingest_once_job(spark: SparkSession, lines_folder: str, table_path: str, quarantine_path: str,
+                           checkpoint: str) -> None:
+    stream_ingest_job(spark, lines_folder, table_path, quarantine_path, checkpoint, once=True)
+
+
 JOBS = {
     "two_leg_delay": two_leg_delay_job,
     "two_leg_summary": two_leg_summary_job,
@@ -127,6 +146,8 @@ JOBS = {
     "dedup": dedup_job,
     "monthly_table": monthly_table_job,
     "keyed_monthly": keyed_monthly_job,
+    "stream_ingest": stream_ingest_job,
+    "stream_ingest_once": stream_ingest_once_job,
 }
 
 

@@ -67,10 +67,11 @@ def write_batch_once(df: DataFrame, path: str, batch_id: int, partition_by: tupl
     """Writes a micro-batch's rows unless a complete attempt for the batch exists; returns the
     attempt folder holding them."""
     spark = df.sparkSession
-    done = batch_attempts(spark, path).get(batch_id)
-    if done:
-        return done
-    target = f"{path.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+    folder = f"{path.rstrip('/')}/batch={batch_id}"
+    for attempt in subfolders(spark, folder, "attempt="):
+        if is_complete(spark, f"{folder}/{attempt}"):
+            return f"{folder}/{attempt}"
+    target = f"{folder}/attempt={uuid.uuid4().hex}"
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
