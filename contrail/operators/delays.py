@@ -117,3 +117,23 @@ def tail_rotations(flights: DataFrame) -> DataFrame:
         "TailNum", "FlightDate", "seq", "Origin", "Dest", "DepTime", "ArrTime", "FlightNum", "prev_dest",
         (hhmm_minutes("DepTime") - hhmm_minutes("prev_arr")).cast("int").alias("turn_minutes"),
     )
+
+
+def moving_route_delay(flights: DataFrame, months: int = 12) -> DataFrame:
+    """Per route and month: the month's counted flights and mean delay, and the mean over the
+    trailing ``months`` calendar months (flight-weighted, months without flights add nothing).
+
+    Flights are first reduced to one row per (route, month); the window then runs per route
+    over at most one row per calendar month.
+    """
+    per_month = with_delay(flights, need_airline=False).groupBy("Origin", "Dest", "Year", "Month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("ArrDelayMinutes").alias("s")
+    )
+    idx = F.col("Year") * 12 + F.col("Month") - 1
+    w = Window.partitionBy("Origin", "Dest").orderBy(idx).rangeBetween(-(months - 1), 0)
+    return per_month.select(
+        "Origin", "Dest", "Year", "Month", "n",
+        (F.col("s") / F.col("n")).alias("avg_delay"),
+        F.sum("n").over(w).alias("n_window"),
+        (F.sum("s").over(w) / F.sum("n").over(w)).alias("moving_avg_delay"),
+    )

@@ -32,6 +32,11 @@ def route_monthly_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return dl.mean_delay(_flights(spark, data_dir), ["Origin", "Dest", "Year", "Month"], with_max=True)
 
 
+def route_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and month, the mean delay and its trailing 12-month flight-weighted mean."""
+    return dl.moving_route_delay(_flights(spark, data_dir), 12)
+
+
 def airline_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return dl.year_over_year(_flights(spark, data_dir))
 
@@ -97,6 +102,17 @@ SELECT Origin, Dest, Year, Month, CAST(count(*) AS BIGINT) AS n, avg(ArrDelayMin
 FROM flight_records WHERE {_COUNTED} GROUP BY 1, 2, 3, 4
 """
 
+ROUTE_DELAY_TREND_SQL = f"""
+WITH m AS (
+  SELECT Origin, Dest, Year, Month, count(*) AS n, sum(ArrDelayMinutes) AS s
+  FROM flight_records WHERE {_COUNTED} GROUP BY 1, 2, 3, 4
+)
+SELECT Origin, Dest, Year, Month, CAST(n AS BIGINT) AS n, s / n AS avg_delay,
+       CAST(sum(n) OVER w AS BIGINT) AS n_window, sum(s) OVER w / sum(n) OVER w AS moving_avg_delay
+FROM m
+WINDOW w AS (PARTITION BY Origin, Dest ORDER BY Year * 12 + Month - 1 RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)
+"""
+
 AIRLINE_YEAR_OVER_YEAR_SQL = f"""
 SELECT AirlineID, Month,
        avg(ArrDelayMinutes) FILTER (WHERE Year = 2007) AS avg_2007,

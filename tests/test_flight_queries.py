@@ -4,7 +4,7 @@ from contrail.plans import flight_queries as q
 from tests.helpers import check_against_sql
 
 NAMES = [
-    "monthly_avg", "monthly_avg_whole", "monthly_avg_by_origin", "route_monthly_delay", "airline_year_over_year",
+    "monthly_avg", "monthly_avg_whole", "monthly_avg_by_origin", "route_delay_trend", "route_monthly_delay", "airline_year_over_year",
     "delay_share_late15", "cancellation_rate_monthly", "delay_by_departure_block", "delay_cause_breakdown",
     "top_delayed_flights", "tail_rotations", "flight_dedup", "flight_file_quality", "late_delivered_flights",
 ]
