@@ -49,17 +49,17 @@ def current_version(spark: SparkSession, path: str) -> str | None:
 
 
 def batch_attempts(spark: SparkSession, path: str, below: int | None = None) -> dict[int, str]:
-    """One complete attempt folder per batch id (ids below ``below`` when given)."""
+    """One complete attempt folder per batch id (ids below ``below`` when given), found with a
+    single glob for the attempts' ``_SUCCESS`` markers."""
+    fs, pattern = _fs(spark, f"{path.rstrip('/')}/batch=*/attempt=*/_SUCCESS")
     out = {}
-    for name in subfolders(spark, path, "batch="):
-        batch = int(name.split("=", 1)[1])
+    for status in fs.globStatus(pattern) or []:
+        attempt = status.getPath().getParent()
+        batch = int(attempt.getParent().getName().split("=", 1)[1])
         if below is not None and batch >= below:
             continue
-        folder = f"{path.rstrip('/')}/{name}"
-        for attempt in subfolders(spark, folder, "attempt="):
-            if is_complete(spark, f"{folder}/{attempt}"):
-                out[batch] = f"{folder}/{attempt}"
-                break
+        folder = f"{path.rstrip('/')}/batch={batch}/{attempt.getName()}"
+        out.setdefault(batch, folder)
     return out
 
 
