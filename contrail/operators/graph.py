@@ -30,23 +30,34 @@ def shortest_hops(edges: DataFrame, max_hops: int = 1000) -> DataFrame:
     """(origin, dest, hops): fewest edges on a directed path, for every reachable ordered pair of
     distinct nodes. Breadth-first: each round extends only the pairs first reached last round."""
     e = _ckpt(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    dist = _ckpt(e.select(F.col("src").alias("origin"), F.col("dst").alias("dest"), F.lit(1).alias("hops")))
-    frontier = dist
+    first = _ckpt(e.select(F.col("src").alias("origin"), F.col("dst").alias("dest"), F.lit(1).alias("hops")))
+    # The pairs found so far are the union of every round's new pairs; each round stores only
+    # its own.
+    rounds = [first]
+    frontier = first
     hops = 1
     while hops < max_hops:
         hops += 1
+        seen = _union(rounds).select("origin", "dest")
         step = (
             frontier.select("origin", F.col("dest").alias("src")).join(e, "src")
             .select("origin", F.col("dst").alias("dest"))
             .where(F.col("origin") != F.col("dest"))
             .distinct()
         )
-        new = _ckpt(step.join(dist, ["origin", "dest"], "left_anti").withColumn("hops", F.lit(hops)))
+        new = _ckpt(step.join(seen, ["origin", "dest"], "left_anti").withColumn("hops", F.lit(hops)))
         if new.isEmpty():
             break
-        dist = _ckpt(dist.unionByName(new))
+        rounds.append(new)
         frontier = new
-    return dist.select("origin", "dest", F.col("hops").cast("int").alias("hops"))
+    return _union(rounds).select("origin", "dest", F.col("hops").cast("int").alias("hops"))
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    u = parts[0]
+    for p in parts[1:]:
+        u = u.unionByName(p)
+    return u
 
 
 def components(edges: DataFrame) -> DataFrame:
