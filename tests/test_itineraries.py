@@ -8,7 +8,7 @@ from contrail.operators import itineraries as it
 from contrail.plans import itinerary_queries as q
 from tests.helpers import check_against_sql
 
-# Hand-written flights covering the pairing rules: duplicates, equal times, cancelled and
+# Made-up flights covering the pairing rules: duplicates, equal times, cancelled and
 # diverted legs, direct flights, days outside the period, overnight arrivals, null times.
 ROWS = [
     # id, date, airline, origin, dest, dep, arr, delay, cancelled, diverted

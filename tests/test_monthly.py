@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from contrail.operators import monthly as mo
 from contrail.schema import MONTH_COLUMNS
 
+# Made-up flights: repeats of a month, a null flag, a null airline, another year.
 ROWS = [
     # date, airline, delay, cancelled, diverted
     ("2008-05-31", "100", 1.0, 0.0, 0.0),

@@ -53,7 +53,7 @@ def test_reachability_prefers_fewer_legs_independently(spark):
     import datetime as dt
 
     d = dt.date(2008, 1, 1)
-    # ORD->B late direct (1 leg, arrives 2300); ORD->A->B earlier (2 legs, arrives 1000)
+    # made-up day: ORD->B late direct (1 leg, arrives 2300); ORD->A->B earlier (2 legs, arrives 1000)
     rows = [(d, "ORD", "B", 2000, 2300), (d, "ORD", "A", 600, 700), (d, "A", "B", 800, 1000),
             (d, "B", "C", 2330, 2350), (d, "B", "C", 1100, 1200)]
     df = spark.createDataFrame([(*r, 0.0, 0.0) for r in rows],
