@@ -81,3 +81,18 @@ def monthly_report_trunc(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_report_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded 2008 monthly means per airline, all twelve months, zero-filled (long form)."""
     return mo.dense_monthly(parsed_flights(spark, data_dir, "2008"))
+
+
+def _extract_sql() -> str:
+    from contrail.schema import FLIGHT_COLUMNS
+
+    cols = ",\n       ".join(f"replace(p[{i + 1}], chr(1), ', ') AS {name}" for i, name in enumerate(FLIGHT_COLUMNS))
+    return (
+        "SELECT src_file, line_no,\n       " + cols + "\n"
+        "FROM (SELECT src_file, line_no, string_split(replace(value, ', ', chr(1)), ',') AS p\n"
+        "      FROM flight_csv_lines WHERE length(value) > 0)"
+    )
+
+
+# A comma followed by a blank does not split: ', ' is set aside as chr(1) before splitting.
+EXTRACT_FIELDS_SQL = _extract_sql()

@@ -145,3 +145,9 @@ def test_prefilter_does_not_change_results(spark, sf_small):
             full = full.where("Origin IN ('ORD') OR Dest IN ('JFK')")
             cut = cut.where("Origin IN ('ORD') OR Dest IN ('JFK')")
         assert full.exceptAll(cut).count() == 0 and cut.exceptAll(full).count() == 0
+
+
+def test_extract_fields_matches_sql(spark, sf_small):
+    from tests.helpers import check_against_sql
+
+    check_against_sql(q.extract_fields_query(spark, sf_small), q.EXTRACT_FIELDS_SQL, sf_small)
