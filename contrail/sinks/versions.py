@@ -3,7 +3,8 @@
 Replacing a table writes a new ``version=<stamp>`` folder beside the old ones, and readers take
 the newest complete version (one with a ``_SUCCESS`` marker). A streaming micro-batch writes
 ``batch=<id>/attempt=<uuid>``; a replayed batch finds the complete attempt an earlier run left
-and reuses it, since a replay computes the same rows. Nothing is deleted, so a reader never sees
+and reuses it, since a replay computes the same rows. Every so many batches the state so far is
+written once more as a compaction, so readers list only the batches after it. Nothing is deleted, so a reader never sees
 a half-replaced table and no path handed in by a caller is ever removed.
 """
 
@@ -13,6 +14,8 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -48,15 +51,15 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def batch_attempts(spark: SparkSession, path: str, below: int | None = None) -> dict[int, str]:
-    """One complete attempt folder per batch id (ids below ``below`` when given), found with a
-    single glob for the attempts' ``_SUCCESS`` markers."""
+def batch_attempts(spark: SparkSession, path: str, below: int | None = None, above: int | None = None) -> dict[int, str]:
+    """One complete attempt folder per batch id (ids below ``below`` and above ``above`` when
+    given), found with a single glob for the attempts' ``_SUCCESS`` markers."""
     fs, pattern = _fs(spark, f"{path.rstrip('/')}/batch=*/attempt=*/_SUCCESS")
     out = {}
     for status in fs.globStatus(pattern) or []:
         attempt = status.getPath().getParent()
         batch = int(attempt.getParent().getName().split("=", 1)[1])
-        if below is not None and batch >= below:
+        if (below is not None and batch >= below) or (above is not None and batch <= above):
             continue
         folder = f"{path.rstrip('/')}/batch={batch}/{attempt.getName()}"
         out.setdefault(batch, folder)
@@ -79,10 +82,63 @@ def write_batch_once(df: DataFrame, path: str, batch_id: int, partition_by: tupl
     return target
 
 
+def compaction(spark: SparkSession, path: str, below: int | None = None) -> tuple[int, str] | None:
+    """The newest complete compaction (``_compacted/upto=<B>/attempt=<uuid>``) with B below
+    ``below`` when given: (B, folder), or None."""
+    fs, pattern = _fs(spark, f"{path.rstrip('/')}/_compacted/upto=*/attempt=*/_SUCCESS")
+    best = None
+    for status in fs.globStatus(pattern) or []:
+        attempt = status.getPath().getParent()
+        upto = int(attempt.getParent().getName().split("=", 1)[1])
+        if below is not None and upto >= below:
+            continue
+        if best is None or upto > best[0]:
+            best = (upto, f"{path.rstrip('/')}/_compacted/upto={upto}/{attempt.getName()}")
+    return best
+
+
 def read_batches(spark: SparkSession, path: str, schema, below: int | None = None) -> DataFrame:
-    """The rows of one complete attempt per batch, with ``batch`` (and any deeper partition
-    columns in ``schema``) discovered from the folder names."""
-    paths = list(batch_attempts(spark, path, below).values())
-    if not paths:
+    """The rows of one complete attempt per batch, with ``batch`` and ``attempt`` (and any
+    deeper partition columns in ``schema``) taken from the folder names.
+
+    When the output has been compacted, the newest compaction stands for every batch up to
+    its ``upto`` id (its rows carry ``batch = upto``), and only later batches are listed.
+    """
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
+    base = compaction(spark, path, below)
+    upto = base[0] if base else None
+    paths = list(batch_attempts(spark, path, below, above=upto).values())
+    parts = []
+    if base:
+        inner = T.StructType([f for f in schema.fields if f.name not in ("batch", "attempt")])
+        parts.append(
+            spark.read.schema(inner).parquet(base[1])
+            .withColumn("batch", F.lit(upto).cast("long")).withColumn("attempt", F.lit("compacted"))
+            .select(*schema.fieldNames())
+        )
+    if paths:
+        parts.append(spark.read.schema(schema).option("basePath", path).parquet(*paths).select(*schema.fieldNames()))
+    if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*paths)
+    out = parts[0]
+    for extra in parts[1:]:
+        out = out.unionByName(extra)
+    return out
+
+
+def compact(spark: SparkSession, path: str, schema, upto: int, reduce, partition_by: tuple[str, ...] = ()) -> str:
+    """Writes ``reduce`` of everything up to batch ``upto`` as the output's newest compaction,
+    once: a complete compaction for ``upto`` that already exists is reused. ``reduce`` maps
+    the rows (with ``batch``) to the rows to keep (without ``batch``/``attempt``)."""
+    folder = f"{path.rstrip('/')}/_compacted/upto={upto}"
+    for attempt in subfolders(spark, folder, "attempt="):
+        if is_complete(spark, f"{folder}/{attempt}"):
+            return f"{folder}/{attempt}"
+    target = f"{folder}/attempt={uuid.uuid4().hex}"
+    rows = reduce(read_batches(spark, path, schema, below=upto + 1))
+    w = rows.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(target)
+    return target

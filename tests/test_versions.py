@@ -22,3 +22,22 @@ def test_replayed_batch_reuses_its_output(spark, tmp_dir):
     rows = read_batches(spark, path, "x int, batch long, attempt string").collect()
     assert sorted((r.batch, r.x) for r in rows) == [(0, 1), (1, 5)]
     assert [r.x for r in read_batches(spark, path, "x int, batch long, attempt string", below=1).collect()] == [1]
+
+
+def test_compaction_stands_for_earlier_batches(spark, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from contrail.sinks.versions import compact
+
+    path = f"{tmp_dir}/counts"
+    schema = "k string, n long, batch long, attempt string"
+    for b, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5)]]):
+        write_batch_once(spark.createDataFrame(rows, "k string, n long"), path, b)
+        if b == 1:
+            def latest(d):
+                return d.groupBy("k").agg(F.max_by("n", "batch").alias("n"))
+            compact(spark, path, spark.createDataFrame([], schema).schema, 1, latest)
+    rows = read_batches(spark, path, spark.createDataFrame([], schema).schema)
+    got = {r.k: r.n for r in rows.groupBy("k").agg(F.max_by("n", "batch").alias("n")).collect()}
+    assert got == {"a": 2, "b": 5, "c": 1}
+    assert sorted(r.batch for r in rows.collect()) == [1, 1, 2, 3]  # compacted rows stand at batch 1
