@@ -117,7 +117,8 @@ def rejected_rows(parsed: DataFrame, keep: list[str], value: str = "value") -> D
 
 
 def parse_flight_lines(lines: DataFrame, value: str = "value", keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """(accepted typed rows, rejected raw lines). Both come from one parse of each line."""
+    """(accepted typed rows, rejected raw lines), both from the same parse, so every line lands
+    in exactly one of them."""
     keep = [c for c in lines.columns if c != value] if keep is None else keep
     parsed = parse_lines(lines, value, keep)
     return accepted_rows(parsed, keep), rejected_rows(parsed, keep, value)

@@ -89,12 +89,14 @@ def test_parse_matches_brute_force(lines):
     assert got[1][FLIGHT_COLUMNS.index("OriginCityName")] == "Gaithgrurt, WF"
 
 
-def test_parse_matches_brute_force_on_table(spark, sf_small):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_parse_matches_brute_force_on_table(spark, data_root, folder):
+    sf_small = f"{data_root}/{folder}"
     lines = spark.read.parquet(f"{sf_small}/flight_csv_lines.parquet")
     rows = lines.collect()
     good = q.parse_flight_lines(spark, sf_small).collect()
-    got = {(r.src_file, r.line_no): [r[c] for c in FLIGHT_COLUMNS] for r in good}
-    want = {(r.src_file, r.line_no): p for r in rows if (p := py_parse(r.value)) is not None}
+    got = sorted(([r.src_file, r.line_no] + [r[c] for c in FLIGHT_COLUMNS] for r in good), key=str)
+    want = sorted(([r.src_file, r.line_no] + p for r in rows if (p := py_parse(r.value)) is not None), key=str)
     assert got == want
 
 
@@ -107,7 +109,9 @@ def test_extract_fields_legacy_split(lines):
     assert rows[7].Year == "" and rows[7].UniqueCarrier == "" and rows[7].AirlineID is None
 
 
-def test_quarantine_report_adds_up(spark, sf_small):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_quarantine_report_adds_up(spark, data_root, folder):
+    sf_small = f"{data_root}/{folder}"
     rep = q.csv_quarantine_report(spark, sf_small).collect()
     for r in rep:
         assert r.n_accepted + r.n_blank + r.n_header + r.n_other_rejected == r.n_lines
