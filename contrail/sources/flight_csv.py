@@ -84,9 +84,13 @@ def parse_lines(lines: DataFrame, value: str = "value", keep: list[str] | None =
     # ``accepted`` cannot be pushed below it and re-run the split once per field it reads.
     staged = lines.selectExpr(*k, v, f"explode(array({split})) AS _f")
     texts = staged.selectExpr(*k, v, "size(_f) AS _n", *[f"get(_f, {i}) AS _t{i}" for i in range(N_FIELDS)])
-    typed = texts.selectExpr(
-        *k, v, "_n", *[f"_t{i}" for i in range(N_FIELDS)],
-        *[f"{_typed_sql(f'_t{i}', FLIGHT_TYPES[name])} AS `{name}`" for i, name in enumerate(FLIGHT_COLUMNS)],
+    # The typed values sit behind a second one-element explode for the same reason: the
+    # ``accepted`` test reads them, and should not re-run every field's parse to do so.
+    fields_sql = [f"_t{i}" for i in range(N_FIELDS)] + [
+        f"{_typed_sql(f'_t{i}', FLIGHT_TYPES[name])} AS `{name}`" for i, name in enumerate(FLIGHT_COLUMNS)
+    ]
+    typed = texts.selectExpr(*k, v, "_n", f"explode(array(struct({', '.join(fields_sql)}))) AS _r").selectExpr(
+        *k, v, "_n", "_r.*"
     )
     checks = [f"_n >= {N_FIELDS}"] + [
         f"(`{name}` IS NOT NULL OR coalesce(_t{i} = '', true))"
