@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from contrail.functions.formatting import format_summary
 from contrail.operators import itineraries as it
 from contrail.operators import monthly as mo
-from contrail.sources.flight_csv import accepted_rows, extract_fields, may_contain, parse_lines, split_csv, strip_quotes
+from contrail.sources.flight_csv import accepted_rows, extract_fields, may_contain, parse_lines
 from contrail.sources.tables import read_table, spread
 
 KEEP = ["src_file", "line_no"]
@@ -42,7 +42,8 @@ def csv_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: lines, accepted records, and rejected lines by kind (blank, header, other)."""
     parsed = parse_lines(_lines(spark, data_dir), keep=KEEP)
     blank = F.col("value").rlike("^[ \\t\\r]*$")
-    header = strip_quotes(F.get(split_csv(F.col("value")), 0)) == "Year"
+    # The first field, with one pair of surrounding quotes removed, is exactly Year.
+    header = F.col("value").rlike('^(?:"Year"|Year)(?:,|$)')
     kind = (
         F.when(F.col("accepted"), "accepted")
         .when(blank, "blank")

@@ -2,6 +2,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.plans import line_queries as q
 from contrail.schema import FLIGHT_COLUMNS, FLIGHT_TYPES
@@ -155,3 +156,16 @@ def test_extract_fields_matches_sql(spark, sf_small):
     from tests.helpers import check_against_sql
 
     check_against_sql(q.extract_fields_query(spark, sf_small), q.EXTRACT_FIELDS_SQL, sf_small)
+
+
+def test_header_rule_matches_first_field(spark):
+    from contrail.sources.flight_csv import split_csv, strip_quotes
+
+    # made-up first fields around the header word
+    vals = ['"Year","Quarter"', "Year,Quarter", '"Year"', "Year", '"Year', 'Year"', '"Year ",x', "Years,1", ' "Year"', '"Ye"ar,']
+    df = spark.createDataFrame([(v,) for v in vals], "value string")
+    rows = df.select(
+        F.col("value").rlike('^(?:"Year"|Year)(?:,|$)').alias("fast"),
+        (strip_quotes(F.get(split_csv(F.col("value")), 0)) == "Year").alias("slow"),
+    ).collect()
+    assert [r.fast for r in rows] == [r.slow for r in rows]
