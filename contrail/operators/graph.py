@@ -131,16 +131,21 @@ def _reduce(rounds: list[DataFrame]) -> DataFrame:
 
 def reachability(flights: DataFrame, origin: str = "ORD", max_legs: int = 10_000) -> DataFrame:
     """(FlightDate, airport, earliest_arrival, min_legs) for every airport reachable from
-    ``origin`` on the same day by a chain of completed flights, each departing strictly after
-    the previous one arrived (bare hhmm integers; flights with a null time never chain).
+    ``origin`` on the same day by a chain of completed flights: the first departs ``origin``,
+    each next one departs the previous flight's destination strictly after it arrived (bare
+    hhmm integers; a NULL time never satisfies the test, so nothing follows a flight without an
+    ArrTime and no flight without a DepTime follows another).
+
+    earliest_arrival is the smallest final ArrTime over the chains ending there (NULL when they
+    all end on a flight without one); min_legs the fewest flights over those chains.
 
     Round k keeps, per (day, airport), the earliest arrival over chains of at most k legs; only
-    airports improved in round k-1 are extended, and the earliest arrival is the only state a
-    chain needs, since a later arrival can never catch a flight an earlier one misses. An
-    airport's min_legs is the round it was first reached.
+    airports whose earliest arrival improved in round k-1 are extended, and the earliest arrival
+    is the only state a chain needs, since a later arrival can never catch a flight an earlier
+    one misses. An airport's min_legs is the round it was first reached.
     """
     f = _ckpt(
-        flights.where(is_completed() & F.col("DepTime").isNotNull() & F.col("ArrTime").isNotNull())
+        flights.where(is_completed())
         .select("FlightDate", "Origin", "Dest", "DepTime", "ArrTime")
         .distinct()
     )
@@ -150,28 +155,37 @@ def reachability(flights: DataFrame, origin: str = "ORD", max_legs: int = 10_000
         .agg(F.min("ArrTime").alias("arr"))
         .withColumn("legs", F.lit(1))
     )
-    # The state is the union of every round's improvements, reduced by min when read: the
-    # earliest arrival is the smallest improvement and min_legs the first round that reached
-    # the airport. Each round stores only its improvements.
+    # The state is the union of every round's improvements, reduced when read: the earliest
+    # arrival is the smallest non-null one and min_legs the first round that reached the
+    # airport. Each round stores only its improvements.
     rounds = [first]
     frontier = first
     legs = 1
     while legs < max_legs:
         legs += 1
-        fr = frontier.select("FlightDate", F.col("airport").alias("Origin"), F.col("arr").alias("ready"))
+        fr = frontier.where(F.col("arr").isNotNull()).select(
+            "FlightDate", F.col("airport").alias("Origin"), F.col("arr").alias("ready")
+        )
         cand = (
             fr.join(f, ["FlightDate", "Origin"])
             .where((F.col("DepTime") > F.col("ready")) & (F.col("Dest") != origin))
             .groupBy("FlightDate", F.col("Dest").alias("airport"))
             .agg(F.min("ArrTime").alias("new_arr"))
         )
-        known = _reduce(rounds).select("FlightDate", "airport", F.col("arr").alias("old_arr"), F.col("legs").alias("old_legs"))
+        known = _reduce(rounds).select(
+            "FlightDate", "airport", F.col("arr").alias("old_arr"), F.col("legs").alias("old_legs")
+        )
+        better = F.col("old_legs").isNull() | (
+            F.col("new_arr").isNotNull() & (F.col("old_arr").isNull() | (F.col("new_arr") < F.col("old_arr")))
+        )
         improved = _ckpt(
             cand.join(known, ["FlightDate", "airport"], "left")
-            .where(F.col("old_arr").isNull() | (F.col("new_arr") < F.col("old_arr")))
+            .where(better)
             .select("FlightDate", "airport", F.col("new_arr").alias("arr"), F.coalesce(F.col("old_legs"), F.lit(legs)).alias("legs"))
         )
-        if improved.isEmpty():
+        if improved.where(F.col("arr").isNotNull()).isEmpty():
+            if not improved.isEmpty():
+                rounds.append(improved)
             break
         rounds.append(improved)
         frontier = improved

@@ -19,33 +19,35 @@ def test_graph_queries_match_sql(spark, sf_small, name):
     check_against_sql(getattr(q, name)(spark, sf_small), getattr(q, name.upper() + "_SQL"), sf_small)
 
 
-def test_reachability_brute_force(spark, sf_small):
-    rows = completed_rows(spark, sf_small)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_reachability_brute_force(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    rows = completed_rows(spark, data_dir)
     by_day = collections.defaultdict(list)
     for r in rows:
-        if r.DepTime is not None and r.ArrTime is not None:
-            by_day[r.FlightDate].append(r)
+        by_day[r.FlightDate].append(r)
     want = {}
     for day, fl in by_day.items():
-        # every chain, explored exhaustively by (airport, arrival, legs) states
-        states = {(f.Dest, f.ArrTime, 1) for f in fl if f.Origin == "ORD"}
+        # every chain, explored exhaustively by (airport, arrival, legs) states; the first
+        # flight needs no time test, a later one needs DepTime > previous ArrTime (both present)
+        stack = [(f.Dest, f.ArrTime, 1) for f in fl if f.Origin == "ORD" and f.Dest != "ORD"]
         seen = set()
-        stack = list(states)
         while stack:
             s = stack.pop()
             if s in seen:
                 continue
             seen.add(s)
             ap, arr, legs = s
+            if arr is None or legs >= 12:
+                continue
             for f in fl:
-                if f.Origin == ap and f.DepTime > arr and legs < 12:
+                if f.Origin == ap and f.DepTime is not None and f.DepTime > arr and f.Dest != "ORD":
                     stack.append((f.Dest, f.ArrTime, legs + 1))
         for ap, arr, legs in seen:
-            if ap == "ORD":
-                continue
-            e, m = want.get((day, ap), (arr, legs))
-            want[(day, ap)] = (min(e, arr), min(m, legs))
-    got = {(r.FlightDate, r.airport): (r.earliest_arrival, r.min_legs) for r in q.multi_leg_reachability(spark, sf_small).collect()}
+            e, m = want.get((day, ap), (None, legs))
+            e = arr if e is None else (e if arr is None else min(e, arr))
+            want[(day, ap)] = (e, min(m, legs))
+    got = {(r.FlightDate, r.airport): (r.earliest_arrival, r.min_legs) for r in q.multi_leg_reachability(spark, data_dir).collect()}
     assert got == want
 
 
