@@ -6,7 +6,9 @@ from contrail.plans import keyed_queries as q
 from tests.helpers import assert_same_rows, check_against_sql, duck
 
 
-def test_table_load_keeps_every_row_with_unique_keys(spark, sf_small):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_table_load_keeps_every_row_with_unique_keys(spark, data_root, folder):
+    sf_small = f"{data_root}/{folder}"
     table = q.flight_table_load(spark, sf_small)
     src = spark.read.parquet(f"{sf_small}/flight_records.parquet")
     assert table.count() == src.count()
@@ -28,8 +30,10 @@ def test_scan_and_validation_match_sql(spark, sf_small, name):
     check_against_sql(df, getattr(q, name.upper() + "_SQL"), sf_small)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", ["monthly_table", "monthly_from_keyed_table"])
-def test_result_upserts_match_sql(spark, sf_small, name):
+def test_result_upserts_match_sql(spark, data_root, folder, name):
+    sf_small = f"{data_root}/{folder}"
     df = getattr(q, name)(spark, sf_small)
     assert df.columns == q.RESULT_COLUMNS
     want = duck(sf_small).execute(getattr(q, name.upper() + "_SQL")).fetchall()
