@@ -58,3 +58,14 @@ def test_monthly_avg_reads_only_its_columns(spark, sf_small):
 def test_top_delayed_limits_before_shuffle(spark, sf_small):
     plan = physical(flight_queries.top_delayed_flights(spark, sf_small))
     assert "WindowGroupLimit" in plan
+
+
+def test_top_words_limits_before_shuffle(spark, sf_small):
+    plan = physical(text_queries.top_words_per_initial(spark, sf_small))
+    assert "WindowGroupLimit" in plan
+
+
+def test_line_prefilter_reaches_the_scan(spark, sf_small):
+    (scan,) = scans(physical(line_queries.two_leg_delay_from_lines(spark, sf_small)))
+    assert "Contains(value,ORD)" in scan.replace(" ", "") or "Contains(value#" in scan
+    assert "ReadSchema: struct<value:string>" in scan
