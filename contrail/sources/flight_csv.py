@@ -84,19 +84,19 @@ def parse_lines(lines: DataFrame, value: str = "value", keep: list[str] | None =
     # ``accepted`` cannot be pushed below it and re-run the split once per field it reads.
     staged = lines.selectExpr(*k, v, f"explode(array({split})) AS _f")
     texts = staged.selectExpr(*k, v, "size(_f) AS _n", *[f"get(_f, {i}) AS _t{i}" for i in range(N_FIELDS)])
-    # The typed values sit behind a second one-element explode for the same reason: the
-    # ``accepted`` test reads them, and should not re-run every field's parse to do so.
-    fields_sql = [f"_t{i}" for i in range(N_FIELDS)] + [
-        f"{_typed_sql(f'_t{i}', FLIGHT_TYPES[name])} AS `{name}`" for i, name in enumerate(FLIGHT_COLUMNS)
-    ]
-    typed = texts.selectExpr(*k, v, "_n", f"explode(array(struct({', '.join(fields_sql)}))) AS _r").selectExpr(
-        *k, v, "_n", "_r.*"
-    )
+    # The typed values and the acceptance test sit behind a second one-element explode for
+    # the same reason: a filter on ``accepted`` (or on any typed column) then stays above it as
+    # a test of one column, and neither re-runs the field parses nor makes the optimizer reason
+    # about 110 parse expressions.
+    typed_sql = [_typed_sql(f"_t{i}", FLIGHT_TYPES[name]) for i, name in enumerate(FLIGHT_COLUMNS)]
     checks = [f"_n >= {N_FIELDS}"] + [
-        f"(`{name}` IS NOT NULL OR coalesce(_t{i} = '', true))"
+        f"({typed_sql[i]} IS NOT NULL OR coalesce(_t{i} = '', true))"
         for i, name in enumerate(FLIGHT_COLUMNS) if FLIGHT_TYPES[name] != T.StringType()
     ]
-    return typed.selectExpr(*k, v, f"{' AND '.join(checks)} AS accepted", *_quoted(FLIGHT_COLUMNS))
+    fields_sql = [f"{sql} AS `{name}`" for sql, name in zip(typed_sql, FLIGHT_COLUMNS)] + [f"{' AND '.join(checks)} AS accepted"]
+    return texts.selectExpr(*k, v, f"explode(array(struct({', '.join(fields_sql)}))) AS _r").selectExpr(
+        *k, v, "_r.accepted AS accepted", *[f"_r.`{name}` AS `{name}`" for name in FLIGHT_COLUMNS]
+    )
 
 
 def may_contain(value: str, *texts: str) -> Column:

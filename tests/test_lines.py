@@ -140,16 +140,13 @@ def test_monthly_reports_from_lines(spark, sf_small):
 
 
 def test_prefilter_does_not_change_results(spark, sf_small):
-    for texts, year_only in ((("ORD", "JFK"), False), (("2008",), True)):
-        full = q.parsed_flights(spark, sf_small)
-        cut = q.parsed_flights(spark, sf_small, *texts)
-        if year_only:
-            full = full.where("Year = 2008")
-            cut = cut.where("Year = 2008")
-        else:
-            full = full.where("Origin IN ('ORD') OR Dest IN ('JFK')")
-            cut = cut.where("Origin IN ('ORD') OR Dest IN ('JFK')")
-        assert full.exceptAll(cut).count() == 0 and cut.exceptAll(full).count() == 0
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=str)
+
+    legs = "Origin = 'ORD' OR Dest = 'JFK'"
+    assert rows(q.parsed_flights(spark, sf_small).where(legs)) == rows(q.parsed_flights(spark, sf_small, "ORD", "JFK").where(legs))
+    year = "Year = 2008"
+    assert rows(q.parsed_flights(spark, sf_small).where(year)) == rows(q.parsed_flights(spark, sf_small, "2008").where(year))
 
 
 def test_extract_fields_matches_sql(spark, sf_small):
