@@ -12,6 +12,8 @@ all rows share costs no more than any other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,14 +24,14 @@ BLOCK = 512
 #: Most names that may be in doubt. With 64-bit names about a thousand are at 10^11 blocks.
 MOST_RENAMED = 100_000
 
-Renamed = dict[int, dict[str, int]]
+Renamed = dict[str, int]
 
 
 def _name(item: Column, place: Column | None, bits: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(item) if place is None else F.xxhash64(item, place), 64 - bits)
 
 
-def _named(item: Column, renamed: dict[str, int], bits: int) -> Column:
+def _named(item: Column, renamed: Renamed, bits: int) -> Column:
     """The name of a block or pair: its hash, or another one if that was taken."""
     plain = _name(item, None, bits)
     if not renamed:
@@ -39,17 +41,23 @@ def _named(item: Column, renamed: dict[str, int], bits: int) -> Column:
     return F.when(place.isNull(), plain).otherwise(_name(item, place, bits))
 
 
-def _clashes(items: DataFrame, renamed: Renamed) -> Renamed:
-    """Of the different ``items`` (level, item, name), those to rename at the lowest level that has any."""
-    different = items.distinct()
-    taken = different.groupBy("level", "name").count().where("count > 1")
-    order = Window.partitionBy("level", "name").orderBy("item")
-    later = different.join(taken, ["level", "name"]).withColumn("place", F.row_number().over(order)).where("place > 1")
-    rows = later.select("level", "item").limit(MOST_RENAMED + 1).collect()
-    if len(rows) > MOST_RENAMED:
-        raise RuntimeError("too many blocks share a name; use more bits")
-    lowest = min((r["level"] for r in rows), default=0)
-    return {lowest: {r["item"]: renamed.get(lowest, {}).get(r["item"], 0) + 1 for r in rows if r["level"] == lowest}} if rows else {}
+def _renamed(items: Callable[[Renamed], DataFrame]) -> Renamed:
+    """What to rename so that all different items have different names: each with its number of changes.
+
+    ``items`` gives (item, name) for what has been renamed so far. Usually nothing has to be.
+    """
+    renamed: Renamed = {}
+    order = Window.partitionBy("name").orderBy("item")
+    while True:
+        different = items(renamed).distinct()
+        taken = different.groupBy("name").count().where("count > 1")
+        later = different.join(taken, "name").withColumn("place", F.row_number().over(order)).where("place > 1")
+        rows = later.select("item").limit(MOST_RENAMED + 1).collect()
+        if not rows:
+            return renamed
+        if len(rows) > MOST_RENAMED:
+            raise RuntimeError("too many blocks share a name; use more bits")
+        renamed = renamed | {r["item"]: renamed.get(r["item"], 0) + 1 for r in rows}
 
 
 def _blocks(text: Column) -> Column:
@@ -62,16 +70,6 @@ def _pairs(names: Column) -> Column:
     return F.transform(halves, lambda i: F.concat(F.get(names, i * 2).cast("string"), F.lit(","), F.coalesce(F.get(names, i * 2 + 1).cast("string"), F.lit(""))))
 
 
-def _next_level(tree: DataFrame, level: int, renamed: dict[str, int], bits: int) -> tuple[DataFrame, Column]:
-    """``tree`` with the names of one more level, and its pairs as items to check."""
-    below = F.col(f"names{level - 1}")
-    pairs = F.when(F.size(below) > 1, _pairs(below)).otherwise(F.array().cast("array<string>"))
-    named = F.transform(pairs, lambda p: F.struct(F.lit(level).alias("level"), p.alias("item"), _named(p, renamed, bits).alias("name")))
-    tree = tree.withColumn(f"items{level}", named)
-    above = F.when(F.size(below) > 1, F.col(f"items{level}.name")).otherwise(below)
-    return tree.withColumn(f"names{level}", above), F.col(f"items{level}")
-
-
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bits: int = 64) -> DataFrame:
     """One row per row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256.
 
@@ -81,31 +79,23 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     text = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), f"[{BLANKS}]+", " ")
     texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
-    renamed: Renamed = {}
-    while True:
-        item = F.explode(_blocks(F.col("text"))).alias("item")
-        blocks = texts.select(item).select(F.lit(0).alias("level"), "item", _named(F.col("item"), renamed.get(0, {}), bits).alias("name"))
-        found = _clashes(blocks, renamed)
-        if not found:
-            break
-        renamed[0] = renamed.get(0, {}) | found[0]
-    names = F.transform(_blocks(F.col("text")), lambda b: _named(b, renamed.get(0, {}), bits))
-    rows = stored(texts.select("doc_id", F.sha2("text", 256).alias("text_sha256"), names.alias("names"), F.monotonically_increasing_id().alias("row")), "block-names")
-    most = rows.agg(F.max(F.size("names"))).first()[0] or 0
-    levels = max(most - 1, 0).bit_length()
-    while True:
-        tree, items = rows.withColumn("names0", F.col("names")), []
-        for level in range(1, levels + 1):
-            tree, item = _next_level(tree, level, renamed.get(level, {}), bits)
-            items.append(item)
-        found = _clashes(tree.select(F.inline(F.concat(*items))), renamed) if levels else {}
-        if not found:
-            break
-        for level, own in found.items():
-            renamed[level] = renamed.get(level, {}) | own
-            renamed = {k: v for k, v in renamed.items() if k <= level}
-    identity = F.struct(F.size("names").alias("blocks"), F.get(f"names{levels}", F.lit(0)).alias("name"))
-    digests = tree.select("doc_id", "text_sha256", "row", identity.alias("identity"))
+
+    def named(cut: Callable[[Column], Column], column: str, renamed: Renamed) -> Column:
+        return F.transform(cut(F.col(column)), lambda x: _named(x, renamed, bits))
+
+    def names(rows: DataFrame, cut: Callable[[Column], Column], column: str) -> Renamed:
+        items = rows.select(F.explode(cut(F.col(column))).alias("item"))
+        return _renamed(lambda renamed: items.select("item", _named(F.col("item"), renamed, bits).alias("name")))
+
+    blocks = named(_blocks, "text", names(texts, _blocks, "text"))
+    rows = stored(texts.select("doc_id", F.sha2("text", 256).alias("text_sha256"), blocks.alias("names"), F.monotonically_increasing_id().alias("row")), "block-names")
+    tree = rows.select("row", F.size("names").alias("blocks"), "names")
+    while (tree.agg(F.max(F.size("names"))).first()[0] or 0) > 1:
+        open_rows = F.size("names") > 1
+        above = named(_pairs, "names", names(tree.where(open_rows), _pairs, "names"))
+        tree = stored(tree.withColumn("names", F.when(open_rows, above).otherwise(F.col("names"))), "pair-names")
+    identity = tree.select("row", F.struct("blocks", F.get("names", F.lit(0)).alias("name")).alias("identity"))
+    digests = rows.select("row", "doc_id", "text_sha256").join(identity, "row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
     groups = digests.groupBy("identity").agg(first.alias("first"), F.count("*").alias("group_size"))
     return digests.join(groups, "identity").select(
