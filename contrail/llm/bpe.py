@@ -16,9 +16,12 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _NO_PAIR = np.iinfo(np.int64).max
 #: Separators that Python's split() knows and the vocabularies' ``\s`` doesn't.
@@ -184,23 +187,49 @@ def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def encode_texts(text: Column, path: str) -> Column:
-    """Ids of each whole text, as an array of integers; an empty one for null and empty texts."""
+def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and length of stretches of texts that are handled together: about 4 MB, one text at least."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        done = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, done + _TOGETHER, side="right")))
+        yield start, end - start
+        start = end
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+
+def encode_texts(docs: DataFrame, path: str, text_col: str = "text", ids_out: str = "ids", decoded_out: str | None = None) -> DataFrame:
+    """``docs`` with the ids of each whole text, and if asked for, the text that these ids decode to.
+
+    Null and empty texts get no ids and decode to an empty text. Columns of the same names are replaced. Results
+    leave each task in small batches, so its memory doesn't grow with the number of texts.
+    """
+    kept = docs.drop(*[c for c in (ids_out, decoded_out) if c and c != text_col])
+    new = [T.StructField(ids_out, T.ArrayType(T.IntegerType()))]
+    new += [T.StructField(decoded_out, T.StringType())] if decoded_out else []
+    passed = [c for c in kept.columns if c not in (ids_out, decoded_out)]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(path)
-        return pd.Series(list(bpe.encode(texts)), dtype=object)
+        for batch in batches:
+            for start, length in _slices(batch.column(text_col)):
+                part = batch.slice(start, length)
+                ids = list(bpe.encode(part.column(text_col).to_pylist()))
+                ends = np.append(0, np.cumsum([len(i) for i in ids])).astype(np.int32)
+                columns = [part.column(c) for c in passed] + [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))]
+                if decoded_out:
+                    columns.append(pa.array([bpe.decode(i) for i in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=[*passed, *(f.name for f in new)])
 
-    return encode(text)
+    return kept.mapInArrow(encode, T.StructType([*(kept.schema[c] for c in passed), *new]))
 
 
 def decode_ids(ids: Column, path: str) -> Column:
-    """The text that the vocabulary gives for each array of ids; empty for an empty one."""
+    """The text that the vocabulary gives for each array of ids; empty for an empty one, null for null."""
 
     @F.pandas_udf("string")
     def decode(arrays: pd.Series) -> pd.Series:
         bpe = load(path)
-        return pd.Series([bpe.decode(a) for a in arrays], dtype=object)
+        return pd.Series([None if a is None else bpe.decode(a) for a in arrays], dtype=object)
 
     return decode(ids)

@@ -68,11 +68,10 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens of every document, and digests of their ids and of the text they decode to."""
-    path = bpe.vocabulary_path()
-    ids = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode_texts(F.col("text"), path).alias("ids"))
-    return ids.select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.encode_texts(docs, bpe.vocabulary_path(), decoded_out="decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_ids(F.col("ids"), path), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

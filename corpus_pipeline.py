@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every document, with its other columns, in place of its text."""
-    return docs.withColumn("ids", bpe.encode_texts(F.col("text"), bpe.vocabulary_path())).drop("text")
+    return bpe.encode_texts(docs, bpe.vocabulary_path()).drop("text")
 
 
 STAGES = [
