@@ -24,17 +24,20 @@ from pyspark.sql import functions as F
 from contrail.llm.common import stored
 
 #: Vectors in a tree, queries in a block, entries in a page.
-SHARD, BLOCK, PAGE = 16_384, 1_024, 64
+SHARD, BLOCK, PAGE = 65_536, 256, 256
 
 
 @dataclass
 class Page:
-    """``entries`` are row numbers in a leaf, else pages; ``to_centre`` has their distances to the centre."""
+    """``entries`` are consecutive rows in a leaf, else pages, with their ``centres`` and ``radii``; ``to_centre`` has
+    the distances of the entries to this page's own centre."""
 
     centre: np.ndarray
     radius: float
-    entries: np.ndarray | list[Page]
+    entries: np.ndarray | slice | list[Page]
     to_centre: np.ndarray
+    centres: np.ndarray | None = None
+    radii: np.ndarray | None = None
 
 
 def _distances(points: np.ndarray, to: np.ndarray) -> np.ndarray:
@@ -57,22 +60,39 @@ def build_page(points: np.ndarray, rows: np.ndarray) -> Page:
     if np.bincount(owner).max() == len(rows):  # all the same vector
         owner = np.arange(len(rows)) % fanout
     pages = [build_page(points, rows[owner == k]) for k in range(fanout) if (owner == k).any()]
-    return Page(centre, float(away.max()), pages, _distances(np.stack([p.centre for p in pages]), centre))
+    centres = np.stack([p.centre for p in pages])
+    return Page(centre, float(away.max()), pages, _distances(centres, centre), centres, np.array([p.radius for p in pages]))
 
 
 class MTree:
     """One shard's vectors: whole numbers ``vectors`` with their ids."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
         squares = (vectors.astype(float) ** 2).sum(axis=1)
         self.square = float(squares.max(initial=0.0))
         self.root = build_page(np.column_stack([vectors, np.sqrt(self.square - squares)]), np.arange(len(ids)))
+        rows: list[np.ndarray] = []
+        self._settle(self.root, rows, 0)
+        order = np.concatenate(rows)
+        # Products of whole numbers are exact as floats, and much faster, as long as they stay below 2**53.
+        self.ids, self.vectors = ids[order], vectors[order].astype(float if self.square < 2.0**52 else np.int64)
+
+    def _settle(self, page: Page, rows: list[np.ndarray], start: int) -> int:
+        """Lays the rows of each leaf side by side; returns how many rows there are so far."""
+        if isinstance(page.entries, list):
+            for entry in page.entries:
+                start = self._settle(entry, rows, start)
+            return start
+        rows.append(page.entries)
+        page.entries = slice(start, start + len(page.entries))
+        return page.entries.stop
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
         """The ``k`` best (score, id) but for the query's own row: highest score, then smallest id."""
         point = np.append(query.astype(float), 0.0)
         base = self.square + float(point @ point)
+        whole = max(self.square, base - self.square) >= 2.0**52  # by Cauchy-Schwarz a bound on all products
+        weights = query if whole else query.astype(float)
         slack = 1e-6 * (1.0 + base) ** 0.5
         best: list[tuple[int, int]] = []  # a heap of (score, -id), the worst first
         reach = np.inf  # distance beyond which nothing can be among the best
@@ -84,22 +104,26 @@ class MTree:
             _, _, away, page = heapq.heappop(queue)
             bound = np.abs(away - page.to_centre)
             if isinstance(page.entries, list):
-                for entry in (e for e, b in zip(page.entries, bound, strict=True) if b - e.radius <= reach):
-                    own = float(np.linalg.norm(point - entry.centre))
-                    if own - entry.radius <= reach:
+                near = np.flatnonzero(bound - page.radii <= reach)
+                for n, own in zip(near.tolist(), _distances(page.centres[near], point).tolist(), strict=True):
+                    if own - page.radii[n] <= reach:
                         pushed += 1
-                        heapq.heappush(queue, (max(0.0, own - entry.radius), pushed, own, entry))
+                        heapq.heappush(queue, (max(0.0, own - float(page.radii[n])), pushed, own, page.entries[n]))
                 continue
-            rows = page.entries[bound <= reach]
-            rows = rows[self.ids[rows] != query_id]
-            for score, own_id in zip((self.vectors[rows] @ query).tolist(), self.ids[rows].tolist(), strict=True):
+            near = np.flatnonzero(bound <= reach)
+            rows = page.entries if len(near) == len(bound) else near + page.entries.start
+            ids, scores = self.ids[rows], (self.vectors[rows].astype(np.int64) if whole else self.vectors[rows]) @ weights
+            good = ids != query_id
+            if len(best) == k:
+                good &= scores >= best[0][0]
+            for score, own_id in zip(scores[good].tolist(), ids[good].tolist(), strict=True):
                 if len(best) < k:
                     heapq.heappush(best, (score, -own_id))
                 elif (score, -own_id) > best[0]:
                     heapq.heapreplace(best, (score, -own_id))
             if len(best) == k:
                 reach = max(0.0, base - 2.0 * best[0][0]) ** 0.5 + slack
-        return [(score, -negative) for score, negative in best]
+        return [(int(score), -negative) for score, negative in best]
 
 
 def _blocks(rows: DataFrame, block: str, size: int, content: str) -> DataFrame:
