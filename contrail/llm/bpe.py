@@ -28,9 +28,9 @@ _NO_PAIR = np.iinfo(np.int64).max
 _CONTROL_SEPARATORS = regex.compile("[\x1c-\x1f]")
 _SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 #: Distinct white-space separated strings whose ids a task remembers.
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
 #: Characters of text that are encoded together.
-_TOGETHER = 1 << 22
+_TOGETHER = 1 << 21
 
 
 def byte_characters() -> list[str]:
@@ -63,6 +63,10 @@ class WordBpe:
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], order
         self.merged = np.array([vocab[a + b] for a, b in pairs], dtype=np.int64)
+        self.forget()
+
+    def forget(self) -> None:
+        """Drops the ids remembered so far."""
         self.known: dict[str, int] = {}
         self.starts, self.ids = np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.int32)
 
@@ -157,7 +161,7 @@ class WordBpe:
         every = dict.fromkeys(chain.from_iterable(texts))
         new = [s for s in every if s not in self.known]
         if len(self.known) + len(new) > _REMEMBERED:
-            self.known, self.starts, self.ids = {}, np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.int32)
+            self.forget()
             new = list(every)
         if new:
             self._learn(new)
@@ -188,7 +192,7 @@ def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
 
 
 def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Start and length of stretches of texts that are handled together: about 4 MB, one text at least."""
+    """Start and length of stretches of texts that are handled together: about 2 MB, one text at least."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(texts):
@@ -220,6 +224,7 @@ def encode_texts(docs: DataFrame, path: str, text_col: str = "text", ids_out: st
                 if decoded_out:
                     columns.append(pa.array([bpe.decode(i) for i in ids], pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, names=[*passed, *(f.name for f in new)])
+        bpe.forget()  # the process goes on to other tasks
 
     return kept.mapInArrow(encode, T.StructType([*(kept.schema[c] for c in passed), *new]))
 
