@@ -138,7 +138,7 @@ class Tree:
         return np.where(rows[:, self.feature] <= self.limit, self.below.decide(rows), self.above.decide(rows))
 
 
-def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6, least: int = 10) -> Tree:
+def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 8, least: int = 2) -> Tree:
     """A classification tree by Gini impurity, at most ``depth`` tests deep, ``least`` rows in a leaf."""
     answer = bool(labels.mean() > 0.5)
     if depth == 0 or len(rows) < 2 * least or labels.all() or not labels.any():
@@ -172,7 +172,7 @@ def labelled_pages() -> list[tuple[str, list[bool]]]:
         (f"<nav><ul>{links}</ul></nav>", 4), (f'<div class="ad">{_sentence(12, 1)}</div>', 1), (f"<aside><p>{_sentence(30, 2)}</p></aside>", 1),
         (f"<footer>{_sentence(9, 3)}</footer>", 1), (f'<div id="comments"><p>{_sentence(25, 4)}</p><p>{_sentence(3, 5)}</p></div>', 2),
         (f'<div class="cookie-notice">{_sentence(18, 6)}</div>', 1), (f"<form><p>{_sentence(4, 7)}</p></form>", 1), (f"<header><p>{_sentence(5, 8)}</p></header>", 1),
-        (f"<ul>{links}</ul>", 4), ("", 0), ("", 0),
+        (f"<ul>{links}</ul>", 4), (f'<nav><a href="/">{_sentence(1, 9)}</a></nav>', 1), ("", 0), ("", 0),
     ]
     pages = []
     for i, ((begin, end), lengths, k) in enumerate(product(frames, [(1, 40, 2), (60, 15), (8,), (120, 3, 30, 1)], range(len(around)))):

@@ -11,8 +11,6 @@ overlapping runs of 2**k lines agree. Its first suffix in reading order stays; t
 later copies. Such copies at successive lines add up to the whole repeated run, however long it is.
 """
 
-from __future__ import annotations
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,7 +86,6 @@ def _later_copies(rows: DataFrame, runs: int, min_words: int) -> DataFrame:
     return later.select("doc", F.col("at").alias("first"), "last")
 
 
-@F.pandas_udf("struct<text string, removed int>")
 def _without(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
     """Texts without the given runs of lines, and how many lines went."""
     out = []
@@ -127,5 +124,6 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     runs = runs.groupBy(F.col("doc").alias("__doc")).agg(F.collect_list(F.struct("first", "last")).alias("__runs"))
     rows = docs.withColumn("__doc", F.struct("doc_id", F.xxhash64("text").alias("text_hash"))).join(runs, "__doc", "left")
     changed = F.col("__runs").isNotNull()
-    rows = rows.withColumn("__new", _without(F.when(changed, F.col("text")), F.col("__runs")))
+    without = F.pandas_udf(_without, "struct<text string, removed int>")
+    rows = rows.withColumn("__new", without(F.when(changed, F.col("text")), F.col("__runs")))
     return rows.withColumns({"text": F.when(changed, F.col("__new.text")).otherwise(F.col("text")), "removed_lines": F.col("__new.removed")}).drop("__doc", "__runs", "__new")
