@@ -22,10 +22,10 @@ def is_valid(cancelled: str | Column = "Cancelled", diverted: str | Column = "Di
     return F.coalesce(is_completed(cancelled, diverted), F.lit(False))
 
 
-def month_bounds(start: str, end: str) -> tuple[dt.date, dt.date]:
-    """First day of ``start`` ('yyyy-MM') and last day of ``end`` ('yyyy-MM')."""
-    sy, sm = (int(p) for p in start.split("-"))
-    ey, em = (int(p) for p in end.split("-"))
+def month_bounds(start: str | None, end: str | None) -> tuple[dt.date, dt.date]:
+    """First day of ``start`` ('yyyy-MM') and last day of ``end`` ('yyyy-MM'); None is open."""
+    sy, sm = (int(p) for p in (start or "0001-01").split("-"))
+    ey, em = (int(p) for p in (end or "9998-12").split("-"))
     first = dt.date(sy, sm, 1)
     nxt = dt.date(ey + (em == 12), em % 12 + 1, 1)
     return first, nxt - dt.timedelta(days=1)

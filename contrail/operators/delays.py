@@ -137,3 +137,21 @@ def moving_route_delay(flights: DataFrame, months: int = 12) -> DataFrame:
         F.sum("n").over(w).alias("n_window"),
         (F.sum("s").over(w) / F.sum("n").over(w)).alias("moving_avg_delay"),
     )
+
+
+def delay_propagation(flights: DataFrame, late: float = 15.0) -> DataFrame:
+    """Departures with late-aircraft delay per airport and day, and those of them whose aircraft had
+    arrived ``late`` minutes or more behind schedule on an earlier flight of the day.
+
+    Only the first late flight of an aircraft's day matters, so one minimum per aircraft and day tells for
+    every departure whether it follows one. Departures without a tail number follow none.
+    """
+    rows = flights.where(is_completed()).withColumns({"dep": F.col("CRSDepTime").try_cast("int"), "minutes": F.col("LateAircraftDelay").try_cast("double")})
+    first = rows.where((F.col("ArrDelayMinutes") >= late) & F.col("TailNum").isNotNull()).groupBy("TailNum", "FlightDate").agg(F.min("dep").alias("first_late"))
+    delayed = rows.where("minutes > 0").join(first, ["TailNum", "FlightDate"], "left")
+    following = F.when(F.col("first_late") < F.col("dep"), F.col("minutes"))
+    totals = delayed.groupBy(F.col("Origin").alias("airport"), F.col("FlightDate").alias("day")).agg(
+        F.count("*").alias("n"), F.sum("minutes").alias("late_aircraft_minutes"), F.count(following).alias("n_following"),
+        F.coalesce(F.sum(following), F.lit(0.0)).alias("following_minutes"),
+    )
+    return totals.withColumn("share_following", F.col("following_minutes") / F.col("late_aircraft_minutes"))

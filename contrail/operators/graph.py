@@ -8,6 +8,8 @@ Edge and node tables are bounded by the number of airports, not by the number of
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def route_edges(flights: DataFrame, completed_only: bool = True) -> DataFrame:
     return f.select(F.col("Origin").alias("src"), F.col("Dest").alias("dst")).distinct()
 
 
-def shortest_hops(edges: DataFrame, max_hops: int = 1000) -> DataFrame:
+def shortest_hops(edges: DataFrame) -> DataFrame:
     """(origin, dest, hops): fewest edges on a directed path, for every reachable ordered pair of
     distinct nodes. Breadth-first: each round extends only the pairs first reached last round."""
     e = _ckpt(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
@@ -36,7 +38,7 @@ def shortest_hops(edges: DataFrame, max_hops: int = 1000) -> DataFrame:
     rounds = [first]
     frontier = first
     hops = 1
-    while hops < max_hops:
+    while True:
         hops += 1
         seen = _union(rounds).select("origin", "dest")
         step = (
@@ -79,7 +81,7 @@ def components(edges: DataFrame) -> DataFrame:
     return nxt.select(F.col("node").alias("airport"), F.col("label").alias("component"))
 
 
-def pagerank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_iter: int = 300,
+def pagerank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-11,
              check_every: int = 5) -> DataFrame:
     """(airport, rank): PageRank over completed flights, edges weighted by flight count.
 
@@ -105,13 +107,13 @@ def pagerank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_
     everyone = Window.partitionBy()
     rank = _ckpt(nodes.select("node", F.lit(1.0 / n).alias("rank")))
     start = rank
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         contrib = rank.join(trans, "node").groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         dangling = F.coalesce(F.sum(F.when(F.col("dst").isNull(), F.col("c"))).over(everyone), F.lit(0.0))
         rank = contrib.select(
             F.col("dst").alias("node"), ((1 - damping) / n + damping * (F.col("c") + dangling / n)).alias("rank")
         ).where(F.col("node").isNotNull())
-        if i % check_every == 0 or i == max_iter:
+        if i % check_every == 0:
             rank = _ckpt(rank)
             delta = rank.join(start.withColumnRenamed("rank", "r0"), "node").agg(
                 F.sum(F.abs(F.col("rank") - F.col("r0")))
@@ -129,7 +131,7 @@ def _reduce(rounds: list[DataFrame]) -> DataFrame:
     return u.groupBy("FlightDate", "airport").agg(F.min("arr").alias("arr"), F.min("legs").alias("legs"))
 
 
-def reachability(flights: DataFrame, origin: str = "ORD", max_legs: int = 10_000) -> DataFrame:
+def reachability(flights: DataFrame, origin: str = "ORD") -> DataFrame:
     """(FlightDate, airport, earliest_arrival, min_legs) for every airport reachable from
     ``origin`` on the same day by a chain of completed flights: the first departs ``origin``,
     each next one departs the previous flight's destination strictly after it arrived (bare
@@ -161,7 +163,7 @@ def reachability(flights: DataFrame, origin: str = "ORD", max_legs: int = 10_000
     rounds = [first]
     frontier = first
     legs = 1
-    while legs < max_legs:
+    while True:
         legs += 1
         fr = frontier.where(F.col("arr").isNotNull()).select(
             "FlightDate", F.col("airport").alias("Origin"), F.col("arr").alias("ready")

@@ -202,3 +202,21 @@ SELECT f.src_file, CAST(count(*) AS BIGINT) AS n_rows,
        min(FlightDate) AS min_date, max(FlightDate) AS max_date
 FROM flight_records f JOIN nd USING (src_file) GROUP BY 1
 """
+
+
+def airport_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airport and day, how much late-aircraft delay follows a late arrival of the same aircraft that day."""
+    return dl.delay_propagation(read_table(spark, data_dir, "aircraft_flights"))
+
+
+AIRPORT_DELAY_PROPAGATION_SQL = """
+WITH f AS (SELECT *, TRY_CAST(LateAircraftDelay AS DOUBLE) AS minutes FROM aircraft_flights WHERE Cancelled = 0 AND Diverted = 0),
+d AS (
+  SELECT *, EXISTS (SELECT 1 FROM f e WHERE e.TailNum = f.TailNum AND e.FlightDate = f.FlightDate AND e.ArrDelayMinutes >= 15
+                    AND CAST(e.CRSDepTime AS INT) < CAST(f.CRSDepTime AS INT)) AS follows
+  FROM f WHERE minutes > 0
+)
+SELECT Origin AS airport, FlightDate AS day, count(*) AS n, sum(minutes) AS late_aircraft_minutes, count(*) FILTER (follows) AS n_following,
+  coalesce(sum(minutes) FILTER (follows), 0) AS following_minutes, coalesce(sum(minutes) FILTER (follows), 0) / sum(minutes) AS share_following
+FROM d GROUP BY 1, 2
+"""

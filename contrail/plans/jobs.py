@@ -69,11 +69,11 @@ def monthly_exact_job(spark: SparkSession, input_path: str, output_path: str) ->
 
 
 def parse_job(spark: SparkSession, input_path: str, table_path: str, quarantine_path: str) -> DataFrame:
-    """Raw flight CSV files in; a typed flight table and a quarantine of rejected lines out."""
-    parsed = _parsed_files(spark, input_path).cache()
+    """Raw flight CSV files in; a typed flight table and a quarantine of every other line, empty
+    ones included, out."""
+    parsed = parse_lines(read_numbered_lines(spark, input_path), keep=KEEP)
     accepted_rows(parsed, KEEP).write.mode("errorifexists").parquet(table_path)
     rejected_rows(parsed, KEEP).write.mode("errorifexists").parquet(quarantine_path)
-    parsed.unpersist()
     return spark.read.parquet(table_path)
 
 

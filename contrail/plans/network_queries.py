@@ -63,7 +63,7 @@ walk(origin, dest, hops) AS (
   SELECT src, dst, 1 FROM e
   UNION
   SELECT w.origin, e.dst, w.hops + 1 FROM walk w JOIN e ON w.dest = e.src
-  WHERE w.origin <> e.dst AND w.hops < 64
+  WHERE w.origin <> e.dst
 )
 SELECT origin, dest, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY 1, 2
 """

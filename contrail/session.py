@@ -2,8 +2,8 @@
 
 Jobs that persist intermediate tables (keyed table loads, snapshots, streaming checkpoints) write
 under the cluster's shared checkpoint folder, ``spark.checkpoint.dir``. It is read from the
-session and never invented here, so a job on a cluster cannot silently fall back to a
-machine-local folder.
+session. Only a session on a single machine may do without it and gets a temporary folder; a job on a
+cluster never falls back to a machine-local one.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and spark.conf.get("spark.checkpoint.dir", None):
         sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
         root = sc.getCheckpointDir()
-    if not root and sc.master.startswith("local"):
+    if not root and sc.master.split("[")[0] == "local":
         # A single-machine session: its own disk is the only one there is.
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="contrail-ckpt-"))
         root = sc.getCheckpointDir()

@@ -2,8 +2,8 @@
 
 Replacing a table writes a new ``version=<stamp>`` folder beside the old ones, and readers take
 the newest complete version (one with a ``_SUCCESS`` marker). A streaming micro-batch writes
-``batch=<id>/attempt=<uuid>``; a replayed batch finds the complete attempt an earlier run left
-and reuses it, since a replay computes the same rows. Every so many batches the state so far is
+``batch=<id>/attempt=<uuid>``; a replayed batch runs again and leaves one more attempt, and readers
+take one complete attempt per batch, since a replay computes the same rows. Every so many batches the state so far is
 written once more as a compaction, so readers list only the batches after it. Nothing is deleted, so a reader never sees
 a half-replaced table and no path handed in by a caller is ever removed.
 """
@@ -11,6 +11,7 @@ a half-replaced table and no path handed in by a caller is ever removed.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,15 +67,10 @@ def batch_attempts(spark: SparkSession, path: str, below: int | None = None, abo
     return out
 
 
-def write_batch_once(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> str:
-    """Writes a micro-batch's rows unless a complete attempt for the batch exists; returns the
-    attempt folder holding them."""
-    spark = df.sparkSession
-    folder = f"{path.rstrip('/')}/batch={batch_id}"
-    for attempt in subfolders(spark, folder, "attempt="):
-        if is_complete(spark, f"{folder}/{attempt}"):
-            return f"{folder}/{attempt}"
-    target = f"{folder}/attempt={uuid.uuid4().hex}"
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> str:
+    """Writes a micro-batch's rows as a new attempt and returns its folder. A replayed batch is written
+    again: a stateful stream only commits the state of a batch that has run."""
+    target = f"{path.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex}"
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -82,6 +78,17 @@ def write_batch_once(df: DataFrame, path: str, batch_id: int, partition_by: tupl
     return target
 
 
+def claim_output(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """Marks ``path`` as the output of the stream with this checkpoint, and refuses one that belongs to
+    another: its batches would be taken for this stream's own."""
+    own = "_owner=" + hashlib.md5(checkpoint.rstrip("/").encode()).hexdigest()
+    owners = subfolders(spark, path, "_owner=")
+    if owners and own not in owners:
+        raise ValueError(f"{path} holds the output of a stream with another checkpoint")
+    fs, p = _fs(spark, f"{path.rstrip('/')}/{own}")
+    fs.mkdirs(p)
+
+
 def compaction(spark: SparkSession, path: str, below: int | None = None) -> tuple[int, str] | None:
     """The newest complete compaction (``_compacted/upto=<B>/attempt=<uuid>``) with B below
     ``below`` when given: (B, folder), or None."""

@@ -12,18 +12,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One stored table, ``<data_dir>/<name>.parquet``; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread(df: DataFrame, fan_out: int = 16) -> DataFrame:
-    """Round-robins rows over more tasks when the input has fewer splits than cores.
-
-    For CPU-heavy per-row work (parsing, tokenizing) on an input stored as a few large files.
-    Each split is spread over at most ``fan_out`` tasks (an input with few splits is small, as a
-    split holds at most ``spark.sql.files.maxPartitionBytes``), and never over more tasks than
-    there are cores. An input with at least as many splits as cores -- any large one -- is
-    left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = max(df.rdd.getNumPartitions(), 1)
-    target = min(cores, splits * fan_out)
-    return df.repartition(target) if target > splits else df

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["flight_records", "flight_csv_lines", "speech_lines", "flight_cells", "airline_month_means"]
+TABLES = ["flight_records", "flight_csv_lines", "speech_lines", "flight_cells", "airline_month_means", "aircraft_flights", "documents", "embeddings"]
 
 
 def duck(data_dir: str):

@@ -38,7 +38,7 @@ def test_reachability_brute_force(spark, data_root, folder):
                 continue
             seen.add(s)
             ap, arr, legs = s
-            if arr is None or legs >= 12:
+            if arr is None:
                 continue
             for f in fl:
                 if f.Origin == ap and f.DepTime is not None and f.DepTime > arr and f.Dest != "ORD":

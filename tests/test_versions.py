@@ -1,7 +1,7 @@
 import os
 
 from contrail.sinks.tables import read_current, replace_table
-from contrail.sinks.versions import batch_attempts, read_batches, write_batch_once
+from contrail.sinks.versions import batch_attempts, read_batches, write_batch
 
 
 def test_replace_keeps_old_version_and_reads_new(spark, tmp_dir):
@@ -12,12 +12,12 @@ def test_replace_keeps_old_version_and_reads_new(spark, tmp_dir):
     assert sorted(r.x for r in read_current(spark, path).collect()) == [2, 3]
 
 
-def test_replayed_batch_reuses_its_output(spark, tmp_dir):
+def test_replayed_batch_counts_once(spark, tmp_dir):
     path = f"{tmp_dir}/out"
-    a = write_batch_once(spark.createDataFrame([(1,)], "x int"), path, 0)
-    b = write_batch_once(spark.createDataFrame([(1,)], "x int"), path, 0)  # a replay of batch 0
-    write_batch_once(spark.createDataFrame([(5,)], "x int"), path, 1)
-    assert a == b
+    a = write_batch(spark.createDataFrame([(1,)], "x int"), path, 0)
+    b = write_batch(spark.createDataFrame([(1,)], "x int"), path, 0)  # a replay of batch 0
+    write_batch(spark.createDataFrame([(5,)], "x int"), path, 1)
+    assert a != b
     assert sorted(batch_attempts(spark, path)) == [0, 1]
     rows = read_batches(spark, path, "x int, batch long, attempt string").collect()
     assert sorted((r.batch, r.x) for r in rows) == [(0, 1), (1, 5)]
@@ -32,7 +32,7 @@ def test_compaction_stands_for_earlier_batches(spark, tmp_dir):
     path = f"{tmp_dir}/counts"
     schema = "k string, n long, batch long, attempt string"
     for b, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5)]]):
-        write_batch_once(spark.createDataFrame(rows, "k string, n long"), path, b)
+        write_batch(spark.createDataFrame(rows, "k string, n long"), path, b)
         if b == 1:
             def latest(d):
                 return d.groupBy("k").agg(F.max_by("n", "batch").alias("n"))
