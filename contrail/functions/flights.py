@@ -31,7 +31,7 @@ def month_bounds(start: str | None, end: str | None) -> tuple[dt.date, dt.date]:
     return first, nxt - dt.timedelta(days=1)
 
 
-def in_months(start: str, end: str, date_col: str = "FlightDate", year_col: str | None = "Year") -> Column:
+def in_months(start: str | None, end: str | None, date_col: str = "FlightDate", year_col: str | None = "Year") -> Column:
     """Inclusive month range across year boundaries, as a date range on ``date_col``.
 
     The year test is redundant with the date range but lets a table partitioned by year prune

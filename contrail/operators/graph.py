@@ -14,12 +14,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.flights import is_completed
-from contrail.session import checkpoint_root
+from contrail.session import checkpointed
 
 
-def _ckpt(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _placed(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` stored by ``keys``, so that later joins on them leave it where it is. Adaptive execution
+    would forget the placing, so it is off while this one table is written."""
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return checkpointed(df.repartition(*keys))
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def route_edges(flights: DataFrame, completed_only: bool = True) -> DataFrame:
@@ -31,8 +38,8 @@ def route_edges(flights: DataFrame, completed_only: bool = True) -> DataFrame:
 def shortest_hops(edges: DataFrame) -> DataFrame:
     """(origin, dest, hops): fewest edges on a directed path, for every reachable ordered pair of
     distinct nodes. Breadth-first: each round extends only the pairs first reached last round."""
-    e = _ckpt(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    first = _ckpt(e.select(F.col("src").alias("origin"), F.col("dst").alias("dest"), F.lit(1).alias("hops")))
+    e = checkpointed(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    first = checkpointed(e.select(F.col("src").alias("origin"), F.col("dst").alias("dest"), F.lit(1).alias("hops")))
     # The pairs found so far are the union of every round's new pairs; each round stores only
     # its own.
     rounds = [first]
@@ -47,7 +54,7 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
             .where(F.col("origin") != F.col("dest"))
             .distinct()
         )
-        new = _ckpt(step.join(seen, ["origin", "dest"], "left_anti").withColumn("hops", F.lit(hops)))
+        new = checkpointed(step.join(seen, ["origin", "dest"], "left_anti").withColumn("hops", F.lit(hops)))
         if new.isEmpty():
             break
         rounds.append(new)
@@ -65,15 +72,16 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """(airport, component): the smallest code (binary order) of each node's undirected component,
     by minimum-label propagation."""
+    edges = checkpointed(edges)
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     nodes = und.select(F.col("src").alias("node")).distinct()
-    links = _ckpt(und.unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))).distinct())
-    label = _ckpt(nodes.select("node", F.col("node").alias("label")))
+    links = checkpointed(und.unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))).distinct())
+    label = checkpointed(nodes.select("node", F.col("node").alias("label")))
     while True:
         nxt = links.select("src", F.col("dst").alias("node")).join(label, "node").groupBy(F.col("src").alias("node")).agg(
             F.min("label").alias("label")
         )
-        nxt = _ckpt(nxt)
+        nxt = checkpointed(nxt)
         changed = nxt.join(label.withColumnRenamed("label", "old"), "node").where(F.col("label") < F.col("old"))
         if changed.isEmpty():
             break
@@ -94,18 +102,18 @@ def pagerank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-11,
     ``check_every`` rounds, when the L1 change is also tested against ``tol``.
     """
     f = flights.where(is_completed())
-    weights = f.groupBy(F.col("Origin").alias("node"), F.col("Dest").alias("dst")).agg(F.count(F.lit(1)).alias("w"))
+    weights = checkpointed(f.groupBy(F.col("Origin").alias("node"), F.col("Dest").alias("dst")).agg(F.count(F.lit(1)).alias("w")))
     out_w = weights.groupBy("node").agg(F.sum("w").alias("out"))
-    nodes = _ckpt(weights.select("node").union(weights.select(F.col("dst").alias("node"))).distinct())
+    nodes = checkpointed(weights.select("node").union(weights.select(F.col("dst").alias("node"))).distinct())
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("airport"), F.lit(0.0).alias("rank"))
     edges = weights.join(out_w, "node").select("node", "dst", (F.col("w") / F.col("out")).alias("p"))
     sinks = nodes.join(out_w, "node", "left_anti").select("node", F.lit(None).cast("string").alias("dst"), F.lit(1.0).alias("p"))
     selves = nodes.select("node", F.col("node").alias("dst"), F.lit(0.0).alias("p"))
-    trans = _ckpt(edges.unionByName(sinks).unionByName(selves))
+    trans = checkpointed(edges.unionByName(sinks).unionByName(selves))
     everyone = Window.partitionBy()
-    rank = _ckpt(nodes.select("node", F.lit(1.0 / n).alias("rank")))
+    rank = checkpointed(nodes.select("node", F.lit(1.0 / n).alias("rank")))
     start = rank
     for i in count(1):
         contrib = rank.join(trans, "node").groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
@@ -114,7 +122,7 @@ def pagerank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-11,
             F.col("dst").alias("node"), ((1 - damping) / n + damping * (F.col("c") + dangling / n)).alias("rank")
         ).where(F.col("node").isNotNull())
         if i % check_every == 0:
-            rank = _ckpt(rank)
+            rank = checkpointed(rank)
             delta = rank.join(start.withColumnRenamed("rank", "r0"), "node").agg(
                 F.sum(F.abs(F.col("rank") - F.col("r0")))
             ).first()[0]
@@ -146,12 +154,14 @@ def reachability(flights: DataFrame, origin: str = "ORD") -> DataFrame:
     is the only state a chain needs, since a later arrival can never catch a flight an earlier
     one misses. An airport's min_legs is the round it was first reached.
     """
-    f = _ckpt(
+    # Of flights that leave together for one airport only the first to arrive matters.
+    f = _placed(
         flights.where(is_completed())
-        .select("FlightDate", "Origin", "Dest", "DepTime", "ArrTime")
-        .distinct()
+        .groupBy("FlightDate", "Origin", "Dest", "DepTime")
+        .agg(F.min("ArrTime").alias("ArrTime")),
+        "FlightDate", "Origin",
     )
-    first = _ckpt(
+    first = checkpointed(
         f.where((F.col("Origin") == origin) & (F.col("Dest") != origin))
         .groupBy("FlightDate", F.col("Dest").alias("airport"))
         .agg(F.min("ArrTime").alias("arr"))
@@ -180,7 +190,7 @@ def reachability(flights: DataFrame, origin: str = "ORD") -> DataFrame:
         better = F.col("old_legs").isNull() | (
             F.col("new_arr").isNotNull() & (F.col("old_arr").isNull() | (F.col("new_arr") < F.col("old_arr")))
         )
-        improved = _ckpt(
+        improved = checkpointed(
             cand.join(known, ["FlightDate", "airport"], "left")
             .where(better)
             .select("FlightDate", "airport", F.col("new_arr").alias("arr"), F.coalesce(F.col("old_legs"), F.lit(legs)).alias("legs"))

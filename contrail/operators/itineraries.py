@@ -16,10 +16,10 @@ skew nor pair growth reaches a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.flights import hhmm_minutes, in_months, is_completed, safe_ratio, year_month
+from contrail.functions.flights import hhmm_minutes, in_months, is_completed, is_valid, safe_ratio, to_number, year_month
 from contrail.operators.flights import (
     DEFAULT_DEST, DEFAULT_END, DEFAULT_ORIGIN, DEFAULT_START, completed, in_period, period_legs,
 )
@@ -102,6 +102,12 @@ def pair_totals(legs: DataFrame, keys: tuple[str, ...] = ("FlightDate", "hub"))
         .groupBy(*keys, "leg", "t")
         .agg(F.sum("one").cast("long").alias("c"), F.coalesce(F.sum("d"), F.lit(0.0)).alias("s"))
     )
+    return _sweep(sides, keys)
+
+
+def _sweep(sides: DataFrame, keys: list[str]) -> DataFrame:
+    """Pair counts and delay sums per ``keys`` of legs collapsed to (keys, leg, t) with a count ``c`` and a
+    delay sum ``s``."""
     # Descending time, first legs before second legs at equal time: the running sums seen by a
     # first-leg row cover exactly the second legs departing strictly after it arrives.
     later = (
@@ -197,11 +203,13 @@ def hub_ranking(legs: DataFrame) -> DataFrame:
 
 def airline_mix(legs: DataFrame) -> DataFrame:
     """Pairs flown on one airline ('same': equal non-null AirlineID) against the rest ('mixed')."""
-    every = pair_totals(legs).select(F.lit(False).alias("same"), "n", "total_delay")
-    same = pair_totals(legs.where(F.col("AirlineID").isNotNull()), ("FlightDate", "hub", "AirlineID")).select(
-        F.lit(True).alias("same"), "n", "total_delay"
+    # Each leg counts once among all legs and once among its airline's, so one sweep gives both totals.
+    groups = F.array(
+        F.struct(F.lit(False).alias("same"), F.lit("").alias("carrier")),
+        F.struct(F.lit(True).alias("same"), F.col("AirlineID").alias("carrier")),
     )
-    both = every.unionByName(same).agg(
+    grouped = legs.select("*", F.inline(groups)).where(F.col("carrier").isNotNull())
+    both = pair_totals(grouped, ("FlightDate", "hub", "same", "carrier")).agg(
         F.sum(F.when(~F.col("same"), F.col("n")).otherwise(0)).alias("an"),
         F.sum(F.when(~F.col("same"), F.col("total_delay")).otherwise(0.0)).alias("at"),
         F.sum(F.when(F.col("same"), F.col("n")).otherwise(0)).alias("sn"),
@@ -260,28 +268,56 @@ def all_route_totals(flights: DataFrame, start: str | None = DEFAULT_START, end:
     """Counted two-leg pairs and delays for every ordered pair of distinct airports (A, B).
 
     Leg 1 is any completed flight A -> H, leg 2 any completed flight H -> B on the same day,
-    with A, H and B distinct. Each side is collapsed to distinct (day, hub, end airport, time)
-    with a count and delay sum before the equi-join on (day, hub).
+    with A, H and B distinct. Each side is collapsed to distinct (day, hub, end airport, time) with a
+    count and delay sum and repeated for every airport at the other end; a sweep per (day, A, H, B) then
+    counts the pairs, so work grows with legs times airports and never with pairs of legs.
     """
     f = in_period(completed(flights), start, end).where(F.col("ArrDelayMinutes").isNotNull())
-    one = (
-        f.where(F.col("ArrTime").isNotNull())
-        .groupBy("FlightDate", F.col("Dest").alias("hub"), F.col("Origin").alias("origin"), F.col("ArrTime").alias("t1"))
-        .agg(F.count(F.lit(1)).alias("c1"), F.sum("ArrDelayMinutes").alias("s1"))
-    )
-    two = (
-        f.where(F.col("DepTime").isNotNull())
-        .groupBy("FlightDate", F.col("Origin").alias("hub"), F.col("Dest").alias("dest"), F.col("DepTime").alias("t2"))
-        .agg(F.count(F.lit(1)).alias("c2"), F.sum("ArrDelayMinutes").alias("s2"))
-    )
-    pairs = one.join(two, ["FlightDate", "hub"]).where(
-        (F.col("t1") < F.col("t2"))
-        & (F.col("origin") != F.col("dest"))
-        & (F.col("hub") != F.col("origin"))
-        & (F.col("hub") != F.col("dest"))
-    )
-    out = pairs.groupBy("origin", "dest").agg(
-        F.sum(F.col("c1") * F.col("c2")).cast("long").alias("n"),
-        F.sum(F.col("s1") * F.col("c2") + F.col("s2") * F.col("c1")).alias("total_delay"),
+
+    def side(leg: int, hub: str, end: str, time: str, name: str) -> DataFrame:
+        return (
+            f.where(F.col(time).isNotNull() & (F.col("Origin") != F.col("Dest")))
+            .groupBy("FlightDate", F.col(hub).alias("hub"), F.col(end).alias(name), F.lit(leg).alias("leg"), F.col(time).alias("t"))
+            .agg(F.count(F.lit(1)).alias("c"), F.sum("ArrDelayMinutes").alias("s"))
+        )
+
+    one, two = side(1, "Dest", "Origin", "ArrTime", "origin"), side(2, "Origin", "Dest", "DepTime", "dest")
+    at = ["FlightDate", "hub"]
+    sides = one.join(two.select(*at, "dest").distinct(), at).unionByName(two.join(one.select(*at, "origin").distinct(), at))
+    totals = _sweep(sides.where(F.col("origin") != F.col("dest")), [*at, "origin", "dest"])
+    return overall(totals.where(F.col("n") > 0), "origin", "dest")
+
+
+def connection_outcomes(legs: DataFrame) -> DataFrame:
+    """Per hub, the scheduled connections and how many were made, missed, lost or can't be told.
+
+    ``legs`` are tagged legs of any status. A connection is scheduled when the first leg lands on the day it
+    leaves and before the second is due to depart, by the timetable. It is lost when either leg was cancelled
+    or diverted (or its flags are null), unknown without both actual delays, and made when the first leg
+    arrived before the second left. Each side is collapsed to distinct (day, hub, times) with a count before
+    the equi-join, so a hub-day holds at most one row per timetable minute and delay, however many its flights.
+    """
+    def side(leg: int, due: str, delay: str, number: int) -> DataFrame:
+        rows = legs.where(F.col("leg") == leg).select(
+            "FlightDate", "hub", to_number("CRSDepTime", "int").alias("dep"), to_number(due, "int").alias("due"),
+            is_valid().alias("flown"), to_number(F.col(delay).cast("string")).alias("delay"),
+        )
+        if leg == 1:
+            rows = rows.where(F.col("due") > F.col("dep"))
+        actual = F.when(F.col("flown"), hhmm_minutes("due") + F.col("delay"))
+        return rows.groupBy("FlightDate", "hub", F.col("due").alias(f"due{number}"), F.col("flown").alias(f"flown{number}"), actual.alias(f"at{number}")).agg(
+            F.count(F.lit(1)).alias(f"c{number}")
+        )
+
+    pairs = side(1, "CRSArrTime", "ArrDelay", 1).join(side(2, "CRSDepTime", "DepDelay", 2), ["FlightDate", "hub"])
+    made = F.col("at1") < F.col("at2")
+    outcome = F.when(~(F.col("flown1") & F.col("flown2")), "lost").when(made.isNull(), "unknown").when(made, "made").otherwise("missed")
+    c = F.col("c1") * F.col("c2")
+
+    def n_of(kind: str) -> Column:
+        return F.sum(F.when(outcome == kind, c).otherwise(0)).cast("long").alias(f"n_{kind}")
+
+    counts = pairs.where(F.col("due1") < F.col("due2")).groupBy("hub").agg(
+        F.sum(c).cast("long").alias("n_scheduled"), *[n_of(k) for k in ("made", "missed", "lost", "unknown")]
     )
-    return out.withColumn("avg_delay", safe_ratio("total_delay", "n"))
+    return counts.withColumn("share_missed", safe_ratio("n_missed", F.col("n_made") + F.col("n_missed")))

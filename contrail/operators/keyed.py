@@ -87,6 +87,27 @@ def validate_cells(cells: DataFrame) -> DataFrame:
     return cells.select("row_key", problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
+def repair_cells(cells: DataFrame) -> DataFrame:
+    """The stored rows with sound keys and the cells that the keys tell; no row is lost.
+
+    A sound key is 'seq,AirlineID,yyyy,flag'; an older load left out the last comma. An old key becomes
+    the sound key it stands for, unless another row has that one. Null cells are filled from the key: the
+    airline, the year, and both status flags where the key's flag says that neither was set. Other keys
+    and cells stay, so repairing twice changes nothing. Rows that compete for a key meet in one shuffle.
+    """
+    form = r"^([^,]*),([^,]*),([0-9]{4}),?([01])\z"
+    part = [F.nullif(F.regexp_extract("row_key", form, i), F.lit("")) for i in range(5)]
+    old = F.col("row_key").rlike(r"^[^,]*,[^,]*,[0-9]{4}[01]\z")
+    sound = F.when(old, F.regexp_replace("row_key", r"([01])\z", ",$1")).otherwise(F.col("row_key"))
+    taken = F.max(F.col("row_key") == F.col("_sound")).over(Window.partitionBy("_sound"))
+    no_flag = F.when(part[4] == "1", F.lit("0.00"))
+    told = {"AirlineID": part[2], "Year": part[3], "Cancelled": no_flag, "Diverted": no_flag}
+    return cells.withColumn("_sound", sound).withColumn("_taken", taken).select(
+        F.when(F.col("_taken"), F.col("row_key")).otherwise(F.col("_sound")).alias("row_key"),
+        *[F.coalesce(c, told[c]).alias(c) if c in told else F.col(c) for c in CELL_COLUMNS],
+    )
+
+
 def counted_cells(cells: DataFrame, year: int = 2008) -> DataFrame:
     """Typed (AirlineID, Month, ArrDelayMinutes, flags, Year) rows of cells that count for means."""
     typed = cells.select(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.text import DEFAULT_LETTERS, initial_bucket, starts_with_any, token_at, tokens
+from contrail.session import checkpointed
 
 
 def line_tokens(lines: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
@@ -93,3 +94,16 @@ def distinct_words_estimate(lines: DataFrame, letters: str = DEFAULT_LETTERS, va
     registers, about 0.4% relative error at lg_k = 16); one sketch per task is merged."""
     w = qualifying_words(lines, (), letters, value)
     return w.agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("long").alias("n_distinct"))
+
+
+def keywords(lines: DataFrame, value: str = "value") -> DataFrame:
+    """(src_file, word, n, n_files, weight, rank): each file's words by how often it uses them and how few
+    other files do, weight = n * ln(files / files with the word); a word of every file weighs 0.
+
+    The counts per file are stored once, then read for the files of each word and joined back."""
+    counts = checkpointed(words(lines, ["src_file"], value).groupBy("src_file", "word").agg(F.count(F.lit(1)).alias("n")))
+    n_all = counts.select("src_file").distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    weighed = counts.join(spread, "word").withColumn("weight", F.col("n") * F.log(F.lit(n_all) / F.col("n_files")))
+    best_first = Window.partitionBy("src_file").orderBy(F.col("weight").desc(), F.col("word"))
+    return weighed.select("src_file", "word", "n", "n_files", "weight", F.row_number().over(best_first).cast("int").alias("rank"))

@@ -24,6 +24,11 @@ def monthly_avg_whole(spark: SparkSession, data_dir: str) -> DataFrame:
     return mo.whole_minute_monthly(_flights(spark, data_dir), 2008)
 
 
+def monthly_delay_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each airline's monthly mean delay changed as later files delivered more flights of the month."""
+    return qa.restated_means(_flights(spark, data_dir))
+
+
 def monthly_avg_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return dl.mean_delay(_flights(spark, data_dir), ["Origin", "Year", "Month"])
 
@@ -220,3 +225,19 @@ SELECT Origin AS airport, FlightDate AS day, count(*) AS n, sum(minutes) AS late
   coalesce(sum(minutes) FILTER (follows), 0) AS following_minutes, coalesce(sum(minutes) FILTER (follows), 0) / sum(minutes) AS share_following
 FROM d GROUP BY 1, 2
 """
+
+MONTHLY_DELAY_RESTATEMENTS_SQL = """
+WITH f AS (
+  SELECT *, regexp_extract(src_file, '/([0-9]{4})/([0-9]{2})/', 1) || regexp_extract(src_file, '/([0-9]{4})/([0-9]{2})/', 2) AS d
+  FROM flight_records WHERE Cancelled = 0 AND Diverted = 0 AND AirlineID IS NOT NULL AND ArrDelayMinutes IS NOT NULL
+),
+g AS (
+  SELECT AirlineID, "Year", "Month", CAST(d AS INTEGER) AS delivered, count(*) AS n_new, sum(ArrDelayMinutes) AS s
+  FROM f WHERE d <> '' GROUP BY ALL
+),
+r AS (
+  SELECT AirlineID, "Year", "Month", delivered, n_new, CAST(sum(n_new) OVER w AS BIGINT) AS n, sum(s) OVER w / sum(n_new) OVER w AS avg_delay
+  FROM g WINDOW w AS (PARTITION BY AirlineID, "Year", "Month" ORDER BY delivered)
+)
+SELECT *, avg_delay - lag(avg_delay) OVER (PARTITION BY AirlineID, "Year", "Month" ORDER BY delivered) AS change FROM r
+"""

@@ -40,6 +40,12 @@ def two_leg_delay_join_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return it.pair_sums(it.filter_pairs(it.join_first_pairs(_flights(spark, data_dir))))
 
 
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hub, scheduled ORD -> hub -> JFK connections that were made, missed through delay, or lost to a
+    cancelled or diverted flight, June 2007 to May 2008."""
+    return it.connection_outcomes(fl.legs(fl.in_period(read_table(spark, data_dir, "flight_records"))))
+
+
 def completed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed flights projected to the ten itinerary columns, repeats kept."""
     return fl.project(fl.completed(read_table(spark, data_dir, "flight_records")), ITINERARY_COLUMNS)
@@ -259,3 +265,21 @@ SELECT hub,
        CAST(count(*) AS BIGINT) AS n
 FROM c GROUP BY 1, 2
 """
+
+MISSED_CONNECTIONS_SQL = """
+WITH f AS (
+  SELECT *, coalesce(Cancelled = 0 AND Diverted = 0, false) AS flown,
+         TRY_CAST(CRSDepTime AS INTEGER) AS dep, TRY_CAST(CRSArrTime AS INTEGER) AS arr
+  FROM flight_records WHERE FlightDate BETWEEN DATE '2007-06-01' AND DATE '2008-05-31'
+),
+p AS (
+  SELECT a.Dest AS hub, a.flown AND b.flown AS flown,
+         a.arr // 100 * 60 + a.arr % 100 + TRY_CAST(a.ArrDelay AS DOUBLE) < b.dep // 100 * 60 + b.dep % 100 + b.DepDelay AS made
+  FROM f a JOIN f b ON a.FlightDate = b.FlightDate AND a.Dest = b.Origin
+  WHERE a.Origin = 'ORD' AND a.Dest <> 'JFK' AND b.Dest = 'JFK' AND b.Origin <> 'ORD' AND a.arr > a.dep AND a.arr < b.dep
+)
+SELECT hub, count(*) AS n_scheduled, count(*) FILTER (flown AND made) AS n_made, count(*) FILTER (flown AND NOT made) AS n_missed,
+       count(*) FILTER (NOT flown) AS n_lost, count(*) FILTER (flown AND made IS NULL) AS n_unknown,
+       count(*) FILTER (flown AND NOT made) / nullif(count(*) FILTER (flown AND made IS NOT NULL), 0) AS share_missed
+FROM p GROUP BY hub
+"""

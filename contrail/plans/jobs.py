@@ -57,7 +57,7 @@ def monthly_report_job(spark: SparkSession, input_path: str, output_path: str, r
     """Raw flight CSV files in; per airline one report line, written into ``shards`` outputs
     (``shard=<k>``), airlines in text order within each."""
     report = mo.monthly_report(accepted_rows(_parsed_files(spark, input_path, "2008"), KEEP), rounding=rounding, shards=shards)
-    write_sharded(report, output_path, "shard", ["AirlineID"], F.col("report"))
+    write_sharded(report, output_path, "shard", ["AirlineID"], F.col("report"), expected=range(shards))
     return report
 
 
@@ -86,7 +86,7 @@ def word_count_job(spark: SparkSession, input_path: str, output_path: str, lette
     counts = {
         "all": tx.word_count, "first": tx.first_token_count, "second": tx.second_token_count,
     }[tokens](lines, letters)
-    write_by_initial(counts, output_path)
+    write_by_initial(counts, output_path, len(letters))
     return counts
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from contrail.operators import keyed as kd
 from contrail.operators import monthly as mo
 from contrail.schema import MONTH_COLUMNS
-from contrail.session import work_path
+from contrail.session import checkpointed, work_path
 from contrail.sinks.tables import read_back, replace_table, write_snapshot
 from contrail.sources.tables import read_table
 
@@ -22,16 +22,17 @@ RESULT_COLUMNS = ["AirlineID", *MONTH_COLUMNS, "written_at"]
 
 def load_flight_table(spark: SparkSession, flights: DataFrame, path: str) -> DataFrame:
     """Replaces the keyed table at ``path`` with every flight, partitioned by Year; returns it."""
-    version = replace_table(kd.keyed_rows(flights), path, partition_by=("Year",))
-    return read_back(spark, version, TABLE_COLUMNS)
+    rows = kd.keyed_rows(flights)
+    return read_back(spark, replace_table(rows, path, partition_by=("Year",)), rows)
 
 
 def upsert_results(spark: SparkSession, current: DataFrame, wide: DataFrame, path: str) -> DataFrame:
     """Upserts wide monthly rows by AirlineID into ``current`` and stores the result as a new
     snapshot at ``path``; returns the stored snapshot."""
-    merged = kd.upsert(current.select(*RESULT_COLUMNS), kd.with_written_at(wide), ["AirlineID"])
+    # one row per airline, stored because the upsert reads it twice
+    merged = kd.upsert(current.select(*RESULT_COLUMNS), checkpointed(kd.with_written_at(wide)), ["AirlineID"])
     write_snapshot(merged, path)
-    return read_back(spark, path, RESULT_COLUMNS)
+    return read_back(spark, path, merged)
 
 
 def flight_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,15 @@ def flight_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_flight_table(spark, flights, work_path(spark, "flight_table"))
 
 
+def keyed_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed table with three-part keys of an older load rewritten and absent cells restored from
+    the keys, stored as a new snapshot; the table that is read stays as it is."""
+    repaired = kd.repair_cells(read_table(spark, data_dir, "flight_cells"))
+    path = work_path(spark, "flight_cells")
+    write_snapshot(repaired, path)
+    return read_back(spark, path, repaired)
+
+
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored cells of valid 2008 flights: row key, airline, parsed month and delay."""
     return kd.scan_cells(read_table(spark, data_dir, "flight_cells"))
@@ -121,6 +131,21 @@ FROM flight_cells
 WHERE TRY_CAST(Year AS DOUBLE) = 2008 AND TRY_CAST(Cancelled AS DOUBLE) = 0 AND TRY_CAST(Diverted AS DOUBLE) = 0
 """
 
+KEYED_TABLE_REPAIR_SQL = r"""
+WITH k AS (
+  SELECT *, regexp_extract(row_key, '^([^,]*),([^,]*),([0-9]{4}),?([01])$', ['seq', 'airline', 'year', 'flag']) AS p,
+         regexp_matches(row_key, '^[^,]*,[^,]*,[0-9]{4}[01]$') AS is_old
+  FROM flight_cells
+),
+w AS (SELECT *, CASE WHEN is_old THEN concat_ws(',', p.seq, p.airline, p.year, p.flag) END AS sound FROM k)
+SELECT CASE WHEN is_old AND sound NOT IN (SELECT row_key FROM flight_cells WHERE row_key IS NOT NULL) THEN sound ELSE row_key END AS row_key,
+       coalesce(AirlineID, nullif(p.airline, '')) AS AirlineID, coalesce("Year", nullif(p.year, '')) AS "Year",
+       "Month", ArrDelayMinutes,
+       coalesce(Cancelled, CASE WHEN p.flag = '1' THEN '0.00' END) AS Cancelled,
+       coalesce(Diverted, CASE WHEN p.flag = '1' THEN '0.00' END) AS Diverted
+FROM w
+"""
+
 KEYED_TABLE_VALIDATION_SQL = """
 WITH k AS (
   SELECT *, string_split(row_key, ',') AS p,

@@ -41,6 +41,11 @@ def word_count_all_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.all_token_count(_lines(spark, data_dir))
 
 
+def speech_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each speech file is about: its words weighed by use in it against use in other files."""
+    return tx.keywords(_lines(spark, data_dir))
+
+
 def top_words_per_initial(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.top_per_bucket(tx.word_count(_lines(spark, data_dir)), 10)
 
@@ -112,3 +117,13 @@ APPROX_TOP_WORDS_SQL = _TOKENS + """
 , c AS (SELECT word, count(*) AS n FROM q GROUP BY word)
 SELECT word, CAST(n AS BIGINT) AS n_est FROM c WHERE n >= 0.001 * (SELECT sum(n) FROM c)
 """
+
+SPEECH_KEYWORDS_SQL = r"""
+WITH t AS (SELECT src_file, unnest(regexp_split_to_array(value, '[ \t\n\r\x0c]+')) AS word FROM speech_lines),
+c AS (SELECT src_file, word, count(*) AS n FROM t WHERE word <> '' GROUP BY ALL),
+w AS (
+  SELECT *, count(*) OVER (PARTITION BY word) AS n_files, (SELECT count(*) FROM (SELECT DISTINCT src_file FROM c)) AS files FROM c
+),
+x AS (SELECT src_file, word, n, n_files, n * ln(files / n_files) AS weight FROM w)
+SELECT *, row_number() OVER (PARTITION BY src_file ORDER BY weight DESC, word) AS rank FROM x
+"""

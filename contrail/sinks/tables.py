@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.sinks.versions import current_version, new_version
+from contrail.sinks.versions import current_version, drop_older_versions, new_version
 
 
 def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Makes ``df`` the whole current contents of the table at ``path``; returns the folder
-    written. The rows go to a new version folder; earlier versions stay on disk but are no
-    longer current (see :func:`read_current`)."""
-    target = new_version(path)
+    """Makes ``df`` the whole contents of the table at ``path``; returns the folder written.
+
+    The rows go to a new version folder. Once it is complete, versions that this process wrote there
+    are dropped, and frames over them can't be read any more. Versions of other runs are never removed:
+    they stay on disk without being current (see :func:`read_current`). A folder that holds anything but
+    versions of a table is refused."""
+    target = new_version(df.sparkSession, path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
+    drop_older_versions(df.sparkSession, path, target)
     return target
 
 
@@ -33,5 +37,6 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_back(spark: SparkSession, path: str, written: DataFrame) -> DataFrame:
+    """The stored rows of ``written``, with its columns also where it had no rows."""
+    return spark.read.schema(written.schema).parquet(path).select(*written.columns)

@@ -4,8 +4,8 @@ Replacing a table writes a new ``version=<stamp>`` folder beside the old ones, a
 the newest complete version (one with a ``_SUCCESS`` marker). A streaming micro-batch writes
 ``batch=<id>/attempt=<uuid>``; a replayed batch runs again and leaves one more attempt, and readers
 take one complete attempt per batch, since a replay computes the same rows. Every so many batches the state so far is
-written once more as a compaction, so readers list only the batches after it. Nothing is deleted, so a reader never sees
-a half-replaced table and no path handed in by a caller is ever removed.
+written once more as a compaction, so readers list only the batches after it. Only table versions written by the same
+process are ever removed, after a newer one is complete, so a reader never sees a half-replaced table.
 """
 
 from __future__ import annotations
@@ -38,11 +38,29 @@ def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith(prefix))
 
 
-def new_version(path: str) -> str:
+_written_here: dict[str, list[str]] = {}
+
+
+def new_version(spark: SparkSession, path: str) -> str:
+    """A fresh version folder for the table at ``path``; refuses a folder that holds anything else."""
+    fs, p = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    other = [n for n in names if not n.startswith("version=")]
+    if other:
+        raise ValueError(f"{path} isn't a stored table: it holds {other[0]}")
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{path.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def drop_older_versions(spark: SparkSession, path: str, current: str) -> None:
+    """Removes the versions that this process wrote before ``current``, and no others."""
+    key = path.rstrip("/")
+    for folder in _written_here.get(key, []):
+        fs, p = _fs(spark, folder)
+        fs.delete(p, True)
+    _written_here[key] = [current]
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The newest complete version folder of a table, or None."""
     for name in reversed(subfolders(spark, path, "version=")):

@@ -7,7 +7,7 @@ NAMES = [
     "monthly_avg", "monthly_avg_whole", "monthly_avg_by_origin", "route_delay_trend", "route_monthly_delay", "airline_year_over_year",
     "delay_share_late15", "cancellation_rate_monthly", "delay_by_departure_block", "delay_cause_breakdown",
     "top_delayed_flights", "tail_rotations", "flight_dedup", "flight_file_quality", "late_delivered_flights",
-    "airport_delay_propagation",
+    "airport_delay_propagation", "monthly_delay_restatements",
 ]
 
 
@@ -17,7 +17,7 @@ def test_matches_reference_sql(spark, sf_small, name):
     check_against_sql(df, getattr(q, name.upper() + "_SQL"), sf_small)
 
 
-@pytest.mark.parametrize("name", ["flight_dedup", "airport_delay_propagation", "flight_file_quality", "top_delayed_flights", "tail_rotations"])
+@pytest.mark.parametrize("name", ["flight_dedup", "monthly_delay_restatements", "airport_delay_propagation", "flight_file_quality", "top_delayed_flights", "tail_rotations"])
 def test_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     df = getattr(q, name)(spark, odd)
@@ -33,3 +33,14 @@ def test_delay_propagation_counts_each_departure_once(spark):
     flights = flights.selectExpr("*", "date'2008-07-01' AS FlightDate", "0D AS Cancelled", "0D AS Diverted")
     got = {r.airport: (r.n, r.late_aircraft_minutes, r.n_following, r.following_minutes) for r in delay_propagation(flights).collect()}
     assert got == {"B": (1, 5.0, 1, 5.0), "C": (3, 47.0, 1, 30.0)}
+
+
+def test_restated_means_follow_the_deliveries(spark):
+    from contrail.operators.quality import restated_means
+
+    # made-up deliveries of one month: two flights at once, one a month later, one from an unnamed delivery
+    rows = [("/in/2007/12/a.csv", 10.0), ("/in/2007/12/b.csv", 20.0), ("/in/2008/01/a.csv", 60.0), ("/in/a.csv", 99.0)]
+    flights = spark.createDataFrame(rows, "src_file string, ArrDelayMinutes double")
+    flights = flights.selectExpr("*", "'7' AS AirlineID", "2007 AS Year", "12 AS Month", "0D AS Cancelled", "0D AS Diverted")
+    got = sorted(tuple(r)[3:] for r in restated_means(flights).collect())
+    assert got == [(200712, 2, 2, 15.0, None), (200801, 1, 3, 30.0, 15.0)]

@@ -88,6 +88,35 @@ def test_loose_range_admits_earlier_springs(flights):
     assert (row.n, row.total_delay) == (4, 163.0)
 
 
+def test_months_hubs_and_layovers_of_hand_rows(flights):
+    legs = fl.period_legs(flights)
+    assert {r.month: (r.n, r.total_delay) for r in it.by_month(legs).collect()} == {200706: (2, 60.0), 200805: (1, 3.0)}
+    assert [(r.rank, r.hub, r.n, r.total_delay) for r in it.hub_ranking(legs).orderBy("rank").collect()] == [(1, "ATL", 2, 60.0), (2, "BOS", 1, 3.0)]
+    # a connection without a delay has a layover all the same
+    assert {(r.hub, r.band_start): r.n for r in it.layover_bands(legs).collect()} == {("ATL", 60): 2, ("BOS", 330): 1, ("DTW", 60): 1}
+
+
+def test_all_routes_equal_listed_pairs(flights):
+    got = {(r.origin, r.dest): (r.n, r.total_delay) for r in it.all_route_totals(flights, None, None).collect()}
+    f = fl.completed(flights).where("ArrDelayMinutes IS NOT NULL")
+    a = f.selectExpr("FlightDate", "Dest AS hub", "Origin AS origin", "ArrTime", "ArrDelayMinutes AS d1")
+    b = f.selectExpr("FlightDate", "Origin AS hub", "Dest AS dest", "DepTime", "ArrDelayMinutes AS d2")
+    pairs = a.join(b, ["FlightDate", "hub"]).where("ArrTime < DepTime AND origin <> dest AND hub <> origin AND hub <> dest")
+    want = {(r.origin, r.dest): (r.n, r.t) for r in pairs.groupBy("origin", "dest").agg(F.count("*").alias("n"), F.sum(F.expr("d1 + d2")).alias("t")).collect()}
+    assert got == want and want
+
+
+def test_connection_outcomes(spark):
+    # made-up timetable of one hub: on time, too late, cancelled, without an actual delay, and landing the next day
+    legs = [
+        (1, "0800", "1000", "0", None, 0.0), (1, "0800", "1000", "45.00", None, 0.0), (1, "0800", "1000", None, None, 1.0),
+        (1, "0800", "1000", "", None, 0.0), (1, "2300", "0100", "0", None, 0.0), (2, "1030", "1200", None, 15.0, 0.0), (2, "1000", "1200", None, 0.0, 0.0),
+    ]
+    df = spark.createDataFrame(legs, "leg int, CRSDepTime string, CRSArrTime string, ArrDelay string, DepDelay double, Cancelled double")
+    df = df.selectExpr("*", "date'2007-07-01' AS FlightDate", "'ATL' AS hub", "0D AS Diverted")
+    assert [tuple(r) for r in it.connection_outcomes(df).collect()] == [("ATL", 4, 1, 1, 1, 1, 0.5)]
+
+
 def test_empty_input_gives_zero_row(flights):
     row = it.two_leg_delay(flights.where(F.lit(False))).collect()[0]
     assert (row.n, row.total_delay, row.avg_delay) == (0, 0.0, None)
@@ -126,7 +155,7 @@ def test_sweep_equals_brute_force_on_random_rows(spark):
     "two_leg_delay", "two_leg_delay_loose_range", "two_leg_delay_join_first", "completed_flights", "flight_legs", "same_day_hub_pairs",
     "connections", "delay_by_day", "delay_by_day_hub", "running_delay", "two_leg_delay_by_month",
     "two_leg_delay_all_routes", "hub_connection_ranking", "connection_airline_mix", "itinerary_delay_histogram",
-    "connection_layovers",
+    "connection_layovers", "missed_connections",
 ])
 def test_queries_match_reference_sql(spark, sf_small, name):
     df = getattr(q, name)(spark, sf_small)

@@ -73,11 +73,21 @@ def test_second_token_job_writes_minus_one(spark, text_dir):
         assert os.path.isdir(f"{out}/bucket=-1")
 
 
+def test_every_letter_gets_an_output(spark, tmp_dir):
+    with open(f"{tmp_dir}/in.txt", "w") as fh:
+        fh.write("only one\n")
+    jobs.word_count_job(spark, f"{tmp_dir}/in.txt", f"{tmp_dir}/out")
+    outputs = {b: "".join(open(f).read() for f in glob.glob(f"{tmp_dir}/out/bucket={b}/part-*")) for b in range(5)}
+    assert outputs == {0: "", 1: "", 2: "one\t1\nonly\t1\n", 3: "", 4: ""}
+    assert all(glob.glob(f"{tmp_dir}/out/bucket={b}/part-*") for b in range(5))
+
+
 def test_monthly_report_job_shards(spark, sf_small, csv_dir):
     out = tempfile.mkdtemp(prefix="mr-") + "/out"
     jobs.monthly_report_job(spark, csv_dir, out)
     want = {r.AirlineID: (r.report, r.shard) for r in lq.monthly_report(spark, sf_small).collect()}
     got = {}
+    assert {d for d in os.listdir(out) if d.startswith("shard=")} == {f"shard={k}" for k in range(11)}
     for d in os.listdir(out):
         if not d.startswith("shard="):
             continue

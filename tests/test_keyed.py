@@ -18,6 +18,38 @@ def test_table_load_keeps_every_row_with_unique_keys(spark, data_root, folder):
     assert bad.count() == 0
 
 
+def test_loading_twice_keeps_each_flight_once(spark, sf_small, tmp_dir):
+    flights = spark.read.parquet(f"{sf_small}/flight_records.parquet")
+    for _ in range(2):
+        q.load_flight_table(spark, flights, f"{tmp_dir}/flights")
+    assert spark.read.parquet(f"{tmp_dir}/flights").count() == flights.count()
+    empty = q.load_flight_table(spark, flights.limit(0), f"{tmp_dir}/flights")
+    assert empty.columns == q.TABLE_COLUMNS and empty.count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_repair_matches_sql(spark, data_root, folder):
+    check_against_sql(q.keyed_table_repair(spark, f"{data_root}/{folder}"), q.KEYED_TABLE_REPAIR_SQL, f"{data_root}/{folder}")
+
+
+def test_repair_restores_keys_and_cells_once(spark):
+    # made-up cells: an old key, one whose sound form is taken, one without an airline, and a broken key
+    rows = [
+        ("1,100,20081", None, None, "1", "5", None, ""), ("2,100,20080", None, "2007", "1", "5", None, "1.00"),
+        ("2,100,2008,0", "100", "2008", "1", "5", "1.00", None), ("3,,2008,1", None, None, None, None, None, None),
+        ("x", None, None, None, None, None, None), (None, "100", None, None, None, None, None),
+    ]
+    cells = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ["row_key", *kd.CELL_COLUMNS]))
+    want = {
+        ("1,100,2008,1", "100", "2008", "1", "5", "0.00", ""), ("2,100,20080", "100", "2007", "1", "5", None, "1.00"),
+        ("2,100,2008,0", "100", "2008", "1", "5", "1.00", None), ("3,,2008,1", None, "2008", None, None, "0.00", "0.00"),
+        ("x", None, None, None, None, None, None), (None, "100", None, None, None, None, None),
+    }
+    once = kd.repair_cells(cells)
+    assert set(map(tuple, once.collect())) == want
+    assert set(map(tuple, kd.repair_cells(once).collect())) == want
+
+
 def test_upsert_new_changed_untouched(spark):
     cur = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "k string, v double")
     upd = spark.createDataFrame([("b", 5.0), ("c", 7.0)], "k string, v double")

@@ -63,3 +63,10 @@ def test_distinct_estimate_close(spark, sf_mid):
     est = q.approx_distinct_words(spark, sf_mid).collect()[0].n_distinct
     exact = q.word_count_job(spark, sf_mid).count()
     assert abs(est - exact) <= 0.02 * exact
+
+
+def test_keywords_weigh_rare_words(spark, sf_small):
+    rows = [("a", "to be to"), ("b", "to go"), ("c", " ")]
+    got = {(r.src_file, r.word): (r.n, r.n_files, round(r.weight, 4), r["rank"]) for r in tx.keywords(spark.createDataFrame(rows, "src_file string, value string")).collect()}
+    assert got == {("a", "to"): (2, 2, 0.0, 2), ("a", "be"): (1, 1, 0.6931, 1), ("b", "to"): (1, 2, 0.0, 2), ("b", "go"): (1, 1, 0.6931, 1)}
+    check_against_sql(q.speech_keywords(spark, sf_small), q.SPEECH_KEYWORDS_SQL, sf_small)

@@ -1,17 +1,28 @@
 import os
 
+import pytest
+
 from contrail.sinks.tables import read_current, replace_table
 from contrail.sinks.versions import batch_attempts, read_batches, write_batch
 
 
-def test_replace_keeps_old_version_and_reads_new(spark, tmp_dir):
+def test_replace_drops_what_it_wrote_before_and_nothing_else(spark, tmp_dir):
     path = f"{tmp_dir}/table"
+    foreign = f"{path}/version=0"
+    spark.createDataFrame([(9,)], "x int").write.parquet(foreign)
     first = replace_table(spark.createDataFrame([(1,)], "x int"), path)
     second = replace_table(spark.createDataFrame([(2,), (3,)], "x int"), path)
-    assert os.path.isdir(first) and os.path.isdir(second)
+    assert os.path.isdir(foreign) and not os.path.exists(first) and os.path.isdir(second)
     assert sorted(r.x for r in read_current(spark, path).collect()) == [2, 3]
 
 
+def test_replace_refuses_a_folder_of_something_else(spark, tmp_dir):
+    rows = spark.createDataFrame([(1,)], "x int")
+    rows.write.parquet(f"{tmp_dir}/other")
+    with pytest.raises(ValueError):
+        replace_table(rows, f"{tmp_dir}/other")
+
+
 def test_replayed_batch_counts_once(spark, tmp_dir):
     path = f"{tmp_dir}/out"
     a = write_batch(spark.createDataFrame([(1,)], "x int"), path, 0)
