@@ -8,7 +8,8 @@ once has no interval and drops out, so each step handles fewer rows than the one
 
 Suffixes whose longest common prefix holds at least ``min_words`` words form an interval too, the one where two
 overlapping runs of 2**k lines agree. Its first suffix in reading order stays; the others begin
-later copies. Such copies at successive lines add up to the whole repeated run, however long it is.
+later copies. Such copies from each line on and up to each line add up to the whole repeated run, however
+long it is.
 """
 
 import pandas as pd
@@ -61,19 +62,31 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def _later_copies(rows: DataFrame, runs: int, min_words: int) -> DataFrame:
-    """The shortest passage of ``min_words`` from each line on, if it occurs and has occurred before."""
-    before = Window.partitionBy("doc").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    reach = Window.partitionBy("doc").orderBy("start").rangeBetween(0, min_words - 1)
-    rows = rows.withColumn("start", F.sum("words").over(before) - F.col("words"))
-    last = F.last(F.struct("at", (F.col("start") + F.col("words")).alias("words"))).over(reach)
-    rows = rows.withColumn("end", last).withColumn("runs", F.array(*[f"run{k}" for k in range(runs)]))
+    """The shortest passages of ``min_words`` from each line on and up to each line, if they occur and have
+    occurred before. The former cover a repeated run up to its last lines, the latter those too."""
+    lines = Window.partitionBy("doc")
+    before = lines.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("stop", F.sum("words").over(before)).withColumn("start", F.col("stop") - F.col("words"))
+    rows = rows.withColumn("runs", F.array(*[f"run{k}" for k in range(runs)]))
+    line = F.struct("at", "start", "stop", "words", "runs")
+    onward = F.last(F.struct("at", "stop", "words")).over(lines.orderBy("start").rangeBetween(0, min_words - 1))
+    back = F.first(line).over(lines.orderBy("stop").rangeBetween(1 - min_words, 0))
     ends = rows.select("doc", F.col("at").alias("tail_at"), F.col("runs").alias("tails"))
-    length = F.col("end.at") - F.col("at") + 1
+
+    def passage(first: Column, last: Column) -> Column:
+        return F.struct(first["at"].alias("at"), last["at"].alias("last"), (last["stop"] - first["start"]).alias("words"), last["words"].alias("last_words"), first["runs"].alias("runs"))
+
+    found = rows.select("doc", line.alias("line"), onward.alias("onward"), back.alias("back"))
+    onward, back = passage(F.col("line"), F.col("onward")), passage(F.col("back"), F.col("line"))
+    # A passage that is the shortest from both ends counts once.
+    both = F.array(onward, F.when(back["words"] - back["last_words"] >= min_words, back))
+    length = F.col("last") - F.col("at") + 1
     # Two runs of 2**k lines, from either end, cover the passage.
     k = (F.length(F.bin(length)) - 1).alias("k")
     passages = (
-        rows.where(F.col("end.words") >= F.col("start") + min_words).where(length < 1 << runs)
-        .select("doc", "at", F.col("end.at").alias("last"), length.alias("length"), "runs", k)
+        found.select("doc", F.explode(F.filter(both, lambda p: p["words"] >= min_words)).alias("passage")).select("doc", "passage.*")
+        .where(length < 1 << runs)
+        .select("doc", "at", "last", length.alias("length"), "runs", k)
         .withColumn("tail_at", F.expr("last - shiftleft(1L, k) + 1"))
         .join(ends, ["doc", "tail_at"])
         .select("doc", "at", "last", "length", F.get("runs", F.col("k")).alias("head"), F.get("tails", F.col("k")).alias("tail"))

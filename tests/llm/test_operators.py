@@ -96,6 +96,14 @@ def test_later_copies_of_long_passages_go(spark):
     assert got == {0: (texts[0], 0), 1: (f"{short}\n\nown words", 2), 2: (texts[2], 0), 3: ("", 2), 4: (short, 0), 5: (None, 0), 6: ("", 0)}
 
 
+def test_repeated_runs_go_up_to_their_last_line(spark):
+    sizes = (60, 30, 7, 45, 4, 1)
+    runs = ["\n".join(" ".join(f"{n}.{at}.{i}" for i in range(size)) for at, size in enumerate(sizes[:n])) for n in range(1, len(sizes) + 1)]
+    docs = [(n, f"{run}\nfirst {n}") for n, run in enumerate(runs)] + [(n + 10, f"before {n}\n{run}\nafter {n}") for n, run in enumerate(runs)]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.drop_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {n: (text, 0) for n, text in docs[:6]} | {n + 10: (f"before {n}\nafter {n}", n + 1) for n in range(6)}
+
+
 def test_held_out_languages(spark, data_root):
     rows = queries.document_languages(spark, f"{data_root}/sf0.01").where("held_out").join(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"), "doc_id").collect()
     assert np.mean([r.lang_pred == r.lang for r in rows]) > 0.97 and all(0 <= r.score <= 1 for r in rows)
