@@ -96,7 +96,9 @@ def _later_copies(rows: DataFrame, runs: int, min_words: int) -> DataFrame:
     interval = ["length", "head", "tail"]
     firsts = passages.groupBy(interval).agg(F.min(F.struct("doc", "at")).alias("origin"), F.count("*").alias("n")).where("n > 1")
     later = passages.join(firsts, interval).where(F.struct("doc", "at") != F.col("origin"))
-    return later.select("doc", F.col("at").alias("first"), "last")
+    # Where a passage repeats itself, a copy may begin inside the first one, whose lines stay.
+    own_end = F.when(F.col("origin.doc") == F.col("doc"), F.col("origin.at") + F.col("length"))
+    return later.select("doc", F.greatest("at", own_end).alias("first"), "last")
 
 
 def _without(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:

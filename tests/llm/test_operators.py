@@ -104,6 +104,13 @@ def test_repeated_runs_go_up_to_their_last_line(spark):
     assert got == {n: (text, 0) for n, text in docs[:6]} | {n + 10: (f"before {n}\nafter {n}", n + 1) for n in range(6)}
 
 
+def test_first_copy_stays_where_a_line_repeats_itself(spark):
+    docs = spark.createDataFrame([(0, "\n".join(["same line"] * 40)), (1, "\n".join(["one", "and two"] * 40))], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.drop_repeated_passages(docs).collect()}
+    assert got[0] == ("\n".join(["same line"] * 25), 15)
+    assert got[1][0].startswith("\n".join(["one", "and two"] * 16 + ["one", "and two"])) and got[1][1] > 0
+
+
 def test_held_out_languages(spark, data_root):
     rows = queries.document_languages(spark, f"{data_root}/sf0.01").where("held_out").join(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"), "doc_id").collect()
     assert np.mean([r.lang_pred == r.lang for r in rows]) > 0.97 and all(0 <= r.score <= 1 for r in rows)
