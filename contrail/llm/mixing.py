@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.common import BLANKS, running_total, stored, word_count
+from contrail.llm.common import running_total, stored, word_count
 
 #: Weights of the sources in the order of their names, over and over.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -59,10 +59,10 @@ def run_time(words_before: Column, target: Column, start_rate: Column) -> Column
 def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", limit: int = LIMIT, **options) -> DataFrame:
     """One row per row of ``docs``: doc_id, text_hash, size, source, source_size, target, taken, copies.
 
-    ``copies`` lists, for each time that the run takes the document, ``time`` and ``words``. A source is read in
-    hash order, again from its start if its target exceeds its size, and up to the word that
-    fills the target: the last document may be taken in part. Texts without words are never
-    taken. Null is a source of its own. Equal rows are separate documents.
+    ``copies`` lists the times at which the run takes the document, always as a whole, and ``taken`` its words
+    in all of them. A source is read in hash order, again from its start if its target exceeds its size. The
+    document within which the target lies is taken if that ends nearer to the target than leaving it out. Texts
+    without words are never taken. Null is a source of its own. Equal rows are separate documents.
     """
     rows = stored(
         docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
@@ -74,35 +74,22 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     placed = running_total(rows, F.col("size"), "before", ["source"], "order", ["doc_id", "size"])
     placed = placed.withColumn("key", F.struct("source")).join(targets, "key")
 
-    def copy(n: Column) -> Column:
-        start = n * F.col("source_size") + F.col("before")
-        words = F.greatest(F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - start))
-        return F.struct(run_time(start, F.col("target"), F.col("start_rate")).alias("time"), words.cast("long").alias("words"))
+    def words_before(n: Column) -> Column:
+        return n * F.col("source_size") + F.col("before")
 
-    copies = F.filter(F.transform(F.array(*[F.lit(n).cast("long") for n in range(limit)]), copy), lambda c: c["words"] > 0)
-    taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
+    rounds = F.filter(F.array(*[F.lit(n).cast("long") for n in range(limit)]), lambda n: (F.col("size") > 0) & (words_before(n) + F.col("size") / 2 <= F.col("target")))
+    copies = F.transform(rounds, lambda n: run_time(words_before(n), F.col("target"), F.col("start_rate")))
+    taken = F.size("copies") * F.col("size")
     return placed.withColumn("copies", copies).select("doc_id", "text_hash", "size", "source", "source_size", "target", taken.alias("taken"), "copies")
 
 
-def first_words(text: Column, count: Column) -> Column:
-    """``text`` up to the end of its word number ``count``."""
-    pattern = F.concat(F.lit(f"^(?:[{BLANKS}]*+[^{BLANKS}]++){{"), count.cast("string"), F.lit("}+"))
-    return F.call_function("regexp_extract", text, pattern, F.lit(0))
-
-
 def mix(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: rows of ``docs`` in the order in which a run reads them, repeated as often as
-    it takes them, the last one of a source cut where its target is full.
+    it takes them.
 
-    Needs columns doc_id, text and source; others are kept, and an ``n_chars`` column follows the
-    text. Rows with equal doc_id and text are taken alike.
+    Needs columns doc_id, text and source; others are kept. Rows with equal doc_id and text are taken alike.
     """
     plan = plan_mix(docs, **options).where(F.size("copies") > 0)
-    plan = plan.groupBy(F.struct("doc_id", "text_hash").alias("__key")).agg(F.first("size").alias("__size"), F.first("copies").alias("__copies"))
+    plan = plan.groupBy(F.struct("doc_id", "text_hash").alias("__key")).agg(F.first("copies").alias("__copies"))
     rows = docs.withColumn("__key", F.struct("doc_id", F.xxhash64("text").alias("text_hash"))).join(plan, "__key")
-    rows = rows.withColumn("__copy", F.explode("__copies"))
-    whole = F.col("__copy.words") == F.col("__size")
-    rows = rows.withColumn("text", F.when(whole, F.col("text")).otherwise(first_words(F.col("text"), F.col("__copy.words"))))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(F.char_length("text").cast(docs.schema["n_chars"].dataType)))
-    return rows.orderBy("__copy.time", "doc_id").select(*docs.columns)
+    return rows.withColumn("__time", F.explode("__copies")).orderBy("__time", "doc_id").select(*docs.columns)

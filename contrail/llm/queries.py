@@ -30,7 +30,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and when a training run takes every document, by the target of its source."""
     plan = mixing.plan_mix(read_table(spark, data_dir, "documents"))
-    first = F.get("copies", F.lit(0))["time"]
+    first = F.get("copies", F.lit(0))
     return plan.select("doc_id", "size", "source_size", "target", "taken", first.alias("first_time")).orderBy(F.asc_nulls_last("first_time"), "doc_id")
 
 

@@ -44,12 +44,16 @@ def test_mix_meets_targets_and_orders_by_time(spark, odd_docs):
     targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
     assert targets["a"] == 200 and targets[None] == 20 and abs(sum(targets.values()) - 3165) < 1e-6
     assert abs(targets["b"] - 1963.3333333333333) < 1e-6 or targets["b"] == 1963.3333333333333 or targets["b"] <= 2000
-    plan = mixing.plan_mix(odd_docs).collect()
+    order = F.xxhash64("doc_id", "text_hash")
+    plan = mixing.plan_mix(odd_docs).orderBy(F.shiftrightunsigned(order, 52), order).collect()
     assert len(plan) == odd_docs.count() and all(r.taken <= 2 * r.size for r in plan)
     for source in ("a", "b", None):
         own = [r for r in plan if r.source == source]
-        assert abs(sum(r.taken for r in own) - own[0].target) <= 0.5
-    assert mixing.mix(odd_docs).columns == odd_docs.columns
+        ends = np.cumsum([0, *[r.size for r in own] * 2])
+        assert abs(sum(r.taken for r in own) - own[0].target) == np.abs(ends - own[0].target).min()
+        assert all(r.taken in (0, r.size, 2 * r.size) for r in own)
+    mixed = mixing.mix(odd_docs)
+    assert mixed.columns == odd_docs.columns and mixed.count() > 0 and mixed.exceptAll(mixed.join(odd_docs.select("text").distinct(), "text", "left_semi").select(*mixed.columns)).count() == 0
 
 
 def test_simhash_groups_match_brute_force(spark):
