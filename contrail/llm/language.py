@@ -23,6 +23,8 @@ BUCKETS = 1 << 15
 PIECE = 1 << 18
 #: The answer for texts without letters.
 UNKNOWN = "und"
+#: The answer for texts with letters where no language could be learned: ISO 639's code for languages without one.
+UNNAMED = "mis"
 
 _MIXERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
 _BLANKED = np.array([c if chr(c).isalpha() else 32 for c in range(128)], dtype=np.uint32)
@@ -53,8 +55,10 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The most probable language, and its probability with the evidence scaled down to the square root
         of its size, since neighbouring trigrams are far from independent."""
-        if text is None or not self.languages or not any(map(str.isalpha, text)):
+        if text is None or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
+        if not self.languages:
+            return UNNAMED, 0.0
         total, seen = np.zeros(len(self.languages)), 0
         for buckets in trigram_buckets(text):
             total += self.weights[buckets].sum(axis=0, dtype=np.float64)
@@ -66,7 +70,7 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learns from all rows whose text and language aren't null. What comes back to the driver is the
+    """Learns from all rows whose text and language aren't null, nor the language ``und``. What comes back to the driver is the
     matrix: languages times buckets, however many texts there are."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,7 +85,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
             used = np.flatnonzero(own)
             yield pd.DataFrame({"lang": lang, "bucket": used, "n": own[used]})
 
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna().where(F.col("lang") != UNKNOWN)
     counts = rows.mapInPandas(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(set(counts["lang"]))
     table = np.zeros((BUCKETS + 1, len(languages)))
@@ -93,7 +97,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_out: str = "lang_pred", score_out: str = "score") -> DataFrame:
     """``docs`` with the predicted language of every whole text and its score from 0 to 1.
 
-    Null, empty and letterless texts get ``und`` and 0. Only the text column travels to Python;
+    Null, empty and letterless texts get ``und`` and 0, all others ``mis`` and 0 if the model knows no language. Only the text column travels to Python;
     columns of the same names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

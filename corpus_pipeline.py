@@ -16,7 +16,7 @@ from contrail.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents in no language: null, empty or without letters. The others carry the language
-    found in their text."""
+    found in their text, or ``mis`` if no document has a label to learn from."""
     found = language.identify_language(docs, language.learn_languages(docs), lang_out="__lang", score_out="__score")
     return found.where(F.col("__lang") != language.UNKNOWN).withColumn("lang", F.col("__lang")).select(*docs.columns)
 

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from contrail.llm import bpe, components, exact_dedup, html_text, language, line_dedup, mixing, personal_data, queries, sharding, simhash, vector_search
 from tests.helpers import check_against_sql
 
@@ -120,6 +121,12 @@ def test_held_out_languages(spark, data_root):
     assert np.mean([r.lang_pred == r.lang for r in rows]) > 0.97 and all(0 <= r.score <= 1 for r in rows)
 
 
+def test_documents_stay_where_no_language_is_labelled(spark, odd_docs):
+    for label in (None, "und"):
+        kept = corpus_pipeline.keep_known_languages(spark, odd_docs.withColumn("lang", F.lit(label).cast("string")), "").collect()
+        assert len(kept) == 7 and all(r.lang == "mis" and any(map(str.isalpha, r.text)) for r in kept)
+
+
 def test_personal_data_and_redaction(spark):
     # All of these addresses and numbers are made up for the test.
     text = "é a.b@c.de, 10.0.0.256 10.0.0.1 card 4111 1111 1111 1111 tel +1 (555) 010-9999 password=ab12cd34ef56 version 2.0.1"
