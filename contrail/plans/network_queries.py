@@ -59,13 +59,14 @@ WITH RECURSIVE e AS (
   SELECT DISTINCT Origin AS src, Dest AS dst FROM flight_records
   WHERE Cancelled = 0 AND Diverted = 0 AND Origin <> Dest
 ),
-walk(origin, dest, hops) AS (
+walk(origin, dest, hops) USING KEY (origin, dest) AS (
   SELECT src, dst, 1 FROM e
   UNION
   SELECT w.origin, e.dst, w.hops + 1 FROM walk w JOIN e ON w.dest = e.src
-  WHERE w.origin <> e.dst
+  LEFT JOIN recurring.walk known ON known.origin = w.origin AND known.dest = e.dst
+  WHERE w.origin <> e.dst AND known.origin IS NULL
 )
-SELECT origin, dest, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY 1, 2
+SELECT origin, dest, CAST(hops AS INTEGER) AS hops FROM walk
 """
 
 ROUTE_COMPONENTS_SQL = """
