@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import bpe, exact_dedup, html_text, language, line_dedup, mixing, personal_data, sharding, simhash, vector_search
+from contrail.llm import bpe, byte_dedup, exact_dedup, html_text, language, line_dedup, mixing, personal_data, sharding, simhash, vector_search, whitening
 from contrail.sources.tables import read_table
 
 SHARDS = 24
@@ -86,6 +86,27 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_copies(read_table(spark, data_dir, "documents"))
 
 
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector along the four main components of all vectors, scaled to equal variance."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector_search.whole_numbers("embedding").alias("vector"))
+    model = whitening.fit_whitening(vectors, components=4)
+    rows = vectors.withColumns({"whitened": F.array().cast("array<double>"), "deviation": F.lit(None).cast("long")}) if model is None else whitening.whiten(vectors, model)
+    explained = F.array(*map(F.lit, model.explained if model else [])).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
+
+
+def document_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur anywhere else."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return byte_dedup.drop_repeated_strings(docs, length=200).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.col("removed_bytes").alias("n_removed"), F.col("removed_runs").alias("n_spans"),
+        F.sha2(F.coalesce("kept_bytes", F.lit(b"")), 256).alias("kept_sha256"),
+    )
+
+
 #: The result of :func:`document_copies`, by a plain grouping of whole texts.
 DOCUMENT_COPIES_SQL = r"""
 WITH t AS (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents)
