@@ -1,13 +1,14 @@
 """Removal of every byte inside a repeated string of a fixed length, across a whole corpus.
 
-Each window of ``length`` bytes has an anchor: the smallest hash among the 32-byte strings inside it. Equal
+Each window of ``length`` bytes has an anchor: the smallest hash among the shorter strings inside it. Equal
 windows have equal anchors, so a text is cut into pieces, runs of windows with the same anchor, and pieces meet
 under their anchor. Most anchors occur once, and their pieces need no further look. Pieces that are equal
 as a whole are counted as one. The different pieces under an anchor are put into a suffix array, where equal windows stand
 side by side. A piece goes there alone if it holds its anchor more than once, since it may then repeat itself.
 
-Where very many different pieces share an anchor, as around the edges of a passage that a large part of all
-texts holds, their windows are grouped one by one instead, which no single task has to hold.
+Very many different pieces may share an anchor, as around the edges of a passage that a large part of all
+texts holds. Such pieces are cut again by longer anchors, in the end as long as a window, so that
+no task ever holds them together.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from contrail.llm.common import stored
 from contrail.llm.suffix_array import suffix_arrays
 
 LENGTH = 200
-ANCHOR = 32
+#: Bytes of an anchor at first, and by how much the rest of a window shrinks when pieces are cut again.
+ANCHOR, FINER = 32, 14
 #: Most windows in a piece; longer runs are cut.
 PIECE = 512
 #: Bytes of different pieces under one anchor up to which one suffix array takes them.
@@ -33,7 +35,7 @@ TOGETHER = 1 << 17
 PLACE_BITS = 20
 CHUNK = 1 << PLACE_BITS
 
-_PIECES = "doc struct<id: {id}, text_hash: bigint>, start bigint, windows int, anchor bigint, again boolean, piece bigint"
+_PIECES = "doc {doc}, start bigint, windows int, anchor bigint, again boolean, piece bigint"
 
 
 class _Hashes:
@@ -83,7 +85,7 @@ def _slices(texts: list[bytes | None], length: int) -> Iterator[tuple[list[int],
         yield rows, starts, parts
 
 
-def _cut(texts: list[bytes | None], length: int, hashes: tuple[_Hashes, _Hashes]) -> Iterator[tuple[np.ndarray, ...]]:
+def _cut(texts: list[bytes | None], length: int, width: int, hashes: tuple[_Hashes, _Hashes]) -> Iterator[tuple[np.ndarray, ...]]:
     """The pieces of texts: row, start, number of windows, anchor, whether the piece holds it more than once, and
     a hash of the piece."""
     by_anchor, by_piece = hashes
@@ -92,9 +94,9 @@ def _cut(texts: list[bytes | None], length: int, hashes: tuple[_Hashes, _Hashes]
         sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
         begin = np.cumsum(sizes) - sizes
         sums = by_anchor.sums(data)
-        own = by_anchor.of(sums, slice(0, len(data) - ANCHOR + 1), slice(ANCHOR, len(data) + 1))
+        own = by_anchor.of(sums, slice(0, len(data) - width + 1), slice(width, len(data) + 1))
         # The upper bits of the hash decide, then the place.
-        place = _smallest(own >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(len(own), dtype=np.uint64), length - ANCHOR + 1) & np.uint64(CHUNK - 1)
+        place = _smallest(own >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(len(own), dtype=np.uint64), length - width + 1) & np.uint64(CHUNK - 1)
         moves = np.append(True, place[1:] != place[:-1])
         anchor = own[place.view(np.int64)]
         change = np.append(True, anchor[1:] != anchor[:-1])
@@ -116,17 +118,17 @@ def _cut(texts: list[bytes | None], length: int, hashes: tuple[_Hashes, _Hashes]
         yield np.array(rows)[text], np.array(starts)[text] + at - begin[text], count, anchor[at].view(np.int64), again, piece.view(np.int64)
 
 
-def _pieces(docs: DataFrame, length: int) -> DataFrame:
+def _pieces(docs: DataFrame, length: int, width: int) -> DataFrame:
     """Every piece of every text, without its bytes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _Hashes(0x9E3779B97F4A7C15, CHUNK + 1), _Hashes(0xC2B2AE3D27D4EB4F, CHUNK + 1)
         for batch in batches:
-            for rows, start, windows, anchor, again, piece in _cut(batch.column("bytes").to_pylist(), length, hashes):
+            for rows, start, windows, anchor, again, piece in _cut(batch.column("bytes").to_pylist(), length, width, hashes):
                 columns = [batch.column("doc").take(pa.array(rows)), pa.array(start), pa.array(windows.astype(np.int32)), pa.array(anchor), pa.array(again), pa.array(piece)]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc", "start", "windows", "anchor", "again", "piece"])
 
-    return docs.select("doc", "bytes").mapInArrow(cut, _PIECES.format(id=docs.schema["doc"].dataType["id"].dataType.simpleString()))
+    return docs.select("doc", "bytes").mapInArrow(cut, _PIECES.format(doc=docs.schema["doc"].dataType.simpleString()))
 
 
 def _repeated_windows(pieces: list[bytes], groups: np.ndarray, length: int) -> np.ndarray:
@@ -205,38 +207,36 @@ def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         yield from found(pa.Table.from_batches(rest))
 
 
-def _single_windows(pieces: DataFrame, length: int) -> DataFrame:
-    """Repeated windows of pieces, found by grouping windows instead of sorting their suffixes."""
-    content = F.transform(F.sequence(F.lit(0), F.col("windows") - 1), lambda i: F.struct(i.alias("at"), F.unhex(F.md5(F.col("content").substr(i + 1, F.lit(length)))).alias("id")))
-    windows = stored(pieces.select("doc", "start", "copies", F.explode(content).alias("window")).select("doc", (F.col("start") + F.col("window.at")).alias("first"), "copies", "window.id"), "windows")
-    repeated = stored(windows.groupBy("id").agg(F.sum("copies").alias("n")).where("n > 1").select("id"), "repeated-windows")
-    return windows.join(repeated, "id").select("doc", "first", (F.col("first") + length).alias("stop"))
-
-
-def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_strings(docs: DataFrame, length: int = LENGTH, width: int = ANCHOR) -> DataFrame:
     """``doc``, ``first`` and ``stop``: stretches of bytes that consist of repeated strings of ``length`` bytes.
 
-    ``docs`` has the columns doc (id, text_hash) and bytes. A row that occurs twice is two texts. Stretches may overlap.
+    ``docs`` has the columns doc, any struct, and bytes. A row that occurs twice is two texts. Stretches may overlap.
+    ``width`` is the length of an anchor.
     """
-    if length < ANCHOR:
-        raise ValueError(f"strings must have {ANCHOR} bytes or more")
-    pieces = _pieces(docs, length)
+    if length < width:
+        raise ValueError(f"strings must have {width} bytes or more")
+    pieces = _pieces(docs, length, width)
     shared = stored(pieces.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again").select("anchor"), "anchors")
     found = stored(pieces.join(shared, "anchor"), "pieces")
     first = F.min(F.struct("doc", "start")).alias("origin")
     kinds = stored(found.groupBy("anchor", "piece", "windows").agg(F.count("*").alias("copies"), F.max("again").alias("again"), first), "different-pieces")
     size = F.sum(F.col("windows") + length)
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("n"), F.min("copies").alias("least"), F.max("again").alias("again"), (size > TOGETHER).alias("many"))
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("n"), F.min("copies").alias("least"), F.max("again").alias("again"), ((size > TOGETHER) & F.lit(width < length)).alias("many"))
     mixed = stored(mixed.where("(n > 1 or again) and least = 1").select("anchor", "many"), "mixed-anchors")
     wanted = kinds.join(mixed, "anchor").select("origin.doc", F.struct("origin.start", "windows", "anchor", "copies", "many").alias("piece"))
     wanted = wanted.groupBy("doc").agg(F.collect_list("piece").alias("pieces"))
     content = F.transform("pieces", lambda p: F.struct(*[p[c].alias(c) for c in ("start", "windows", "anchor", "copies", "many")], F.substring("bytes", p["start"].cast("int") + 1, p["windows"] + length - 1).alias("content")))
     texts = stored(docs.join(wanted, "doc").select("doc", F.explode(content).alias("piece")).select("doc", "piece.*"), "piece-texts")
-    spans = "doc struct<id: {id}, text_hash: bigint>, first bigint, stop bigint".format(id=docs.schema["doc"].dataType["id"].dataType.simpleString())
-    inside = texts.where("not many").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda batches: _search(batches, length), spans)
-    alone = _single_windows(texts.where("many"), length)
+    spans = f"doc {docs.schema['doc'].dataType.simpleString()}, first bigint, stop bigint"
+    found_inside = texts.where("not many").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda batches: _search(batches, length), spans)
     copied = found.join(kinds.where("copies > 1").select("anchor", "piece", "windows"), ["anchor", "piece", "windows"])
-    return copied.select("doc", F.col("start").alias("first"), (F.col("start") + F.col("windows") - 1 + length).alias("stop")).unionByName(inside).unionByName(alone)
+    result = copied.select("doc", F.col("start").alias("first"), (F.col("start") + F.col("windows") - 1 + length).alias("stop")).unionByName(found_inside)
+    if mixed.where("many").isEmpty():
+        return result
+    # What has copies goes on as two texts.
+    twice = F.explode(F.array_repeat(F.struct("doc", "start"), F.least("copies", F.lit(2)).cast("int"))).alias("doc")
+    again = repeated_strings(texts.where("many").select(twice, F.col("content").alias("bytes")), length, length - (length - width) // FINER)
+    return result.unionByName(again.select("doc.doc", (F.col("doc.start") + F.col("first")).alias("first"), (F.col("doc.start") + F.col("stop")).alias("stop")))
 
 
 def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:

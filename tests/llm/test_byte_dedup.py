@@ -48,7 +48,7 @@ def test_documents(spark, data_root, folder):
 
 @pytest.mark.parametrize("together", [byte_dedup.TOGETHER, 2000])
 def test_odd_texts(spark, monkeypatch, together):
-    monkeypatch.setattr(byte_dedup, "TOGETHER", together)  # a small one groups windows one by one
+    monkeypatch.setattr(byte_dedup, "TOGETHER", together)  # a small one cuts most pieces again
     rng = np.random.default_rng(1)
     parts = ["é", "aa", "b", " c", "dddd", "x" * 30]
     texts = ["".join(parts[i] for i in rng.integers(0, 6, n)) for n in rng.integers(0, 600, 40)]
