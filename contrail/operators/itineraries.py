@@ -5,8 +5,8 @@ ArrTime is strictly below the second leg's DepTime (bare hhmm integers; a null t
 Every combination counts, so repeated rows multiply pairs. A pair's delay is the sum of both
 legs' ArrDelayMinutes; pairs with a null delay are left out of counts and sums.
 
-Listing pairs (:func:`pair_legs`, :func:`connections`) is an equi-join on (FlightDate, hub): its
-output *is* the pairs. Aggregates over pairs never build them. :func:`pair_totals` first
+Listing pairs (:func:`pair_legs`, :func:`connections`) is an equi-join on (FlightDate, hub), with busy
+hub-days dealt over several tasks: its output *is* the pairs. Aggregates over pairs never build them. :func:`pair_totals` first
 collapses each side to one row per (keys, clock time) with a count and a delay sum -- a partial
 aggregate that runs before the shuffle, so a hot hub or day is combined map-side -- and then
 sweeps each (FlightDate, hub) group in descending time order with a running window. A group holds
@@ -26,6 +26,8 @@ from contrail.operators.flights import (
 from contrail.operators.flights import legs as tag_legs
 
 LEG_COLUMNS = ["AirlineID", "DepTime", "ArrTime", "ArrDelayMinutes"]
+#: Pairs of a hub-day that one task lists.
+PAIRS_TOGETHER = 5_000_000
 
 
 def leg_rows(legs: DataFrame) -> DataFrame:
@@ -39,9 +41,26 @@ def _side(legs: DataFrame, leg: int, prefix: str) -> DataFrame:
     )
 
 
+def _busy_hub_days(legs: DataFrame) -> DataFrame:
+    """(FlightDate, hub) whose pairs are too many for one task, with the number of ``parts`` to deal them over."""
+    n = [F.sum(F.when(F.col("leg") == leg, 1).otherwise(0)) for leg in (1, 2)]
+    parts = F.ceil(n[0].cast("double") * n[1] / PAIRS_TOGETHER).cast("int")
+    return legs.groupBy("FlightDate", "hub").agg(parts.alias("parts")).where("parts > 1")
+
+
 def pair_legs(legs: DataFrame) -> DataFrame:
-    """Every (leg 1, leg 2) combination with equal FlightDate and hub, before any time test."""
-    return _side(legs, 1, "leg1").join(_side(legs, 2, "leg2"), ["FlightDate", "hub"], "inner")
+    """Every (leg 1, leg 2) combination with equal FlightDate and hub, before any time test.
+
+    On a busy hub-day the first legs are dealt over several parts and the second legs repeated for each, so that no
+    task lists all its pairs."""
+    # At most one row for each day and airport, however many flights there are.
+    busy = F.broadcast(_busy_hub_days(legs))
+    parts = F.coalesce("parts", F.lit(1))
+    one = _side(legs, 1, "leg1").join(busy, ["FlightDate", "hub"], "left")
+    one = one.withColumn("part", F.pmod(F.monotonically_increasing_id(), parts).cast("int")).drop("parts")
+    two = _side(legs, 2, "leg2").join(busy, ["FlightDate", "hub"], "left")
+    two = two.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    return one.join(two, ["FlightDate", "hub", "part"], "inner").drop("part")
 
 
 def connections(legs: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.flights import is_valid, to_number
+from contrail.functions.flights import to_number
 from contrail.functions.keys import key_part, key_parts, make_key
+from contrail.operators.flights import with_validity
 from contrail.schema import MONTH_COLUMNS
 
 CELL_COLUMNS = ["AirlineID", "Year", "Month", "ArrDelayMinutes", "Cancelled", "Diverted"]
@@ -19,7 +20,7 @@ def keyed_rows(flights: DataFrame) -> DataFrame:
     ``seq`` comes from ``monotonically_increasing_id``: unique across the table and computed
     inside each scan task, so no window has to gather a busy airline into one task.
     """
-    return flights.select(
+    return with_validity(flights).select(
         F.monotonically_increasing_id().alias("_seq"),
         "AirlineID",
         F.col("Year").cast("int").alias("Year"),
@@ -27,21 +28,13 @@ def keyed_rows(flights: DataFrame) -> DataFrame:
         F.col("ArrDelayMinutes").cast("double").alias("ArrDelayMinutes"),
         F.col("Cancelled").cast("double").alias("Cancelled"),
         F.col("Diverted").cast("double").alias("Diverted"),
-        is_valid().alias("is_valid"),
+        "is_valid",
     ).select(
         make_key("_seq", "AirlineID", "Year", F.when(F.col("is_valid"), "1").otherwise("0")).alias("row_key"),
         "AirlineID", "Year", "Month", "ArrDelayMinutes", "Cancelled", "Diverted", "is_valid",
     )
 
 
-def with_sequence(df: DataFrame, partition_by: list[str], order_by: list[str], name: str = "seq") -> DataFrame:
-    """Numbers rows 0, 1, 2... within each ``partition_by`` group in ``order_by`` order, so that
-    identical rows get distinct numbers. Every group is sorted by one task, so use it only on
-    groups of bounded size; :func:`keyed_rows` uses per-task ids instead."""
-    w = Window.partitionBy(*partition_by).orderBy(*order_by)
-    return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
-
-
 def scan_cells(cells: DataFrame, year: int = 2008) -> DataFrame:
     """Stored string cells of valid flights of ``year``: (row_key, AirlineID, Month, ArrDelayMinutes).
 

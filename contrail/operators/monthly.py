@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.flights import is_completed, safe_ratio
 from contrail.functions.formatting import java_double
+from contrail.operators.flights import in_year
 from contrail.schema import MONTH_COLUMNS
 
 MONTHS = list(range(1, 13))
@@ -19,10 +20,8 @@ MONTHS = list(range(1, 13))
 
 def counted(flights: DataFrame, year: int | None = 2008) -> DataFrame:
     """Completed flights with an airline and a delay, optionally of one year."""
-    cond = is_completed() & F.col("AirlineID").isNotNull() & F.col("ArrDelayMinutes").isNotNull()
-    if year is not None:
-        cond = cond & (F.col("Year") == year)
-    return flights.where(cond)
+    known = flights.where(is_completed() & F.col("AirlineID").isNotNull() & F.col("ArrDelayMinutes").isNotNull())
+    return known if year is None else in_year(known, year)
 
 
 def monthly_delay(flights: DataFrame, year: int = 2008, by: tuple[str, ...] = ("AirlineID", "Month")) -> DataFrame:

@@ -1,7 +1,6 @@
 """End-to-end jobs over files: read input paths, compute, write output paths.
 
-Writers refuse an existing output folder (except the stored tables, which a load replaces), so a
-rerun never mixes two results. Run one from the command line with::
+Writers refuse an existing output folder, so a rerun never mixes two results. Run one from the command line with::
 
     spark-submit -m contrail.plans.jobs word_count <input> <output>
     python -m contrail.plans.jobs two_leg_delay <input> <output>
@@ -23,7 +22,7 @@ from contrail.operators import text as tx
 from contrail.plans.keyed_queries import load_flight_table, upsert_results
 from contrail.plans.line_queries import SUMMARY_LABEL
 from contrail.sinks.files import write_by_initial, write_delimited, write_lines, write_sharded
-from contrail.sources.flight_csv import accepted_rows, may_contain, parse_lines, read_flights, rejected_rows
+from contrail.sources.flight_csv import accepted_rows, may_contain, parse_lines, read_flights, read_rejected, rejected_rows
 from contrail.sources.text import non_empty, read_lines, read_numbered_lines
 
 KEEP = ["src_file", "line_no"]
@@ -36,9 +35,12 @@ def _parsed_files(spark: SparkSession, input_path: str, *must_contain: str) -> D
     return parse_lines(lines, keep=KEEP)
 
 
-def two_leg_delay_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Flight CSV files (fixed 55-column schema) in; one 'n,total,mean' line out, no header."""
+def two_leg_delay_job(spark: SparkSession, input_path: str, output_path: str, rejected_path: str | None = None) -> DataFrame:
+    """Flight CSV files (fixed 55-column schema) in; one 'n,total,mean' line out, no header. Lines that aren't
+    flight records are left out, and listed at ``rejected_path`` if it is given."""
     result = it.two_leg_delay(read_flights(spark, input_path))
+    if rejected_path:
+        read_rejected(spark, input_path).write.mode("errorifexists").parquet(rejected_path)
     write_delimited(result.coalesce(1), output_path)
     return result
 
@@ -98,11 +100,11 @@ def dedup_job(spark: SparkSession, input_path: str, output_path: str) -> DataFra
 
 
 def monthly_table_job(spark: SparkSession, flights_path: str, table_path: str, results_path: str,
-                      snapshot_path: str, year: int = 2008) -> DataFrame:
-    """Loads the keyed flight table from a flight table (replacing it), then upserts each
-    airline's monthly means of ``year``, scanned back from the stored table, into a new snapshot
-    of the result table."""
-    table = load_flight_table(spark, spark.read.parquet(flights_path), table_path)
+                      snapshot_path: str, name: str | None = None, year: int = 2008) -> DataFrame:
+    """Loads the keyed flight table from a flight table, then upserts each airline's monthly means of
+    ``year``, scanned back from the stored table, into a new snapshot of the result table. With ``name``, the
+    load replaces the contents of the catalog's table of this name."""
+    table = load_flight_table(spark, spark.read.parquet(flights_path), table_path, name)
     valid = kd.scan_table(table, year).where(F.col("AirlineID").isNotNull() & F.col("ArrDelayMinutes").isNotNull())
     wide = mo.wide_means(valid.select("AirlineID", F.lit(year).alias("Year"), "Month", "ArrDelayMinutes",
                                       F.lit(0.0).alias("Cancelled"), F.lit(0.0).alias("Diverted")), year)

@@ -1,7 +1,7 @@
 """Keyed flight table jobs: load, scan, validate, and monthly means upserted into a result table.
 
-Stored tables are Parquet folders under the session's shared checkpoint folder. A load replaces
-the whole table; a result upsert writes a new snapshot and never the table it reads.
+Stored tables are Parquet folders under the session's shared checkpoint folder. A load writes a whole new
+table and can switch a name in the catalog to it; a result upsert writes a new snapshot and never the table it reads.
 """
 
 from __future__ import annotations
@@ -20,10 +20,14 @@ TABLE_COLUMNS = ["row_key", "AirlineID", "Year", "Month", "ArrDelayMinutes", "Ca
 RESULT_COLUMNS = ["AirlineID", *MONTH_COLUMNS, "written_at"]
 
 
-def load_flight_table(spark: SparkSession, flights: DataFrame, path: str) -> DataFrame:
-    """Replaces the keyed table at ``path`` with every flight, partitioned by Year; returns it."""
+def load_flight_table(spark: SparkSession, flights: DataFrame, path: str, name: str | None = None) -> DataFrame:
+    """Stores every flight as a keyed table in the new folder ``path``, partitioned by Year; returns it.
+    With ``name``, the rows replace all that the catalog's table of this name held before."""
     rows = kd.keyed_rows(flights)
-    return read_back(spark, replace_table(rows, path, partition_by=("Year",)), rows)
+    if name:
+        return replace_table(rows, name, path, partition_by=("Year",))
+    write_snapshot(rows, path, partition_by=("Year",))
+    return read_back(spark, path, rows)
 
 
 def upsert_results(spark: SparkSession, current: DataFrame, wide: DataFrame, path: str) -> DataFrame:
@@ -36,7 +40,7 @@ def upsert_results(spark: SparkSession, current: DataFrame, wide: DataFrame, pat
 
 
 def flight_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flight under a unique row key, stored as the keyed table (replacing earlier contents)."""
+    """Every flight under a unique row key, stored as a new keyed table."""
     flights = read_table(spark, data_dir, "flight_records")
     return load_flight_table(spark, flights, work_path(spark, "flight_table"))
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.operators.monthly import sort_within_groups
-from contrail.sinks.versions import subfolders
 
 
 def write_lines(df: DataFrame, path: str, line: Column, mode: str = "errorifexists") -> None:
@@ -28,7 +27,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "error
 def _write_empty(df: DataFrame, path: str, key: str, values: Iterable[int]) -> None:
     """Gives every value without rows its own output, holding one empty file."""
     spark = df.sparkSession
-    present = set(subfolders(spark, path, f"{key}="))
+    present = {file.split("/")[-2] for file in spark.read.text(path).inputFiles()}
     for value in values:
         if f"{key}={value}" not in present:
             spark.createDataFrame([], "value string").coalesce(1).write.mode("append").text(f"{path.rstrip('/')}/{key}={value}")

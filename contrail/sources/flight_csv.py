@@ -1,6 +1,6 @@
-"""Flight CSV: the schema-driven file reader and the two line parsers.
+"""Flight CSV: the file reader and the two line parsers.
 
-* :func:`read_flights` reads CSV files straight into the typed 55-column schema.
+* :func:`read_flights` reads CSV files into the typed 55-column schema.
 * :func:`parse_lines` turns a table of raw lines into typed rows and rejected lines, deciding
   each line on its own text so that the accept/reject split never depends on which columns a
   later query selects.
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA, FLIGHT_TYPES
+from contrail.schema import FLIGHT_COLUMNS, FLIGHT_TYPES
 
 # One CSV field: plain characters, or a quoted section (an unclosed quote runs to the line end).
 # Each match starts at a comma, so a ',' is put in front of the line before matching.
@@ -27,17 +27,18 @@ _UNQUOTE = r'(?s)^"(.*)"$'
 N_FIELDS = len(FLIGHT_COLUMNS)
 
 
-def read_flights(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
-    """Flight CSV files in the fixed 55-column order, quoted fields honoured, from any URI."""
-    return (
-        spark.read.schema(FLIGHT_SCHEMA)
-        .option("header", header)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(path)
-    )
+def read_flights(spark: SparkSession, path: str) -> DataFrame:
+    """The flights of CSV files in the fixed 55-column order, quoted fields honoured, from any URI.
+
+    A line counts as a flight by the rule of :func:`parse_lines`; headers, empty lines and lines with a bad field are left
+    out. :func:`read_rejected` returns those."""
+    return accepted_rows(parse_lines(spark.read.text(path), keep=[]), [])
+
+
+def read_rejected(spark: SparkSession, path: str) -> DataFrame:
+    """The lines (src_file, value) that :func:`read_flights` leaves out."""
+    lines = spark.read.text(path).select(F.input_file_name().alias("src_file"), "value")
+    return rejected_rows(parse_lines(lines), ["src_file"])
 
 
 def split_csv(value: Column) -> Column:

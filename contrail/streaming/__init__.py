@@ -1,8 +1,6 @@
 """Incremental versions of the batch jobs on Structured Streaming.
 
-Every job takes a checkpoint folder; after a stop it resumes from its offset and state logs.
-Results are written either by Spark's file sink (exactly once through its commit log) or by
-``foreachBatch`` writers that put each micro-batch under its own ``batch=<id>`` folder, once:
-a replayed batch finds the complete output of its earlier attempt and reuses it instead of
-adding to it.
+After a stop, every job resumes from its checkpoint. Spark keeps the running aggregates in its state store and
+each trigger appends what they came to; ingested rows go through Spark's file sink (exactly once through its
+commit log).
 """

@@ -175,3 +175,11 @@ def test_join_first_pushes_tests_to_both_scans(spark, sf_small):
     assert len(scans) == 2
     for s in scans:
         assert "Cancelled" in s.split("PushedFilters")[1] and "FlightDate" in s.split("PushedFilters")[1]
+
+
+def test_busy_hub_days_are_dealt_over_several_parts(spark, sf_small, monkeypatch):
+    legs = fl.period_legs(spark.read.parquet(f"{sf_small}/flight_records.parquet"))
+    want = [sorted(map(str, f(legs).collect())) for f in (it.pair_legs, it.connections)]
+    monkeypatch.setattr(it, "PAIRS_TOGETHER", 0.4)
+    assert it._busy_hub_days(legs).count() > 0
+    assert [sorted(map(str, f(legs).collect())) for f in (it.pair_legs, it.connections)] == want

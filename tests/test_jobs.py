@@ -7,6 +7,7 @@ import pytest
 from contrail.plans import jobs
 from contrail.plans import line_queries as lq
 from contrail.plans import text_queries as tq
+from contrail.sources.flight_csv import read_flights
 from contrail.sources.text import read_numbered_lines
 
 
@@ -108,15 +109,12 @@ def test_two_leg_jobs(spark, sf_small, csv_dir):
     jobs.two_leg_summary_job(spark, csv_dir, f"{out}/summary")
     line = "".join(open(f).read() for f in glob.glob(f"{out}/summary/part-*")).strip()
     assert line == f"{want.label}\t{want.summary}"
-    # the schema reader over files holding only good records gives the same total
-    good = tempfile.mkdtemp(prefix="good-")
-    lines = spark.read.parquet(f"{sf_small}/flight_csv_lines.parquet")
-    keep = {(r.src_file, r.line_no) for r in lq.parse_flight_lines(spark, sf_small).select("src_file", "line_no").collect()}
-    with open(f"{good}/flights.csv", "w") as fh:
-        for r in lines.orderBy("src_file", "line_no").collect():
-            if (r.src_file, r.line_no) in keep:
-                fh.write(r.value.rstrip("\r") + "\n")
-    jobs.two_leg_delay_job(spark, good, f"{out}/csv")
+    # files with headers, junk and bad fields: both readers keep the same records
+    jobs.two_leg_delay_job(spark, csv_dir, f"{out}/csv", f"{out}/rejected")
+    accepted = lq.parse_flight_lines(spark, sf_small)
+    flights = read_flights(spark, csv_dir)
+    assert flights.exceptAll(accepted.select(*flights.columns)).isEmpty() and flights.count() == accepted.count()
+    assert spark.read.parquet(f"{out}/rejected").count() + flights.count() == spark.read.text(csv_dir).count()
     row = "".join(open(f).read() for f in glob.glob(f"{out}/csv/part-*")).strip().split(",")
     assert int(row[0]) == want.n and float(row[1]) == want.total_delay
 

@@ -20,11 +20,14 @@ def test_table_load_keeps_every_row_with_unique_keys(spark, data_root, folder):
 
 def test_loading_twice_keeps_each_flight_once(spark, sf_small, tmp_dir):
     flights = spark.read.parquet(f"{sf_small}/flight_records.parquet")
-    for _ in range(2):
-        q.load_flight_table(spark, flights, f"{tmp_dir}/flights")
-    assert spark.read.parquet(f"{tmp_dir}/flights").count() == flights.count()
-    empty = q.load_flight_table(spark, flights.limit(0), f"{tmp_dir}/flights")
-    assert empty.columns == q.TABLE_COLUMNS and empty.count() == 0
+    for run in range(2):
+        q.load_flight_table(spark, flights, f"{tmp_dir}/{run}", name="loaded_flights")
+    assert spark.table("loaded_flights").count() == flights.count()
+    with pytest.raises(Exception):
+        q.load_flight_table(spark, flights, f"{tmp_dir}/1")  # an existing folder is refused
+    empty = q.load_flight_table(spark, flights.limit(0), f"{tmp_dir}/empty", name="loaded_flights")
+    assert empty.columns == q.TABLE_COLUMNS and spark.table("loaded_flights").count() == 0
+    spark.sql("DROP VIEW loaded_flights")
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
