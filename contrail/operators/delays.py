@@ -155,3 +155,52 @@ def delay_propagation(flights: DataFrame, late: float = 15.0) -> DataFrame:
         F.coalesce(F.sum(following), F.lit(0.0)).alias("following_minutes"),
     )
     return totals.withColumn("share_following", F.col("following_minutes") / F.col("late_aircraft_minutes"))
+
+
+def unusual_days(flights: DataFrame, late: float = 15.0) -> DataFrame:
+    """Per airport and day, how far the number of cancelled, diverted and late departures was from what the
+    airport's share over the whole table lets expect, in standard deviations."""
+    minutes = F.col("ArrDelayMinutes")
+    disrupted = F.when((F.col("Cancelled") == 1) | (F.col("Diverted") == 1) | (minutes >= late), 1).when(is_completed() & (minutes < late), 0)
+    days = (
+        flights.select(F.col("Origin").alias("airport"), F.col("FlightDate").alias("day"), disrupted.alias("disrupted")).where("disrupted is not null")
+        .groupBy("airport", "day").agg(F.count("*").alias("n_flights"), F.sum("disrupted").alias("n_disrupted"))
+    )
+    always = Window.partitionBy("airport")  # a row for each day
+    share = F.sum("n_disrupted").over(always) / F.sum("n_flights").over(always)
+    expected = F.col("n_flights") * F.col("share")
+    score = F.when((F.col("share") > 0) & (F.col("share") < 1), F.round((F.col("n_disrupted") - expected) / F.sqrt(expected * (1 - F.col("share"))), 6))
+    return days.withColumn("share", share).select("airport", "day", "n_flights", "n_disrupted", expected.alias("expected"), score.alias("score"))
+
+
+def delay_history(flights: DataFrame, days: int = 28) -> DataFrame:
+    """Every counted flight with number and mean delay of its airline's, origin's and route's flights in the ``days`` before.
+
+    Flights are first summed per group and day, so a window holds one row for each day, however busy the group."""
+    counted = with_delay(flights)
+    out = counted.select("FlightDate", "AirlineID", "FlightNum", "Origin", "Dest", "CRSDepTime", "ArrDelayMinutes")
+    for name, keys in (("airline", ["AirlineID"]), ("origin", ["Origin"]), ("route", ["Origin", "Dest"])):
+        daily = counted.groupBy(*keys, "FlightDate").agg(F.count("*").alias("n"), F.sum("ArrDelayMinutes").alias("s"))
+        before = Window.partitionBy(*keys).orderBy(F.unix_date("FlightDate")).rangeBetween(-days, -1)
+        n = F.coalesce(F.sum("n").over(before), F.lit(0)).alias(f"{name}_n")
+        out = out.join(daily.select(*keys, "FlightDate", n, (F.sum("s").over(before) / F.sum("n").over(before)).alias(f"{name}_delay")), [*keys, "FlightDate"])
+    records = [f"{name}_{value}" for name in ("airline", "origin", "route") for value in ("n", "delay")]
+    return out.select("FlightDate", "AirlineID", "FlightNum", "Origin", "Dest", "CRSDepTime", "ArrDelayMinutes", *records)
+
+
+def delay_chains(flights: DataFrame, late: float = 15.0) -> DataFrame:
+    """Runs of flights that an aircraft made late in a row on one day, in the order of the timetable.
+
+    Repeated rows of a flight count once, with the largest delay."""
+    legs = flights.where(is_completed() & F.col("TailNum").isNotNull() & F.col("ArrDelayMinutes").isNotNull())
+    legs = legs.groupBy("TailNum", "FlightDate", "CRSDepTime", "Origin", "Dest").agg(F.max("ArrDelayMinutes").alias("delay"))
+    day = Window.partitionBy("TailNum", "FlightDate").orderBy("CRSDepTime", "Origin", "Dest")
+    is_late = F.col("delay") >= late
+    begins = is_late & ~F.coalesce(F.lag(is_late).over(day), F.lit(False))
+    rows = legs.withColumns({"begins": begins, "at": F.row_number().over(day), "last": F.lead("delay").over(day).isNull()})
+    rows = rows.withColumn("chain", F.sum(F.col("begins").cast("int")).over(day).cast("int")).where(is_late)
+    return rows.groupBy("TailNum", "FlightDate", "chain").agg(
+        F.min_by("CRSDepTime", "at").alias("start_time"), F.min_by("Origin", "at").alias("start_airport"), F.max_by("Dest", "at").alias("end_airport"),
+        F.count("*").alias("n_flights"), F.min_by("delay", "at").alias("first_delay"),
+        F.coalesce(F.sum(F.when(~F.col("begins"), F.col("delay"))), F.lit(0.0)).alias("later_delay"), (~F.max("last")).alias("recovered"),
+    )

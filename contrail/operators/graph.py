@@ -132,13 +132,6 @@ def pagerank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-11,
     return rank.select(F.col("node").alias("airport"), "rank")
 
 
-def _reduce(rounds: list[DataFrame]) -> DataFrame:
-    u = rounds[0]
-    for r in rounds[1:]:
-        u = u.unionByName(r)
-    return u.groupBy("FlightDate", "airport").agg(F.min("arr").alias("arr"), F.min("legs").alias("legs"))
-
-
 def reachability(flights: DataFrame, origin: str = "ORD") -> DataFrame:
     """(FlightDate, airport, earliest_arrival, min_legs) for every airport reachable from
     ``origin`` on the same day by a chain of completed flights: the first departs ``origin``,
@@ -161,47 +154,27 @@ def reachability(flights: DataFrame, origin: str = "ORD") -> DataFrame:
         .agg(F.min("ArrTime").alias("ArrTime")),
         "FlightDate", "Origin",
     )
-    first = checkpointed(
+    state = checkpointed(
         f.where((F.col("Origin") == origin) & (F.col("Dest") != origin))
         .groupBy("FlightDate", F.col("Dest").alias("airport"))
         .agg(F.min("ArrTime").alias("arr"))
-        .withColumn("legs", F.lit(1))
+        .withColumns({"legs": F.lit(1), "fresh": F.col("arr").isNotNull()})
     )
-    # The state is the union of every round's improvements, reduced when read: the earliest
-    # arrival is the smallest non-null one and min_legs the first round that reached the
-    # airport. Each round stores only its improvements.
-    rounds = [first]
-    frontier = first
-    legs = 1
-    while True:
-        legs += 1
-        fr = frontier.where(F.col("arr").isNotNull()).select(
-            "FlightDate", F.col("airport").alias("Origin"), F.col("arr").alias("ready")
-        )
-        cand = (
-            fr.join(f, ["FlightDate", "Origin"])
+    # One row per day and airport; ``fresh`` marks those reached earlier than in the round before.
+    for legs in count(2):
+        if state.where("fresh").isEmpty():
+            break
+        ready = state.where("fresh").select("FlightDate", F.col("airport").alias("Origin"), F.col("arr").alias("ready"))
+        found = (
+            ready.join(f, ["FlightDate", "Origin"])
             .where((F.col("DepTime") > F.col("ready")) & (F.col("Dest") != origin))
             .groupBy("FlightDate", F.col("Dest").alias("airport"))
-            .agg(F.min("ArrTime").alias("new_arr"))
-        )
-        known = _reduce(rounds).select(
-            "FlightDate", "airport", F.col("arr").alias("old_arr"), F.col("legs").alias("old_legs")
-        )
-        better = F.col("old_legs").isNull() | (
-            F.col("new_arr").isNotNull() & (F.col("old_arr").isNull() | (F.col("new_arr") < F.col("old_arr")))
+            .agg(F.min("ArrTime").alias("new"))
         )
-        improved = checkpointed(
-            cand.join(known, ["FlightDate", "airport"], "left")
-            .where(better)
-            .select("FlightDate", "airport", F.col("new_arr").alias("arr"), F.coalesce(F.col("old_legs"), F.lit(legs)).alias("legs"))
-        )
-        if improved.where(F.col("arr").isNotNull()).isEmpty():
-            if not improved.isEmpty():
-                rounds.append(improved)
-            break
-        rounds.append(improved)
-        frontier = improved
-    state = _reduce(rounds)
+        earlier = F.col("new").isNotNull() & (F.col("arr").isNull() | (F.col("new") < F.col("arr")))
+        state = checkpointed(state.drop("fresh").join(found, ["FlightDate", "airport"], "full_outer").select(
+            "FlightDate", "airport", F.least("arr", "new").alias("arr"), F.coalesce("legs", F.lit(legs)).alias("legs"), earlier.alias("fresh")
+        ))
     return state.select(
         "FlightDate", "airport", F.col("arr").cast("int").alias("earliest_arrival"), F.col("legs").cast("int").alias("min_legs")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from contrail.functions.flights import to_number
 from contrail.functions.keys import key_part, key_parts, make_key
 from contrail.operators.flights import with_validity
+from contrail.operators.monthly import month_aggregates
 from contrail.schema import MONTH_COLUMNS
 
 CELL_COLUMNS = ["AirlineID", "Year", "Month", "ArrDelayMinutes", "Cancelled", "Diverted"]
@@ -122,3 +123,14 @@ def upsert(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame
 
 def with_written_at(wide: DataFrame) -> DataFrame:
     return wide.select("AirlineID", *MONTH_COLUMNS, F.current_timestamp().alias("written_at"))
+
+
+def audit_means(cells: DataFrame, stored: DataFrame, year: int = 2008) -> DataFrame:
+    """Every airline and month of the stored wide means beside what the cells give now, and whether the two agree:
+    ok, differs, missing, or no_flights where the airline has none in the year."""
+    now = month_aggregates(counted_cells(cells, year), year).withColumn("flies", F.lit(True))
+    months = [F.struct(F.lit(m).alias("Month"), F.col(f"m{m:02d}").alias("stored"), F.col(f"n{m:02d}").alias("n"), F.col(f"s{m:02d}").alias("s")) for m in range(1, 13)]
+    rows = stored.select("AirlineID", *MONTH_COLUMNS).join(now, "AirlineID", "full_outer").select("AirlineID", "flies", F.inline(F.array(*months)))
+    computed = F.coalesce(F.try_divide("s", "n"), F.lit(0.0))
+    status = F.when(F.col("flies").isNull(), "no_flights").when(F.col("stored").isNull(), "missing").when(F.abs(F.col("stored") - computed) > 1e-6, "differs").otherwise("ok")
+    return rows.select("AirlineID", "Month", "stored", F.coalesce("n", F.lit(0)).alias("n"), computed.alias("computed"), status.alias("status"))

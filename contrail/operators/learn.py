@@ -18,8 +18,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from contrail.operators.delays import with_delay
-from contrail.operators.monthly import month_value
 from contrail.schema import MONTH_COLUMNS
+from contrail.session import checkpointed
 
 
 @dataclass
@@ -73,28 +73,24 @@ def _brier(model: SmoothedMeans, actual: DataFrame, keys: list[str]) -> float:
     return r.e if r.e is not None else 0.0
 
 
-def select_and_fit(rows: DataFrame, train_years, keys: list[str], y: Column,
-                   candidates: list[tuple[list[list[str]], float]], score, margin: float = 0.005) -> SmoothedMeans:
+def select_and_fit(sums: DataFrame, train_years, keys: list[str], candidates: list[tuple[list[list[str]], float]], score, margin: float = 0.005) -> SmoothedMeans:
     """Picks a (chain, k) by fitting on one training year and scoring on another, in every
     direction, then refits it on all training years.
 
-    ``candidates[0]`` is the baseline; another candidate is chosen only if it scores at least
-    ``margin`` (relative) better than the baseline in every direction -- then the one with the
+    ``sums`` has count and sum of the target per year and ``keys``. ``candidates[0]`` is the baseline; another candidate is
+    chosen only if it scores at least ``margin`` (relative) better than the baseline in every direction -- then the one with the
     lowest total score -- so a model that only wins on one year's noise is not taken.
     """
     years = sorted(train_years)
-    per_year = {yr: group_sums(rows.where(F.col("Year") == yr), keys, y).cache() for yr in years}
+    per_year = {yr: sums.where(F.col("Year") == yr).drop("Year") for yr in years}
     folds = [(a, b) for a in years for b in years if a != b]
-    if not folds:
-        best = candidates[0]
-    else:
+    best = candidates[0]
+    if folds:
         scores = [[score(fit_chain(per_year[a], c[0], c[1]), per_year[b], keys) for a, b in folds] for c in candidates]
         base = scores[0]
         winners = [i for i in range(1, len(candidates)) if all(s < b * (1 - margin) for s, b in zip(scores[i], base))]
         best = candidates[min(winners, key=lambda i: sum(scores[i]))] if winners else candidates[0]
-    for t in per_year.values():
-        t.unpersist()
-    full = group_sums(rows.where(F.col("Year").isin(*years)), keys, y).cache()
+    full = sums.where(F.col("Year").isin(*years)).groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     return fit_chain(full, best[0], best[1])
 
 
@@ -103,7 +99,7 @@ def delay_regressor(flights: DataFrame, train_years=(2006, 2007), predict_year:
     learned only from ``train_years``."""
     keys = ["AirlineID", "Origin", "Dest", "Month"]
     rows = with_delay(flights).select(*keys, "Year", "ArrDelayMinutes")
-    y = F.col("ArrDelayMinutes")
+    sums = checkpointed(group_sums(rows, ["Year", *keys], F.col("ArrDelayMinutes")))
     cands = [
         ([["AirlineID"]], 0.0),  # the airline-mean baseline
         ([["AirlineID"], ["AirlineID", "Month"], ["AirlineID", "Month", "Origin"], keys], 5.0),
@@ -111,8 +107,8 @@ def delay_regressor(flights: DataFrame, train_years=(2006, 2007), predict_year:
         ([["AirlineID"], ["AirlineID", "Origin", "Dest"], ["AirlineID", "Origin", "Dest", "Month"]], 5.0),
         ([["AirlineID"], ["AirlineID", "Origin", "Dest"], ["AirlineID", "Origin", "Dest", "Month"]], 50.0),
     ]
-    model = select_and_fit(rows, train_years, keys, y, cands, _weighted_abs_error)
-    targets = rows.where(F.col("Year") == predict_year).select(*keys).distinct()
+    model = select_and_fit(sums, train_years, keys, cands, _weighted_abs_error)
+    targets = sums.where(F.col("Year") == predict_year).select(*keys)
     return model.predict(targets).select(*keys, F.col("pred").alias("predicted"))
 
 
@@ -122,7 +118,7 @@ def late_classifier(flights: DataFrame, train_years=(2006, 2007), predict_year:
     DepTimeBlk) flown in ``predict_year``, learned only from ``train_years``."""
     keys = ["AirlineID", "Origin", "Month", "DepTimeBlk"]
     rows = with_delay(flights).select(*keys, "Year", (F.col("ArrDelayMinutes") >= late_minutes).cast("int").alias("late"))
-    y = F.col("late")
+    sums = checkpointed(group_sums(rows, ["Year", *keys], F.col("late")))
     cands = [
         ([], 0.0),  # the overall late share
         ([["AirlineID"], ["AirlineID", "Month"], ["AirlineID", "Month", "DepTimeBlk"], ["AirlineID", "Month", "DepTimeBlk", "Origin"]], 10.0),
@@ -130,8 +126,8 @@ def late_classifier(flights: DataFrame, train_years=(2006, 2007), predict_year:
         ([["AirlineID"], ["AirlineID", "DepTimeBlk"], ["AirlineID", "DepTimeBlk", "Origin"], ["AirlineID", "DepTimeBlk", "Origin", "Month"]], 10.0),
         ([["AirlineID"], ["AirlineID", "DepTimeBlk"], ["AirlineID", "DepTimeBlk", "Origin"], ["AirlineID", "DepTimeBlk", "Origin", "Month"]], 100.0),
     ]
-    model = select_and_fit(rows, train_years, keys, y, cands, _brier)
-    targets = rows.where(F.col("Year") == predict_year).select(*keys).distinct()
+    model = select_and_fit(sums, train_years, keys, cands, _brier)
+    targets = sums.where(F.col("Year") == predict_year).select(*keys)
     return model.predict(targets).select(*keys, F.col("pred").alias("p_late"))
 
 
@@ -147,8 +143,10 @@ def delay_clusters(flights: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:
         hit = F.col("Month") == m
         aggs += [F.count(F.when(hit, 1)).alias(f"n{m:02d}"), F.sum(F.when(hit, d)).alias(f"s{m:02d}")]
     wide = with_delay(flights).groupBy("AirlineID").agg(F.count(F.lit(1)).alias("n_flights"), *aggs)
-    profile = wide.select("AirlineID", "n_flights", *[month_value(m, None).alias(c) for m, c in zip(range(1, 13), MONTH_COLUMNS)])
-    profile = profile.cache()
+    # A month without flights tells nothing, so it stands at the airline's own mean.
+    own = sum((F.coalesce(f"s{m:02d}", F.lit(0.0)) for m in range(1, 13)), F.lit(0.0)) / F.col("n_flights")
+    profile = wide.select("AirlineID", "n_flights", *[F.coalesce(F.try_divide(f"s{m:02d}", f"n{m:02d}"), own).alias(c) for m, c in zip(range(1, 13), MONTH_COLUMNS)])
+    profile = checkpointed(profile)
     n_airlines = profile.count()
     if n_airlines == 0:
         return profile.withColumn("cluster", F.lit(0))

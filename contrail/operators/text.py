@@ -107,3 +107,19 @@ def keywords(lines: DataFrame, value: str = "value") -> DataFrame:
     weighed = counts.join(spread, "word").withColumn("weight", F.col("n") * F.log(F.lit(n_all) / F.col("n_files")))
     best_first = Window.partitionBy("src_file").orderBy(F.col("weight").desc(), F.col("word"))
     return weighed.select("src_file", "word", "n", "n_files", "weight", F.row_number().over(best_first).cast("int").alias("rank"))
+
+
+def collocations(lines: DataFrame, value: str = "value") -> DataFrame:
+    """(word, next_word, n, weight) for every pair of neighbouring tokens of a line, weight = n * ln(n * pairs / (a * b)) with
+    a pairs that begin with the word and b that end with the next one.
+
+    Pairs are counted once and stored; how often a word begins or ends one follows from those counts."""
+    found = tokens(F.col(value))
+    pairs = F.arrays_zip(F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(0))).alias("word"), F.slice(found, 2, F.size(found)).alias("next_word"))
+    counts = lines.select(F.explode(pairs).alias("pair")).groupBy("pair.word", "pair.next_word").agg(F.count("*").alias("n"))
+    counts = checkpointed(counts)
+    n_all = counts.agg(F.sum("n")).first()[0]
+    begins = checkpointed(counts.groupBy("word").agg(F.sum("n").cast("double").alias("a")))
+    ends = checkpointed(counts.groupBy("next_word").agg(F.sum("n").cast("double").alias("b")))
+    weight = F.col("n") * F.log(F.col("n") * F.lit(n_all).cast("double") / (F.col("a") * F.col("b")))
+    return counts.join(begins, "word").join(ends, "next_word").select("word", "next_word", "n", weight.alias("weight"))

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from contrail.operators import delays as dl
 from contrail.operators import monthly as mo
 from contrail.operators import quality as qa
+from contrail.session import checkpointed, work_path
+from contrail.sinks.tables import read_back, write_snapshot
+from contrail.sources.flight_csv import accepted_rows, parse_lines, rejected_rows
 from contrail.sources.tables import read_table
 
 
@@ -14,6 +17,39 @@ def _flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flight_records")
 
 
+def unusual_airport_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each airport's disrupted departures of a day were from the usual."""
+    return dl.unusual_days(_flights(spark, data_dir))
+
+
+def flight_delay_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight with the delay record of its airline, origin and route over the four weeks before."""
+    return dl.delay_history(_flights(spark, data_dir))
+
+
+def delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each run of an aircraft's late flights began, how far it carried on, and whether it ended that day."""
+    return dl.delay_chains(read_table(spark, data_dir, "aircraft_flights"))
+
+
+def flight_record_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight records with gaps filled from their other columns, stored as a new table."""
+    repaired = qa.repair_records(_flights(spark, data_dir))
+    path = work_path(spark, "repaired_flights")
+    write_snapshot(repaired, path)
+    return read_back(spark, path, repaired)
+
+
+def flight_file_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight table after a delivery of raw files, as a new snapshot; rejected lines go to a quarantine beside it."""
+    parsed = parse_lines(read_table(spark, data_dir, "flight_csv_lines"))
+    path = work_path(spark, "redelivered_flights")
+    write_snapshot(rejected_rows(parsed, ["src_file", "line_no"]), f"{path}/quarantine")
+    table = qa.take_redelivery(_flights(spark, data_dir), checkpointed(accepted_rows(parsed, ["src_file"])))
+    write_snapshot(table, f"{path}/flights")
+    return read_back(spark, f"{path}/flights", table)
+
+
 def monthly_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded mean delay per airline and month of 2008 over completed flights."""
     return mo.monthly_delay(_flights(spark, data_dir), 2008).select("AirlineID", "Month", "n", "avg_delay")
@@ -241,3 +277,39 @@ r AS (
 )
 SELECT *, avg_delay - lag(avg_delay) OVER (PARTITION BY AirlineID, "Year", "Month" ORDER BY delivered) AS change FROM r
 """
+
+UNUSUAL_AIRPORT_DAYS_SQL = """
+WITH f AS (
+  SELECT Origin AS airport, FlightDate AS day,
+         CASE WHEN Cancelled = 1 OR Diverted = 1 OR ArrDelayMinutes >= 15 THEN 1 WHEN Cancelled = 0 AND Diverted = 0 AND ArrDelayMinutes < 15 THEN 0 END AS bad
+  FROM flight_records
+), p AS (SELECT airport, avg(bad) AS p FROM f WHERE bad IS NOT NULL GROUP BY 1)
+SELECT airport, day, count(*) AS n_flights, sum(bad)::BIGINT AS n_disrupted, count(*) * any_value(p) AS expected,
+       CASE WHEN any_value(p) > 0 AND any_value(p) < 1 THEN round((sum(bad) - count(*) * any_value(p)) / sqrt(count(*) * any_value(p) * (1 - any_value(p))), 6) END AS score
+FROM f JOIN p USING (airport) WHERE bad IS NOT NULL GROUP BY 1, 2
+"""
+
+FLIGHT_DELAY_HISTORY_SQL = """
+WITH f AS (SELECT * FROM flight_records WHERE Cancelled = 0 AND Diverted = 0 AND AirlineID IS NOT NULL AND ArrDelayMinutes IS NOT NULL)
+SELECT FlightDate, AirlineID, FlightNum, Origin, Dest, CRSDepTime, ArrDelayMinutes,
+       count(*) OVER a AS airline_n, avg(ArrDelayMinutes) OVER a AS airline_delay, count(*) OVER o AS origin_n, avg(ArrDelayMinutes) OVER o AS origin_delay,
+       count(*) OVER r AS route_n, avg(ArrDelayMinutes) OVER r AS route_delay
+FROM f WINDOW
+  a AS (PARTITION BY AirlineID ORDER BY FlightDate RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING),
+  o AS (PARTITION BY Origin ORDER BY FlightDate RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING),
+  r AS (PARTITION BY Origin, Dest ORDER BY FlightDate RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
+"""
+
+DELAY_CHAINS_SQL = """
+WITH f AS (
+  SELECT TailNum, FlightDate, CRSDepTime, Origin, Dest, max(ArrDelayMinutes) AS d FROM aircraft_flights
+  WHERE Cancelled = 0 AND Diverted = 0 AND TailNum IS NOT NULL AND ArrDelayMinutes IS NOT NULL GROUP BY ALL
+), g AS (
+  SELECT *, row_number() OVER day AS i, count(*) OVER (PARTITION BY TailNum, FlightDate) AS flights FROM f
+  WINDOW day AS (PARTITION BY TailNum, FlightDate ORDER BY CRSDepTime, Origin, Dest)
+), runs AS (SELECT *, i - row_number() OVER (PARTITION BY TailNum, FlightDate ORDER BY i) AS run FROM g WHERE d >= 15)
+SELECT TailNum, FlightDate, row_number() OVER (PARTITION BY TailNum, FlightDate ORDER BY min(i))::INT AS chain, arg_min(CRSDepTime, i) AS start_time,
+       arg_min(Origin, i) AS start_airport, arg_max(Dest, i) AS end_airport, count(*) AS n_flights, arg_min(d, i) AS first_delay,
+       sum(d) - arg_min(d, i) AS later_delay, max(i) < any_value(flights) AS recovered
+FROM runs GROUP BY TailNum, FlightDate, run
+"""

@@ -64,6 +64,11 @@ def keyed_table_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return kd.validate_cells(read_table(spark, data_dir, "flight_cells"))
 
 
+def stored_means_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which months of the stored result table are missing, wrong or no longer backed by flights."""
+    return kd.audit_means(read_table(spark, data_dir, "flight_cells"), read_table(spark, data_dir, "airline_month_means"))
+
+
 def monthly_from_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """2008 monthly means per airline from the stored cells, upserted into the result table."""
     cells = kd.counted_cells(read_table(spark, data_dir, "flight_cells"))

@@ -46,6 +46,11 @@ def speech_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.keywords(_lines(spark, data_dir))
 
 
+def speech_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of neighbouring words, with how much more often it occurs than chance would have it."""
+    return tx.collocations(_lines(spark, data_dir))
+
+
 def top_words_per_initial(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.top_per_bucket(tx.word_count(_lines(spark, data_dir)), 10)
 
@@ -127,3 +132,10 @@ w AS (
 x AS (SELECT src_file, word, n, n_files, n * ln(files / n_files) AS weight FROM w)
 SELECT *, row_number() OVER (PARTITION BY src_file ORDER BY weight DESC, word) AS rank FROM x
 """
+
+SPEECH_COLLOCATIONS_SQL = r"""
+WITH t AS (SELECT list_filter(regexp_split_to_array(value, '[ \t\n\r\f]+'), lambda x: x <> '') AS t FROM speech_lines),
+p AS (SELECT unnest(list_zip(t[:-2], t[2:])) AS p FROM t WHERE len(t) > 1),
+c AS (SELECT p[1] AS word, p[2] AS next_word, count(*) AS n FROM p GROUP BY 1, 2)
+SELECT word, next_word, n, n * ln(n * sum(n) OVER () / (sum(n) OVER (PARTITION BY word)::DOUBLE * sum(n) OVER (PARTITION BY next_word))) AS weight FROM c
+"""

@@ -7,7 +7,7 @@ NAMES = [
     "monthly_avg", "monthly_avg_whole", "monthly_avg_by_origin", "route_delay_trend", "route_monthly_delay", "airline_year_over_year",
     "delay_share_late15", "cancellation_rate_monthly", "delay_by_departure_block", "delay_cause_breakdown",
     "top_delayed_flights", "tail_rotations", "flight_dedup", "flight_file_quality", "late_delivered_flights",
-    "airport_delay_propagation", "monthly_delay_restatements",
+    "airport_delay_propagation", "monthly_delay_restatements", "unusual_airport_days", "flight_delay_history", "delay_chains",
 ]
 
 
@@ -17,7 +17,7 @@ def test_matches_reference_sql(spark, sf_small, name):
     check_against_sql(df, getattr(q, name.upper() + "_SQL"), sf_small)
 
 
-@pytest.mark.parametrize("name", ["flight_dedup", "monthly_delay_restatements", "airport_delay_propagation", "flight_file_quality", "top_delayed_flights", "tail_rotations"])
+@pytest.mark.parametrize("name", ["flight_dedup", "monthly_delay_restatements", "unusual_airport_days", "flight_delay_history", "delay_chains", "airport_delay_propagation", "flight_file_quality", "top_delayed_flights", "tail_rotations"])
 def test_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     df = getattr(q, name)(spark, odd)
@@ -44,3 +44,46 @@ def test_restated_means_follow_the_deliveries(spark):
     flights = flights.selectExpr("*", "'7' AS AirlineID", "2007 AS Year", "12 AS Month", "0D AS Cancelled", "0D AS Diverted")
     got = sorted(tuple(r)[3:] for r in restated_means(flights).collect())
     assert got == [(200712, 2, 2, 15.0, None), (200801, 1, 3, 30.0, 15.0)]
+
+
+def test_repair_fills_gaps_from_other_columns(spark, sf_small):
+    from contrail.operators.quality import repair_records
+    from contrail.schema import FLIGHT_SCHEMA
+
+    # made-up rows; every column not named is null
+    known = {"UniqueCarrier": "XX", "Origin": " ord ", "Dest": "JFK", "CRSDepTime": "2350", "CRSArrTime": "0010"}
+    rows = [
+        {"AirlineID": "7", "Cancelled": 0.0, "Diverted": 0.0, "DepTime": 1200, "ArrTime": 1300, "ArrDelay": "9.00", "ArrDelayMinutes": 4.0},
+        {"ArrDelay": "-10.00", "DepDelay": 10.0}, {"ArrDelay": "5.00", "DepDelay": 75.0}, {"Cancelled": 1.0}, {"UniqueCarrier": "YY", "ArrDelay": "NA"},
+    ]
+    flights = spark.createDataFrame([tuple((known | r).get(f.name) for f in FLIGHT_SCHEMA) for r in rows], FLIGHT_SCHEMA)
+    fixed = repair_records(flights)
+    columns = ["Origin", "AirlineID", "Cancelled", "Diverted", "DepTime", "ArrTime", "ArrDelayMinutes"]
+    got = sorted(map(tuple, fixed.select(*columns).collect()), key=str)
+    assert got == sorted([
+        ("ORD", "7", 0.0, 0.0, 1200, 1300, 4.0), ("ORD", "7", 0.0, 0.0, 2400, 2400, 0.0), ("ORD", "7", 0.0, 0.0, 105, 15, 5.0),
+        ("ORD", "7", 1.0, None, None, None, None), ("ORD", None, None, None, None, None, None),
+    ], key=str)
+    table = q.flight_record_repair(spark, sf_small)
+    assert repair_records(table).exceptAll(table).isEmpty() and table.count() == spark.read.parquet(f"{sf_small}/flight_records.parquet").count()
+
+
+def test_redelivered_files_replace_their_earlier_version(spark, sf_small):
+    from contrail.operators.quality import take_redelivery
+
+    table = spark.createDataFrame([("/a/one.csv", 1), ("/a/two.csv", 2), ("/b/one.csv", 3), ("/a/ONE.csv", 4)], "src_file string, x int")
+    new = spark.createDataFrame([(5, "/new/one.csv"), (5, "/new/one.csv")], "x int, src_file string")
+    taken = take_redelivery(table, new)
+    assert sorted(r.x for r in taken.collect()) == [2, 4, 5, 5] and sorted(r.x for r in take_redelivery(taken, new).collect()) == [2, 4, 5, 5]
+    columns = spark.read.parquet(f"{sf_small}/flight_records.parquet").columns
+    assert q.flight_file_redelivery(spark, sf_small).columns == columns
+
+
+def test_rows_that_differ_in_null_columns_are_no_repeats(spark, sf_small):
+    from contrail.operators.quality import file_quality
+
+    one = spark.read.parquet(f"{sf_small}/flight_records.parquet").limit(1)
+    rows = [one.selectExpr(*[f"{v} AS {c}" if c in ("CarrierDelay", "WeatherDelay") else c for c in one.columns]) for v in ("null",)]
+    left, right = (rows[0].selectExpr(*[f"'1.00' AS {c}" if c == full else c for c in one.columns]) for full in ("CarrierDelay", "WeatherDelay"))
+    report = file_quality(left.unionByName(right).unionByName(right)).first()
+    assert (report.n_rows, report.n_repeats) == (3, 1)

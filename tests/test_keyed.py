@@ -84,3 +84,19 @@ def test_monthly_table_rerun_is_stable(spark, sf_small):
     a = q.monthly_table(spark, sf_small).drop("written_at")
     b = q.monthly_table(spark, sf_small).drop("written_at")
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_audit_tells_what_is_wrong_with_stored_means(spark, data_root):
+    from contrail.operators.keyed import audit_means
+
+    # made-up cells: airline 1 flew in January and March, airline 2 is only stored, airline 3 only flew
+    cells = [("a", "1", "2008", "1", "10.00", "0.00", "0.00"), ("b", "1", "2008", "3", "4.00", "0.00", "0.00"), ("c", "3", "2008", "1", "2.00", "0.00", "0.00"), ("d", "2", "2008", "1", "", "1.00", "0.00")]
+    cells = spark.createDataFrame(cells, "row_key string, AirlineID string, Year string, Month string, ArrDelayMinutes string, Cancelled string, Diverted string")
+    months = ", ".join(f"m{m:02d} double" for m in range(1, 13))
+    stored = spark.createDataFrame([("1", 10.0, 5.0, None, *[0.0] * 9), ("2", *[1.0] * 12)], f"AirlineID string, {months}")
+    got = {(r.AirlineID, r.Month): (r.stored, r.n, r.computed, r.status) for r in audit_means(cells, stored).collect()}
+    assert len(got) == 36 and got["1", 1] == (10.0, 1, 10.0, "ok") and got["1", 2] == (5.0, 0, 0.0, "differs") and got["1", 3] == (None, 1, 4.0, "missing")
+    assert got["2", 1][3] == "no_flights" and got["3", 1] == (None, 1, 2.0, "missing")
+    folder = f"{data_root}/odd"
+    rows = audit_means(spark.read.parquet(f"{folder}/flight_cells.parquet"), q.monthly_from_keyed_table(spark, folder))
+    assert {r.status for r in rows.select("status").distinct().collect()} <= {"ok", "no_flights"}

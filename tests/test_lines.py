@@ -122,6 +122,25 @@ def test_quarantine_report_adds_up(spark, data_root, folder):
     assert all(r.n_header >= 1 for r in rep)
 
 
+def record(**fields):
+    """One made-up CSV line; fields that aren't named are empty."""
+    own = {"Year": "2007", "Month": "7", "FlightDate": "2007-07-04", "Cancelled": "0.00", "Diverted": "0.00"} | fields
+    return ",".join(own.get(c, "") for c in FLIGHT_COLUMNS) + ","
+
+
+def test_pairs_and_kinds_of_made_up_lines(spark, tmp_dir):
+    lines = [
+        '"Year","Quarter"', record(Origin='"ORD"', Dest='"ATL"', ArrTime='"0900"', ArrDelayMinutes="10.00"), "", " \t\r", "END OF FILE",
+        record(Origin='"ATL"', Dest='"JFK"', DepTime='"0901"', ArrDelayMinutes="5.00"), record(Origin='"ATL"', Dest='"JFK"', DepTime='"0900"', ArrDelayMinutes="7.00"),
+        record(Origin='"ATL"', Dest='"JFK"', DepTime='"1000"', ArrDelayMinutes="NA"), ",,,", "Yearly,report",
+    ]
+    rows = [("f.csv", n, line) for n, line in enumerate(lines, 1)]
+    spark.createDataFrame(rows, "src_file string, line_no long, value string").write.parquet(f"{tmp_dir}/flight_csv_lines.parquet")
+    total = q.two_leg_delay_from_lines(spark, tmp_dir).first()
+    assert (total.n, total.total_delay, total.summary) == (1, 15.0, "1.0, 15.0, 15.0")
+    assert tuple(q.csv_quarantine_report(spark, tmp_dir).first()) == ("f.csv", 10, 3, 2, 1, 4)
+
+
 def test_two_leg_summary_format(spark, sf_small):
     r = q.two_leg_delay_from_lines(spark, sf_small).collect()[0]
     assert r.label == "The total count and average delay are:"

@@ -52,7 +52,7 @@ def test_empty_input(spark):
 @pytest.mark.parametrize("name", [
     "word_count_job", "word_count_per_line", "word_count_per_file", "word_count_all_tokens",
     "word_count_case_folded", "top_words_per_initial", "line_tokens", "word_count_first_token_job",
-    "word_count_second_token_job", "approx_top_words",
+    "word_count_second_token_job", "approx_top_words", "speech_collocations",
 ])
 def test_queries_match_reference_sql(spark, sf_small, name):
     df = getattr(q, name)(spark, sf_small)
