@@ -9,7 +9,7 @@ ever building the former.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,21 +52,40 @@ class LanguageModel:
     weights: np.ndarray
     prior: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The most probable language, and its probability with the evidence scaled down to the square root
-        of its size, since neighbouring trigrams are far from independent."""
-        if text is None or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0
-        if not self.languages:
-            return UNNAMED, 0.0
-        total, seen = np.zeros(len(self.languages)), 0
-        for buckets in trigram_buckets(text):
-            total += self.weights[buckets].sum(axis=0, dtype=np.float64)
-            seen += len(buckets)
-        total = total / np.sqrt(max(seen, 1)) + self.prior
-        odds = np.exp(total - total.max())
-        best = int(total.argmax())
-        return self.languages[best], float(odds[best] / odds.sum())
+    def predict(self, texts: Sequence[str | None]) -> pd.DataFrame:
+        """The most probable language of each text, and a score: its probability with the evidence scaled down to the
+        square root of its size, since neighbouring trigrams are far from independent."""
+        known = np.array([t is not None and any(map(str.isalpha, t)) for t in texts], dtype=bool)
+        if not self.languages or not known.any():
+            return pd.DataFrame({"lang": np.where(known, UNNAMED, UNKNOWN).astype(object), "score": 0.0})
+        evidence, seen = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        rows: list[int] = []
+        parts: list[np.ndarray] = []
+
+        def add() -> None:
+            sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
+            sums = np.add.reduceat(self.weights[np.concatenate(parts)], np.cumsum(sizes) - sizes, axis=0, dtype=np.float64)
+            np.add.at(evidence, rows, sums)
+            np.add.at(seen, rows, sizes)
+            rows.clear()
+            parts.clear()
+
+        waiting = 0
+        for row in np.flatnonzero(known).tolist():
+            for buckets in trigram_buckets(texts[row]):
+                rows.append(row)
+                parts.append(buckets)
+                waiting += len(buckets)
+                if waiting >= PIECE:
+                    add()
+                    waiting = 0
+        if parts:
+            add()
+        best = (evidence + self.prior).argmax(axis=1)
+        scaled = evidence / np.sqrt(np.maximum(seen, 1))[:, None] + self.prior
+        odds = np.exp(scaled - scaled.max(axis=1, keepdims=True))
+        score = odds[np.arange(len(best)), best] / odds.sum(axis=1)
+        return pd.DataFrame({"lang": np.where(known, np.array(self.languages, dtype=object)[best], UNKNOWN), "score": np.where(known, score, 0.0)})
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -104,7 +123,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
+        return shared.value.predict(texts.to_list())
 
     found = docs.withColumn("__found", predict(F.col(text_col)))
     return found.withColumns({lang_out: F.col("__found.lang"), score_out: F.col("__found.score")}).drop("__found")
