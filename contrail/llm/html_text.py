@@ -27,11 +27,19 @@ VOID = {"br", "img", "input", "hr", "meta", "link", "wbr", "area", "base", "col"
 #: Elements made for things around the text.
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog"}
 ARTICLE = {"article", "main"}
+#: Elements whose class names tell about the whole page or the article's topic, not what the element is for.
+_WHOLE = {"html", "body", *ARTICLE}
 #: Words in class, id and role names that tell what an element is for.
 _ASIDE_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|side|widget\w*|footer|header|masthead|topbar|comments?|commentlist|replies|reply|respond|disqus\w*|discussion|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe\w*|signup|login|share|sharing|social\w*|related|recommend\w*|copyright|legal|disclaimer|search\w*|pagination|pager|tags|toolbar|complementary|contentinfo|navigation)(?=$|[\s_-])", re.I)
+#: Names of a state or a category: "has-sidebar", "category-legal".
+_STATE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|is|not|category|tag|topic|layout|theme|template)[-_]\S*", re.I)
+_COMMENT_NAME = re.compile(r"(?:^|[\s_-])(?:comments?|reply|replies)(?=$|[\s_-])", re.I)
 _ARTICLE_NAME = re.compile(r"(?:^|[\s_-])(?:article\w*|post|entry|story|content|body|main|text)(?=$|[\s_-])", re.I)
 _SPACES = re.compile(r"\s+")
 
+#: Marks what lies in a form and in nothing else that isn't text.
+IN_FORM = 2
+
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "in_article", "in_aside")
 
 
@@ -79,9 +87,15 @@ class BlockParser(HTMLParser):
         _, article, aside = self.open[-1] if self.open else ("", 0, 0)
         names = " ".join(v for k, v in attrs if v and k in {"class", "id", "role"})
         is_article = tag in ARTICLE or bool(_ARTICLE_NAME.search(names))
-        is_aside = tag in ASIDE or (tag == "header" and not article) or (tag not in {"body", "html"} and bool(_ASIDE_NAME.search(names)))
+        if tag in ARTICLE and aside == IN_FORM:
+            aside = 0  # some pages are one large form
+        named = (_COMMENT_NAME if tag in _WHOLE else _ASIDE_NAME).search(_STATE_NAME.sub("", names)) if names else None
+        if tag in ASIDE - {"form"} or (tag == "header" and not article) or named:
+            aside = 1
+        elif tag == "form" and not aside:
+            aside = IN_FORM
         self.links = 0
-        self.open.append((tag, int(article or is_article), int(aside or is_aside)))
+        self.open.append((tag, int(article or is_article), aside))
         self._cut()
 
     def handle_endtag(self, tag: str) -> None:
@@ -119,7 +133,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     linked = np.array([len("".join(b.link_parts).split()) for b in blocks], dtype=float)
     links = np.minimum(linked / np.maximum(words, 1), 1.0)
     around = [np.concatenate(([0.0], x[:-1])) if d < 0 else np.concatenate((x[1:], [0.0])) for d in (-1, 1) for x in (words, links)] if blocks else [words] * 4
-    return np.column_stack([words, links, *around, [b.in_article for b in blocks], [b.in_aside for b in blocks]])
+    return np.column_stack([words, links, *around, [b.in_article for b in blocks], [b.in_aside > 0 for b in blocks]])
 
 
 @dataclass(frozen=True)
