@@ -10,6 +10,7 @@ one pass over the texts, in built-in functions only.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
@@ -29,11 +30,13 @@ FORMATS = {
 }
 #: Candidates for the trees: strings that mix letters and digits, and long numbers with separators.
 CANDIDATES = {
-    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]{0,40}[0-9])[A-Za-z0-9_/+-]{10,}+",
+    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{10,}+",
     "number": r"(?<![A-Za-z0-9+.-])[(]?[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+(?![A-Za-z0-9])",
 }
 #: Characters of context that the trees see before a candidate.
 CONTEXT = 24
+#: Elements that a running value is carried through at once; see :func:`_scan`.
+TOGETHER = 256
 
 _WORDS = {
     "credential": r"(?i)(?:passw(?:or)?d|passwort|pwd|token|secret|api.?key|access.?key|private.?key|credentials?)[\s:='\"]*(?:is|of)?[\s:='\"]*$",
@@ -43,19 +46,39 @@ _WORDS = {
 }
 
 
+def _scan(items: Column, start: Column, advance: Callable[[Column, Column], Column], emit: Callable[[Column, Column], Column]) -> Column:
+    """What ``emit`` makes of each item and the value that ``advance`` has carried through all items before it.
+
+    An array can only grow by being copied, so items go in blocks, and the time is near to linear in their number."""
+
+    def grown(part: Column, at: Column) -> Column:
+        none = F.transform(F.slice(part, 1, 0), lambda x: emit(at, x))
+        return F.aggregate(part, F.struct(at.alias("at"), none.alias("done")), lambda s, x: F.struct(advance(s["at"], x).alias("at"), F.concat(s["done"], F.array(emit(s["at"], x))).alias("done")))["done"]
+
+    def in_blocks(whole: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), ((F.size(whole) - 1) / TOGETHER).cast("int")), lambda i: F.slice(whole, i * TOGETHER + 1, TOGETHER))
+        none = F.transform(F.slice(blocks, 1, 0), lambda b: F.struct(start.alias("at"), b.alias("part")))
+        begun = F.aggregate(blocks, F.struct(start.alias("at"), none.alias("done")), lambda s, b: F.struct(F.aggregate(b, s["at"], advance).alias("at"), F.concat(s["done"], F.array(F.struct(s["at"].alias("at"), b.alias("part")))).alias("done")))
+        return F.flatten(F.transform(begun["done"], lambda b: grown(b["part"], b["at"])))
+
+    # As the variable of a function, the array is computed once.
+    return F.get(F.transform(F.array(items), lambda whole: F.when(F.size(whole) <= TOGETHER, grown(whole, start)).otherwise(in_blocks(whole))), F.lit(0))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Array of (start, end, found, before) for each match, counted in code points; ``before`` is the
     text since the last match."""
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
     none = F.array().cast("array<struct<start:int,end:int,found:string,before:string>>")
 
-    def add(done: Column, x: Column) -> Column:
-        start = done["at"] + F.char_length(x["before"])
-        end = start + F.coalesce(F.char_length(x["found"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), x["found"].alias("found"), F.right(x["before"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def end(at: Column, x: Column) -> Column:
+        return at + F.char_length(x["before"]) + F.coalesce(F.char_length(x["found"]), F.lit(0))
+
+    def span(at: Column, x: Column) -> Column:
+        start = at + F.char_length(x["before"])
+        return F.struct(start.alias("start"), end(at, x).alias("end"), x["found"].alias("found"), F.right(x["before"], F.lit(CONTEXT)).alias("before"))
 
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
+    spans = _scan(pairs, F.lit(0), end, span)
     # Most texts hold no "@" or no digit, and so no match; they need no more than a look.
     return F.when(text.contains("@") if "@" in pattern else text.rlike("[0-9]"), F.filter(spans, lambda s: s["found"].isNotNull())).otherwise(none)
 
@@ -75,6 +98,28 @@ def format_spans(text: Column, kind: str) -> Column:
     return F.transform(F.filter(_matches(text, FORMATS[kind]), lambda s: _valid(kind, s["found"])), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
 
 
+def _apart(spans: Column, others: Column) -> Column:
+    """The (start, end) of ``spans`` that overlap none of ``others``, last first: one pass tells how far the others before a
+    span reach, one back where the next of them begins."""
+
+    def placed(rows: Column, other: bool) -> Column:
+        return F.transform(rows, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(other).alias("other")))
+
+    def reach(at: Column, s: Column) -> Column:
+        return F.when(s["other"], F.greatest(at, s["end"])).otherwise(at)
+
+    def begin(at: Column, s: Column) -> Column:
+        return F.when(s["other"], s["start"]).otherwise(at)
+
+    def noted(at: Column, s: Column) -> Column:
+        return F.struct(s["start"].alias("start"), s["end"].alias("end"), s["other"].alias("other"), (~s["other"] & (at <= s["start"])).alias("free"))
+
+    forward = _scan(F.array_sort(F.concat(placed(spans, False), placed(others, True))), F.lit(0), reach, noted)
+    back = _scan(F.reverse(forward), F.lit(2**31 - 1), begin, lambda at, s: F.struct(s["start"].alias("start"), s["end"].alias("end"), (s["free"] & (at >= s["end"])).alias("free")))
+    plain = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(True).alias("free")))
+    return F.when((F.size(spans) == 0) | (F.size(others) == 0), plain).otherwise(F.filter(back, lambda s: s["free"]))
+
+
 def _count(text: Column, characters: str) -> Column:
     return F.char_length(text) - F.char_length(F.regexp_replace(text, f"[{characters}]", ""))
 
@@ -176,8 +221,7 @@ def find_personal_data(docs: DataFrame, model: CandidateModel, text_col: str = "
     for place, kind in enumerate(CANDIDATES, len(FORMATS)):
         rows = rows.withColumn(f"__{kind}", _candidates(text, kind))
         accepted = F.expr(f"filter(__{kind}, c -> {model.score.replace('f[', 'c.f[')} >= {model.thresholds[kind]!r}D)")
-        free = F.filter(accepted, lambda c: ~F.exists("base_spans", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-        added.append(listed(free, place, kind))
+        added.append(listed(_apart(accepted, F.col("base_spans")), place, kind))
     return rows.withColumn("spans", F.array_sort(F.concat("base_spans", *added))).drop(*[f"__{kind}" for kind in CANDIDATES])
 
 

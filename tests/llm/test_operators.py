@@ -1,5 +1,6 @@
 """Each text operator against a brute-force version, a round trip or known answers, odd rows included."""
 
+import re
 
 import numpy as np
 import pytest
@@ -155,6 +156,50 @@ def test_main_text_of_pages():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="site has-sidebar"><article>{}</article></div>', '<div class="no-sidebar"><article>{}</article></div>', '<article class="post category-legal">{}</article>',
+    '<article class="tags">{}</article>', "<form><p>sign in here</p><main>{}</main></form>",
+])
+def test_names_of_wrappers_hide_no_article(page):
+    text = " ".join(f"word{i}" for i in range(57))
+    comments = '<div class="comments"><article class="comment"><p>I like it a lot</article></div>'
+    assert html_text.main_text(f"<body>{page.format(f'<p>{text}</p>')}{comments}") == text
+
+
+def test_language_is_the_most_probable_one():
+    rng = np.random.default_rng(5)
+    weights = np.log(rng.dirichlet(np.ones(language.BUCKETS), 3).T).astype(np.float32)
+    model = language.LanguageModel(["de", "en", "fr"], weights, np.log([0.01, 0.98, 0.01]))
+    texts = ["ab", None, "the cat", "", "é" * 300_000 + "abc", "12 34", "le chat " * 50, "x"]
+    got = model.predict(texts)
+    for text, lang, score in zip(texts, got["lang"], got["score"], strict=True):
+        if not text or not any(map(str.isalpha, text)):
+            assert (lang, score) == ("und", 0)
+        else:
+            evidence = sum(weights[b].astype(float).sum(axis=0) for b in language.trigram_buckets(text)) + model.prior
+            assert lang == model.languages[int(evidence.argmax())] and 0 <= score <= 1
+
+
+def test_many_matches_and_late_digits(spark):
+    # Made-up addresses and a made-up key whose first digit comes late.
+    line = " ".join(f"10.0.{i % 256}.{i % 99}, a{i}@b.cd" for i in range(1500))
+    text = f"{line} password={'Zq' * 30}7x"
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), personal_data.train_candidate_model(spark)).first()
+    want = [(m.start(), m.end()) for m in re.finditer(r"10\.[0-9.]+[0-9]|a[0-9]+@b\.cd", text)]
+    assert [(s.start, s.end) for s in found.base_spans] == want
+    secret = personal_data._candidates(F.lit(text), "secret")
+    assert spark.range(1).select(F.element_at(secret, -1)["end"]).first()[0] == len(text)
+
+
+def test_spans_apart_from_others(spark):
+    rng = np.random.default_rng(6)
+    for n in (0, 5, 700):
+        spans, others = ([(int(a), int(a + b)) for a, b in zip(rng.integers(0, 9000, n), rng.integers(1, 9, n), strict=True)] for _ in range(2))
+        row = spark.createDataFrame([(spans, others)], "a array<struct<start:int,end:int>>, b array<struct<start:int,end:int>>")
+        got = row.select(personal_data._apart(F.col("a"), F.col("b"))).first()[0]
+        assert sorted((s["start"], s["end"]) for s in got) == sorted(s for s in spans if not any(o[0] < s[1] and s[0] < o[1] for o in others))
+
+
 def test_exact_copies_match_sql(spark, sf_small, data_root):
     for folder in (sf_small, f"{data_root}/odd"):
         check_against_sql(queries.document_copies(spark, folder), queries.DOCUMENT_COPIES_SQL, folder) if folder == sf_small else queries.document_copies(spark, folder).count()
