@@ -340,3 +340,32 @@ def connection_outcomes(legs: DataFrame) -> DataFrame:
         F.sum(c).cast("long").alias("n_scheduled"), *[n_of(k) for k in ("made", "missed", "lost", "unknown")]
     )
     return counts.withColumn("share_missed", safe_ratio("n_missed", F.col("n_made") + F.col("n_missed")))
+
+
+def rebookings(legs: DataFrame) -> DataFrame:
+    """Per hub, the missed connections of :func:`connection_outcomes`, how many of them still get a flight that day, and how much
+    later than planned those reach the destination, in minutes.
+
+    Passengers take the flight that arrives first among those that leave after they have landed. One sweep of a hub-day, back from its
+    last departure, tells that for every minute; flights and missed connections are collapsed to minutes before it.
+    """
+    flown = legs.where(is_completed())
+    arrived = hhmm_minutes(to_number("CRSArrTime", "int")) + to_number(F.col("ArrDelay").cast("string"))
+    due = hhmm_minutes(to_number("CRSDepTime", "int"))
+    planned = due + to_number("CRSElapsedTime")
+    day = ["FlightDate", "hub"]
+    first = flown.where((F.col("leg") == 1) & (to_number("CRSArrTime", "int") > to_number("CRSDepTime", "int")) & arrived.isNotNull())
+    first = first.groupBy(*day, to_number("CRSArrTime", "int").alias("due1"), arrived.alias("t")).agg(F.count("*").alias("c1"))
+    second = flown.where((F.col("leg") == 2) & F.col("DepDelay").isNotNull())
+    left = due + F.col("DepDelay")
+    missable = second.groupBy(*day, to_number("CRSDepTime", "int").alias("due2"), left.alias("left"), planned.alias("planned")).agg(F.count("*").alias("c2"))
+    missed = first.join(missable, day).where((F.col("due1") < F.col("due2")) & (F.col("t") >= F.col("left")))
+    missed = missed.groupBy(*day, "t").agg(F.sum(F.col("c1") * F.col("c2")).alias("n"), F.sum(F.col("c1") * F.col("c2") * F.col("planned")).alias("planned"))
+    reach = planned + to_number(F.col("ArrDelay").cast("string"))
+    flights = second.where(reach.isNotNull()).groupBy(*day, left.alias("t")).agg(F.min(reach).alias("reach"))
+    # At the same minute passengers come first: they need a flight that leaves strictly later.
+    later = Window.partitionBy(*day).orderBy(F.desc("t"), F.col("n").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = missed.unionByName(flights, allowMissingColumns=True).select("hub", "n", "planned", F.min("reach").over(later).alias("reach")).where("n is not null")
+    n_rebooked = F.coalesce(F.sum(F.when(F.col("reach").isNotNull(), F.col("n"))), F.lit(0))
+    late = F.sum(F.col("n") * F.col("reach") - F.col("planned"))
+    return swept.groupBy("hub").agg(F.sum("n").alias("n_missed"), n_rebooked.alias("n_rebooked"), (F.sum("n") - n_rebooked).alias("n_stranded"), safe_ratio(late, n_rebooked).alias("avg_late"))

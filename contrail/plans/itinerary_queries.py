@@ -46,6 +46,11 @@ def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return it.connection_outcomes(fl.legs(fl.in_period(read_table(spark, data_dir, "flight_records"))))
 
 
+def missed_connection_rebooking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hub, how many passengers with a missed ORD -> hub -> JFK connection still get a flight that day, and how late they are."""
+    return it.rebookings(fl.legs(fl.in_period(read_table(spark, data_dir, "flight_records"))))
+
+
 def completed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed flights projected to the ten itinerary columns, repeats kept."""
     return fl.project(fl.completed(read_table(spark, data_dir, "flight_records")), ITINERARY_COLUMNS)
@@ -283,3 +288,18 @@ SELECT hub, count(*) AS n_scheduled, count(*) FILTER (flown AND made) AS n_made,
        count(*) FILTER (flown AND NOT made) / nullif(count(*) FILTER (flown AND made IS NOT NULL), 0) AS share_missed
 FROM p GROUP BY hub
 """
+
+MISSED_CONNECTION_REBOOKING_SQL = """
+WITH f AS (
+  SELECT *, TRY_CAST(CRSDepTime AS INTEGER) AS dep, TRY_CAST(CRSArrTime AS INTEGER) AS arr, TRY_CAST(ArrDelay AS DOUBLE) AS ad, TRY_CAST(CRSElapsedTime AS DOUBLE) AS e
+  FROM flight_records WHERE FlightDate BETWEEN DATE '2007-06-01' AND DATE '2008-05-31' AND Cancelled = 0 AND Diverted = 0
+),
+g AS (SELECT *, dep // 100 * 60 + dep % 100 AS due, due + DepDelay AS gone, due + e + ad AS reach FROM f WHERE Dest = 'JFK' AND Origin <> 'ORD'),
+missed AS (
+  SELECT a.FlightDate, a.Dest AS hub, a.arr // 100 * 60 + a.arr % 100 + a.ad AS here, b.due + b.e AS planned
+  FROM f a JOIN g b ON a.FlightDate = b.FlightDate AND a.Dest = b.Origin
+  WHERE a.Origin = 'ORD' AND a.Dest <> 'JFK' AND a.arr > a.dep AND a.arr < b.dep AND here >= b.gone
+),
+taken AS (SELECT hub, planned, (SELECT min(reach) FROM g WHERE g.FlightDate = m.FlightDate AND g.Origin = m.hub AND g.gone > m.here) AS reach FROM missed m)
+SELECT hub, count(*) AS n_missed, count(reach) AS n_rebooked, count(*) - count(reach) AS n_stranded, avg(reach - planned) AS avg_late FROM taken GROUP BY hub
+"""

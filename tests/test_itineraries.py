@@ -155,7 +155,7 @@ def test_sweep_equals_brute_force_on_random_rows(spark):
     "two_leg_delay", "two_leg_delay_loose_range", "two_leg_delay_join_first", "completed_flights", "flight_legs", "same_day_hub_pairs",
     "connections", "delay_by_day", "delay_by_day_hub", "running_delay", "two_leg_delay_by_month",
     "two_leg_delay_all_routes", "hub_connection_ranking", "connection_airline_mix", "itinerary_delay_histogram",
-    "connection_layovers", "missed_connections",
+    "connection_layovers", "missed_connections", "missed_connection_rebooking",
 ])
 def test_queries_match_reference_sql(spark, sf_small, name):
     df = getattr(q, name)(spark, sf_small)
@@ -183,3 +183,19 @@ def test_busy_hub_days_are_dealt_over_several_parts(spark, sf_small, monkeypatch
     monkeypatch.setattr(it, "PAIRS_TOGETHER", 0.4)
     assert it._busy_hub_days(legs).count() > 0
     assert [sorted(map(str, f(legs).collect())) for f in (it.pair_legs, it.connections)] == want
+
+
+def test_rebooked_and_stranded_passengers(spark):
+    # made-up day at ATL: a flight lands at 10:20 instead of 9:00, after the 10:00 left on time; later ones leave at 10:20, 11:00 and 11:30
+    rows = [
+        ("ORD", "ATL", "0700", "0900", "80.00", 0.0, "120"), ("ATL", "JFK", "1000", "1200", "5.00", 0.0, "120"), ("ATL", "JFK", "1020", "1220", "0.00", 0.0, "120"),
+        ("ATL", "JFK", "1100", "1300", "60.00", 0.0, "120"), ("ATL", "JFK", "1130", "1330", "0.00", 0.0, "120"),
+        ("ORD", "DEN", "0700", "0900", "500.00", 0.0, "120"), ("DEN", "JFK", "1000", "1200", "0.00", 0.0, "120"),
+    ]
+    flights = spark.createDataFrame(rows, "Origin string, Dest string, CRSDepTime string, CRSArrTime string, ArrDelay string, DepDelay double, CRSElapsedTime string")
+    legs = fl.legs(flights.selectExpr("*", "date'2007-07-04' AS FlightDate", "0D AS Cancelled", "0D AS Diverted"))
+    got = {r.hub: tuple(r)[1:] for r in it.rebookings(legs).collect()}
+    # both missed flights (10:00 and 10:20) lead to the 11:30, which arrives before the late 11:00
+    assert got == {"ATL": (2, 2, 0, 80.0), "DEN": (1, 0, 1, None)}
+    outcomes = {r.hub: r.n_missed for r in it.connection_outcomes(legs).collect()}
+    assert outcomes == {"ATL": 2, "DEN": 1}
