@@ -8,12 +8,17 @@ counts inside each task before the shuffle, so a very frequent word never piles
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.text import DEFAULT_LETTERS, initial_bucket, starts_with_any, token_at, tokens
 from contrail.session import checkpointed
 
+#: Words whose weights are multiplied at a time where files are compared.
+TOGETHER = 2048
+
 
 def line_tokens(lines: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
     """One row per token with its 1-based position in the line."""
@@ -109,6 +114,48 @@ def keywords(lines: DataFrame, value: str = "value") -> DataFrame:
     return weighed.select("src_file", "word", "n", "n_files", "weight", F.row_number().over(best_first).cast("int").alias("rank"))
 
 
+def _similarities(pair: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
+    """Cosines above 0 between the files of two blocks, each pair of files once; the words go by in slices."""
+    word = pd.factorize(rows["word"])[0]
+    file, names = pd.factorize(rows["src_file"], sort=True)
+    rows = pd.DataFrame({"word": word, "file": file, "share": rows["share"], "block": rows["block"]}).sort_values("word")
+    cosines = np.zeros((len(names), len(names)))
+    cuts = np.searchsorted(rows["word"], np.arange(0, word.max() + 1 + TOGETHER, TOGETHER))
+    for start, stop in zip(cuts, cuts[1:], strict=False):
+        part = rows.iloc[start:stop]
+        shares = np.zeros((len(names), TOGETHER))
+        shares[part["file"], part["word"] % TOGETHER] = part["share"]
+        cosines += shares @ shares.T
+    block = np.zeros(len(names), dtype=np.int64)
+    block[rows["file"]] = rows["block"]
+    one, other = np.nonzero(np.triu(cosines.round(9) > 0, 1))
+    if pair[0] != pair[1]:  # pairs within a block belong to the task that has this block twice
+        across = block[one] != block[other]
+        one, other = one[across], other[across]
+    return pd.DataFrame({"src_file": names[one], "other_file": names[other], "similarity": np.minimum(cosines[one, other].round(9), 1.0)})
+
+
+def related_files(lines: DataFrame, k: int = 5, block_files: int = 500, block_words: int = 500_000, value: str = "value") -> DataFrame:
+    """(src_file, other_file, similarity, rank): the ``k`` other files nearest to each by the cosine of their ``keywords`` weights.
+
+    Only similarities above 0 count, so a file may have fewer; ties go to the smaller name. Files are dealt over blocks of about
+    ``block_files`` files and ``block_words`` weights, and a task compares two blocks. Its memory is
+    bounded however many files share a word; the work grows with the square of the number of blocks, as every pair is compared."""
+    weights = checkpointed(keywords(lines, value).where("weight > 0").select("src_file", "word", "weight"))
+    lengths = checkpointed(weights.groupBy("src_file").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length")))
+    blocks = 1 + max(lengths.count() // block_files, weights.count() // block_words)
+    block = F.pmod(F.xxhash64("src_file"), F.lit(blocks)).alias("block")
+    shares = weights.join(lengths, "src_file").select("src_file", "word", (F.col("weight") / F.col("length")).alias("share"), block)
+    meetings = shares.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
+    pairs = meetings.groupBy(F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")).applyInPandas(
+        _similarities, "src_file string, other_file string, similarity double"
+    )
+    back = F.struct(F.col("other_file").alias("src_file"), F.col("src_file").alias("other_file"))
+    nearest = Window.partitionBy("src_file").orderBy(F.col("similarity").desc(), "other_file")
+    found = pairs.select(F.explode(F.array(F.struct("src_file", "other_file"), back)).alias("files"), "similarity").select("files.*", "similarity")
+    return found.withColumn("rank", F.row_number().over(nearest).cast("int")).where(F.col("rank") <= k)
+
+
 def collocations(lines: DataFrame, value: str = "value") -> DataFrame:
     """(word, next_word, n, weight) for every pair of neighbouring tokens of a line, weight = n * ln(n * pairs / (a * b)) with
     a pairs that begin with the word and b that end with the next one.

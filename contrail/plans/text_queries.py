@@ -46,6 +46,11 @@ def speech_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.keywords(_lines(spark, data_dir))
 
 
+def related_speeches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each speech file, the five other files most like it in what they are about."""
+    return tx.related_files(_lines(spark, data_dir))
+
+
 def speech_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of neighbouring words, with how much more often it occurs than chance would have it."""
     return tx.collocations(_lines(spark, data_dir))
@@ -133,6 +138,16 @@ x AS (SELECT src_file, word, n, n_files, n * ln(files / n_files) AS weight FROM
 SELECT *, row_number() OVER (PARTITION BY src_file ORDER BY weight DESC, word) AS rank FROM x
 """
 
+RELATED_SPEECHES_SQL = f"""
+WITH k AS ({SPEECH_KEYWORDS_SQL}),
+u AS (SELECT src_file, word, weight / sqrt(sum(weight * weight) OVER (PARTITION BY src_file)) AS share FROM k WHERE weight > 0),
+s AS (
+  SELECT a.src_file, b.src_file AS other_file, round(least(sum(a.share * b.share), 1), 9) AS similarity
+  FROM u a JOIN u b ON a.word = b.word AND a.src_file <> b.src_file GROUP BY 1, 2
+)
+SELECT *, row_number() OVER (PARTITION BY src_file ORDER BY similarity DESC, other_file) AS rank FROM s WHERE similarity > 0 QUALIFY rank <= 5
+"""
+
 SPEECH_COLLOCATIONS_SQL = r"""
 WITH t AS (SELECT list_filter(regexp_split_to_array(value, '[ \t\n\r\f]+'), lambda x: x <> '') AS t FROM speech_lines),
 p AS (SELECT unnest(list_zip(t[:-2], t[2:])) AS p FROM t WHERE len(t) > 1),

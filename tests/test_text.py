@@ -1,7 +1,12 @@
+import math
+import tempfile
+
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.operators import text as tx
 from contrail.plans import text_queries as q
+from contrail.sources.tables import read_table
 from tests.helpers import check_against_sql
 
 # Lines of made-up prose with the separators and oddities the tokenizer must respect.
@@ -70,3 +75,24 @@ def test_keywords_weigh_rare_words(spark, sf_small):
     got = {(r.src_file, r.word): (r.n, r.n_files, round(r.weight, 4), r["rank"]) for r in tx.keywords(spark.createDataFrame(rows, "src_file string, value string")).collect()}
     assert got == {("a", "to"): (2, 2, 0.0, 2), ("a", "be"): (1, 1, 0.6931, 1), ("b", "to"): (1, 2, 0.0, 2), ("b", "go"): (1, 1, 0.6931, 1)}
     check_against_sql(q.speech_keywords(spark, sf_small), q.SPEECH_KEYWORDS_SQL, sf_small)
+
+
+def test_related_files_by_hand(spark):
+    # "the" is in every file and weighs nothing; c and d use the same words equally often.
+    rows = [("a", "the sea sea"), ("b", "the sea hill"), ("c", "the fox"), ("d", "fox the"), ("e", "the"), ("f", "")]
+    found = tx.related_files(spark.createDataFrame(rows, "src_file string, value string")).collect()
+    got = {(r.src_file, r.other_file): (r.similarity, r["rank"]) for r in found}
+    sea, hill = math.log(5 / 2), math.log(5)
+    near = round(sea / math.hypot(sea, hill), 9)
+    assert got == {("a", "b"): (near, 1), ("b", "a"): (near, 1), ("c", "d"): (1.0, 1), ("d", "c"): (1.0, 1)}
+    assert tx.related_files(spark.createDataFrame([], "src_file string, value string")).count() == 0
+
+
+@pytest.mark.parametrize("sizes", [{}, {"block_files": 2}, {"block_words": 300}])
+def test_related_files_in_any_blocks(spark, sf_mid, sizes):
+    lines = read_table(spark, sf_mid, "speech_lines")
+    # More, shorter files than the table has, so that they need several blocks.
+    lines = lines.withColumn("src_file", F.concat_ws("/", "src_file", (F.col("line_no") % 3).cast("string")))
+    with tempfile.TemporaryDirectory() as folder:
+        lines.toPandas().to_parquet(f"{folder}/speech_lines.parquet")
+        check_against_sql(tx.related_files(lines, **sizes), q.RELATED_SPEECHES_SQL, folder)
