@@ -42,3 +42,16 @@ def running_total(df: DataFrame, value: Column, name: str, within: list[str], or
         .withColumn(name, F.col("__start") + F.sum("__value").over(inside) - F.col("__value"))
         .drop("__part", "__value", "__start")
     )
+
+
+def with_groups(rows: DataFrame, keys: list[str], order: Column, least: int = 1) -> DataFrame:
+    """``rows`` of groups of at least ``least``, with their group's smallest ``order`` as ``first`` and its size as ``n``.
+
+    The rows of a frequent group are dealt over as many parts as a shuffle has partitions, and its result
+    goes to each part that has rows, so that no task reads a whole group.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("__part", F.pmod(F.xxhash64(order), F.lit(parts)))
+    groups = dealt.groupBy(*keys).agg(F.min(order).alias("first"), F.count("*").alias("n"), F.collect_set("__part").alias("__parts"))
+    results = groups.where(F.col("n") >= least).withColumn("__part", F.explode("__parts")).drop("__parts")
+    return dealt.join(results, [*keys, "__part"]).drop("__part")

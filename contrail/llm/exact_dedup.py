@@ -1,10 +1,10 @@
 """Exact duplicates by deterministic block naming.
 
-A text is cut into blocks of a fixed size, and every different block gets an integer name. Then adjacent
+A text is cut into blocks of a fixed size, and every different block gets a name. Then adjacent
 names are taken in pairs, and every different pair gets a name, until one name stands for the whole
-text. Names are hashes that have been checked: at every level the different blocks (or pairs) are
-sorted under their names, and where several share one, all but the first in order are
-renamed. So texts are equal exactly when their last names and their numbers of blocks are.
+text. A name is made of hashes and has been checked: at every level the different blocks (or pairs) are
+counted under their names, and while any two share one, all names of the level get a hash more. So texts
+are equal exactly when their last names and their numbers of blocks are.
 
 Only different blocks are shuffled, after each task has dropped its own repeats; a text that a third of
 all rows share costs no more than any other.
@@ -14,50 +14,30 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.common import BLANKS, stored
+from contrail.llm.common import BLANKS, stored, with_groups
 
 #: Characters in a block.
 BLOCK = 512
-#: Most names that may be in doubt. With 64-bit names about a thousand are at 10^11 blocks.
-MOST_RENAMED = 100_000
+#: Hashes that names begin with. Two of 64 bits tell 10^11 blocks apart but for one case in 10^16.
+HASHES = 2
 
-Renamed = dict[str, int]
 
+def _name(item: Column, hashes: int, bits: int) -> Column:
+    # The number comes first: it seeds the hash, so that items which agree in one hash differ in the next.
+    return F.concat(*[F.hex(F.shiftrightunsigned(F.xxhash64(F.lit(i), item), 64 - bits)) for i in range(hashes)])
 
-def _name(item: Column, place: Column | None, bits: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(item) if place is None else F.xxhash64(item, place), 64 - bits)
 
-
-def _named(item: Column, renamed: Renamed, bits: int) -> Column:
-    """The name of a block or pair: its hash, or another one if that was taken."""
-    plain = _name(item, None, bits)
-    if not renamed:
-        return plain
-    places = F.create_map(*[F.lit(x) for pair in sorted(renamed.items()) for x in pair])
-    place = F.try_element_at(places, item)
-    return F.when(place.isNull(), plain).otherwise(_name(item, place, bits))
-
-
-def _renamed(items: Callable[[Renamed], DataFrame]) -> Renamed:
-    """What to rename so that all different items have different names: each with its number of changes.
-
-    ``items`` gives (item, name) for what has been renamed so far. Usually nothing has to be.
-    """
-    renamed: Renamed = {}
-    order = Window.partitionBy("name").orderBy("item")
+def _hashes(items: DataFrame, bits: int) -> int:
+    """How many hashes make the names of all different items (column ``item``) differ."""
+    hashes = HASHES
     while True:
-        different = items(renamed).distinct()
-        taken = different.groupBy("name").count().where("count > 1")
-        later = different.join(taken, "name").withColumn("place", F.row_number().over(order)).where("place > 1")
-        rows = later.select("item").limit(MOST_RENAMED + 1).collect()
-        if not rows:
-            return renamed
-        if len(rows) > MOST_RENAMED:
-            raise RuntimeError("too many blocks share a name; use more bits")
-        renamed = renamed | {r["item"]: renamed.get(r["item"], 0) + 1 for r in rows}
+        sharing = items.select("item", _name(F.col("item"), hashes, bits).alias("name")).distinct().groupBy("name").count()
+        if (sharing.agg(F.max("count")).first()[0] or 0) <= 1:
+            return hashes
+        hashes += 1
 
 
 def _blocks(text: Column) -> Column:
@@ -67,7 +47,7 @@ def _blocks(text: Column) -> Column:
 def _pairs(names: Column) -> Column:
     """Adjacent names as "left,right"; a last one without a partner as "left,"."""
     halves = F.sequence(F.lit(0), F.greatest((F.size(names) - 1) / 2, F.lit(0)).cast("int"))
-    return F.transform(halves, lambda i: F.concat(F.get(names, i * 2).cast("string"), F.lit(","), F.coalesce(F.get(names, i * 2 + 1).cast("string"), F.lit(""))))
+    return F.transform(halves, lambda i: F.concat(F.get(names, i * 2), F.lit(","), F.coalesce(F.get(names, i * 2 + 1), F.lit(""))))
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bits: int = 64) -> DataFrame:
@@ -75,29 +55,25 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Texts are equal if they are identical once each run of ASCII white space has become one blank; null
     counts as empty. The row with the smallest id stays, null ids last; of rows that repeat an id and
-    its text one stays. An empty table gives an empty result. ``bits`` is the width of a name.
+    its text one stays. An empty table gives an empty result. ``bits`` is the width of a hash.
     """
     text = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), f"[{BLANKS}]+", " ")
     texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
 
-    def named(cut: Callable[[Column], Column], column: str, renamed: Renamed) -> Column:
-        return F.transform(cut(F.col(column)), lambda x: _named(x, renamed, bits))
-
-    def names(rows: DataFrame, cut: Callable[[Column], Column], column: str) -> Renamed:
-        items = rows.select(F.explode(cut(F.col(column))).alias("item"))
-        return _renamed(lambda renamed: items.select("item", _named(F.col("item"), renamed, bits).alias("name")))
+    def named(rows: DataFrame, cut: Callable[[Column], Column], column: str) -> Column:
+        hashes = _hashes(rows.select(F.explode(cut(F.col(column))).alias("item")), bits)
+        return F.transform(cut(F.col(column)), lambda x: _name(x, hashes, bits))
 
-    blocks = named(_blocks, "text", names(texts, _blocks, "text"))
+    blocks = named(texts, _blocks, "text")
     rows = stored(texts.select("doc_id", F.sha2("text", 256).alias("text_sha256"), blocks.alias("names"), F.monotonically_increasing_id().alias("row")), "block-names")
     tree = rows.select("row", F.size("names").alias("blocks"), "names")
     while (tree.agg(F.max(F.size("names"))).first()[0] or 0) > 1:
         open_rows = F.size("names") > 1
-        above = named(_pairs, "names", names(tree.where(open_rows), _pairs, "names"))
+        above = named(tree.where(open_rows), _pairs, "names")
         tree = stored(tree.withColumn("names", F.when(open_rows, above).otherwise(F.col("names"))), "pair-names")
     identity = tree.select("row", F.struct("blocks", F.get("names", F.lit(0)).alias("name")).alias("identity"))
     digests = rows.select("row", "doc_id", "text_sha256").join(identity, "row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
-    groups = digests.groupBy("identity").agg(first.alias("first"), F.count("*").alias("group_size"))
-    return digests.join(groups, "identity").select(
-        "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256"
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    return with_groups(digests, ["identity"], order).select(
+        "doc_id", F.col("first.doc_id").alias("keep_id"), F.col("n").alias("group_size"), (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256"
     )

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.common import running_total, stored, word_count
+from contrail.llm.common import running_total, stored, with_groups, word_count
 
 #: Words that a run of lines must have to count as a repeated passage.
 MIN_WORDS = 50
@@ -94,10 +94,9 @@ def _later_copies(rows: DataFrame, runs: int, min_words: int) -> DataFrame:
     )
     passages = stored(passages, "passages")
     interval = ["length", "head", "tail"]
-    firsts = passages.groupBy(interval).agg(F.min(F.struct("doc", "at")).alias("origin"), F.count("*").alias("n")).where("n > 1")
-    later = passages.join(firsts, interval).where(F.struct("doc", "at") != F.col("origin"))
+    later = with_groups(passages, interval, F.struct("doc", "at"), least=2).where(F.struct("doc", "at") != F.col("first"))
     # Where a passage repeats itself, a copy may begin inside the first one, whose lines stay.
-    own_end = F.when(F.col("origin.doc") == F.col("doc"), F.col("origin.at") + F.col("length"))
+    own_end = F.when(F.col("first.doc") == F.col("doc"), F.col("first.at") + F.col("length"))
     return later.select("doc", F.greatest("at", own_end).alias("first"), "last")
 
 

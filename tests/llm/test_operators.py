@@ -200,16 +200,17 @@ def test_spans_apart_from_others(spark):
         assert sorted((s["start"], s["end"]) for s in got) == sorted(s for s in spans if not any(o[0] < s[1] and s[0] < o[1] for o in others))
 
 
-def test_exact_copies_match_sql(spark, sf_small, data_root):
-    for folder in (sf_small, f"{data_root}/odd"):
-        check_against_sql(queries.document_copies(spark, folder), queries.DOCUMENT_COPIES_SQL, folder) if folder == sf_small else queries.document_copies(spark, folder).count()
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_exact_copies_match_sql(spark, data_root, folder):
+    check_against_sql(queries.document_copies(spark, f"{data_root}/{folder}"), queries.DOCUMENT_COPIES_SQL, f"{data_root}/{folder}")
 
 
-def test_blocks_that_share_a_name_are_renamed(spark, monkeypatch):
+@pytest.mark.parametrize("bits", [4, 11])
+def test_blocks_that_share_a_name_get_longer_ones(spark, monkeypatch, bits):
     monkeypatch.setattr(exact_dedup, "BLOCK", 4)
     texts = [f"{i % 7}abc{i % 5}xyz{i % 3}" for i in range(120)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r.keep_id for r in exact_dedup.find_copies(docs, bits=11).collect()}
+    got = {r.doc_id: r.keep_id for r in exact_dedup.find_copies(docs, bits=bits).collect()}
     assert got == {i: texts.index(t) for i, t in enumerate(texts)}
 
 
