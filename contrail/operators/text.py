@@ -8,9 +8,11 @@ counts inside each task before the shuffle, so a very frequent word never piles
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.text import DEFAULT_LETTERS, initial_bucket, starts_with_any, token_at, tokens
@@ -114,45 +116,67 @@ def keywords(lines: DataFrame, value: str = "value") -> DataFrame:
     return weighed.select("src_file", "word", "n", "n_files", "weight", F.row_number().over(best_first).cast("int").alias("rank"))
 
 
-def _similarities(pair: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
-    """Cosines above 0 between the files of two blocks, each pair of files once; the words go by in slices."""
-    word = pd.factorize(rows["word"])[0]
-    file, names = pd.factorize(rows["src_file"], sort=True)
-    rows = pd.DataFrame({"word": word, "file": file, "share": rows["share"], "block": rows["block"]}).sort_values("word")
-    cosines = np.zeros((len(names), len(names)))
-    cuts = np.searchsorted(rows["word"], np.arange(0, word.max() + 1 + TOGETHER, TOGETHER))
+def _packed(rows: pd.DataFrame) -> pd.DataFrame:
+    """The files of a block as one row: its words and files in order and, word by word, each weight as a share of its file's length."""
+    rows = rows.sort_values("word", kind="stable")
+    word, words = pd.factorize(rows["word"])
+    file, files = pd.factorize(rows["src_file"], sort=True)
+    share = rows["weight"].to_numpy() / np.sqrt(np.bincount(file, rows["weight"] ** 2))[file]
+    packed = {"word": word.astype(np.int32).tobytes(), "file": file.astype(np.int32).tobytes(), "share": share.tobytes()}
+    return pd.DataFrame([{"block": rows["block"].iloc[0], "words": list(words), "files": list(files), **packed}])
+
+
+def _slices(block: Row, numbers: np.ndarray) -> Iterator[np.ndarray]:
+    """Shares by file and word for the words that have a number, ``TOGETHER`` words at a time; numbers rise with the words."""
+    word = numbers[np.frombuffer(block.word, np.int32)]
+    known = word >= 0
+    word, file, share = word[known], np.frombuffer(block.file, np.int32)[known], np.frombuffer(block.share)[known]
+    cuts = np.searchsorted(word, np.arange(0, numbers.max() + 1 + TOGETHER, TOGETHER))
     for start, stop in zip(cuts, cuts[1:], strict=False):
-        part = rows.iloc[start:stop]
-        shares = np.zeros((len(names), TOGETHER))
-        shares[part["file"], part["word"] % TOGETHER] = part["share"]
-        cosines += shares @ shares.T
-    block = np.zeros(len(names), dtype=np.int64)
-    block[rows["file"]] = rows["block"]
-    one, other = np.nonzero(np.triu(cosines.round(9) > 0, 1))
-    if pair[0] != pair[1]:  # pairs within a block belong to the task that has this block twice
-        across = block[one] != block[other]
-        one, other = one[across], other[across]
-    return pd.DataFrame({"src_file": names[one], "other_file": names[other], "similarity": np.minimum(cosines[one, other].round(9), 1.0)})
+        shares = np.zeros((len(block.files), TOGETHER))
+        shares[file[start:stop], word[start:stop] % TOGETHER] = share[start:stop]
+        yield shares
+
+
+def _nearest(one: Row, other: Row, k: int) -> Iterator[tuple[str, str, float]]:
+    """For each file of two blocks, the ``k`` nearest of the other block, or of its own if both are the same."""
+    place = pd.Index(one.words).get_indexer(other.words)
+    shared = place >= 0
+    numbers, other_numbers = np.full(len(one.words), -1), np.where(shared, np.cumsum(shared) - 1, -1)
+    numbers[place[shared]] = np.arange(shared.sum())
+    cosines = np.zeros((len(one.files), len(other.files)))
+    for shares, other_shares in zip(_slices(one, numbers), _slices(other, other_numbers), strict=True):
+        cosines += shares @ other_shares.T
+    cosines = np.minimum(cosines.round(9), 1.0)
+    if one.block == other.block:
+        cosines = np.triu(cosines, 1)
+        sides = [(one.files, one.files, cosines + cosines.T)]
+    else:
+        sides = [(one.files, other.files, cosines), (other.files, one.files, cosines.T)]
+    for files, others, found in sides:
+        # Names are in order, so the smaller one comes first among equals.
+        best = np.argsort(-found, axis=1, kind="stable")[:, :k]
+        for file, columns, similarities in zip(files, best, np.take_along_axis(found, best, axis=1), strict=True):
+            yield from ((file, others[c], float(s)) for c, s in zip(columns, similarities, strict=True) if s > 0)
 
 
 def related_files(lines: DataFrame, k: int = 5, block_files: int = 500, block_words: int = 500_000, value: str = "value") -> DataFrame:
     """(src_file, other_file, similarity, rank): the ``k`` other files nearest to each by the cosine of their ``keywords`` weights.
 
     Only similarities above 0 count, so a file may have fewer; ties go to the smaller name. Files are dealt over blocks of about
-    ``block_files`` files and ``block_words`` weights, and a task compares two blocks. Its memory is
-    bounded however many files share a word; the work grows with the square of the number of blocks, as every pair is compared."""
-    weights = checkpointed(keywords(lines, value).where("weight > 0").select("src_file", "word", "weight"))
-    lengths = checkpointed(weights.groupBy("src_file").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length")))
-    blocks = 1 + max(lengths.count() // block_files, weights.count() // block_words)
-    block = F.pmod(F.xxhash64("src_file"), F.lit(blocks)).alias("block")
-    shares = weights.join(lengths, "src_file").select("src_file", "word", (F.col("weight") / F.col("length")).alias("share"), block)
-    meetings = shares.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
-    pairs = meetings.groupBy(F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")).applyInPandas(
-        _similarities, "src_file string, other_file string, similarity double"
-    )
-    back = F.struct(F.col("other_file").alias("src_file"), F.col("src_file").alias("other_file"))
+    ``block_files`` files and ``block_words`` weights, which are stored once. A task reads two stored blocks and passes on only the
+    ``k`` nearest of each file, so weights are shuffled once however many blocks there are. Memory is bounded
+    however many files share a word; the comparing grows with the square of the number of blocks, as every pair is compared."""
+    spark = lines.sparkSession
+    weights = checkpointed(keywords(lines, value).where("weight > 0 and src_file is not null").select("src_file", "word", "weight"))
+    n_files, n_weights = weights.groupBy("src_file").agg(F.count("*").alias("n")).agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    blocks = 1 + max(n_files // block_files, n_weights // block_words)
+    dealt = weights.withColumn("block", F.pmod(F.xxhash64("src_file"), F.lit(blocks))).repartition(blocks, "block")
+    packed = dealt.groupBy("block").applyInPandas(_packed, "block long, words array<string>, files array<string>, word binary, file binary, share binary")
+    stored = checkpointed(packed).rdd
+    pairs = stored.cartesian(stored).filter(lambda pair: pair[0].block <= pair[1].block)
+    found = spark.createDataFrame(pairs.flatMap(lambda pair: _nearest(*pair, k)), "src_file string, other_file string, similarity double", verifySchema=False)
     nearest = Window.partitionBy("src_file").orderBy(F.col("similarity").desc(), "other_file")
-    found = pairs.select(F.explode(F.array(F.struct("src_file", "other_file"), back)).alias("files"), "similarity").select("files.*", "similarity")
     return found.withColumn("rank", F.row_number().over(nearest).cast("int")).where(F.col("rank") <= k)
 
 

@@ -60,3 +60,21 @@ def check_against_sql(df, sql: str, data_dir: str):
     assert names == df.columns, f"columns {df.columns} != {names}"
     assert_same_rows(rows, res.fetchall(), df.columns)
     return rows
+
+
+def shuffled_rows(df) -> int:
+    """Rows that the plan of ``df`` shuffles when it is run; steps stored before don't count."""
+    df.collect()
+    nodes, n = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        children = node.children()
+        nodes += [children.apply(i) for i in range(children.size())]
+        if kind == "ShuffleExchangeExec":
+            n += node.metrics().apply("shuffleRecordsWritten").value()
+    return n

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from contrail.operators import text as tx
 from contrail.plans import text_queries as q
 from contrail.sources.tables import read_table
-from tests.helpers import check_against_sql
+from tests.helpers import check_against_sql, shuffled_rows
 
 # Lines of made-up prose with the separators and oddities the tokenizer must respect.
 LINES = [
@@ -88,6 +88,13 @@ def test_related_files_by_hand(spark):
     assert tx.related_files(spark.createDataFrame([], "src_file string, value string")).count() == 0
 
 
+def test_related_files_shuffle_no_weights_for_each_pair_of_blocks(spark):
+    # 12 made-up files of 200 words, half of them shared with the next file; 7 blocks
+    rows = [(f"f{i}", " ".join(f"w{w}" for w in range(100 * i, 100 * i + 200))) for i in range(12)]
+    found = tx.related_files(spark.createDataFrame(rows, "src_file string, value string"), block_files=2)
+    assert 22 <= shuffled_rows(found) <= 12 * 7 * 5
+
+
 @pytest.mark.parametrize("sizes", [{}, {"block_files": 2}, {"block_words": 300}])
 def test_related_files_in_any_blocks(spark, sf_mid, sizes):
     lines = read_table(spark, sf_mid, "speech_lines")
