@@ -1,7 +1,7 @@
 import pytest
 
 from contrail.plans import flight_queries as q
-from tests.helpers import check_against_sql
+from tests.helpers import check_against_sql, shuffled_rows
 
 NAMES = [
     "monthly_avg", "monthly_avg_whole", "monthly_avg_by_origin", "route_delay_trend", "route_monthly_delay", "airline_year_over_year",
@@ -24,6 +24,17 @@ def test_odd_rows(spark, data_root, name):
     check_against_sql(df, getattr(q, name.upper() + "_SQL"), odd)
 
 
+@pytest.mark.parametrize("most_shared", [2, 1])
+def test_dedup_shuffles_only_rows_that_may_be_repeats(spark, most_shared):
+    from contrail.operators.quality import dedup
+
+    # made-up rows: 500 single ones, one three times, and two that differ only in where the null is
+    rows = [(str(i), "x", 0.5) for i in range(500)] + [("a", None, 0.0), ("a", None, -0.0), ("a", None, 0.0), (None, "b", 1.0), ("b", None, 1.0)]
+    found = dedup(spark.createDataFrame(rows, "one string, other string, number double"), most_shared)
+    assert sorted(map(str, found.collect())) == sorted(map(str, spark.createDataFrame(rows[:501] + rows[-2:], found.schema).collect()))
+    assert shuffled_rows(found) <= (5 if most_shared == 2 else 505)
+
+
 def test_delay_propagation_counts_each_departure_once(spark):
     from contrail.operators.delays import delay_propagation
 
